@@ -27,6 +27,13 @@ def _clicks(
     return al.parse_access_logs(_records(spark, tables_dir), columns, extra)
 
 
+def click_table(
+    spark: SparkSession, tables_dir: str, columns: list[str] | None = None
+) -> DataFrame:
+    """Distinct clicks of the table's access log, narrowed to ``columns``."""
+    return _clicks(spark, tables_dir, columns)
+
+
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "course_catalog")
 
