@@ -156,7 +156,12 @@ CLICK_COLUMNS = [
 
 def click_rows(records: DataFrame) -> DataFrame:
     """Every click row, copies of a position included (no shuffle yet)."""
-    parsed = with_parsed_fields(records).filter("is_click")
+    return click_rows_from_parsed(with_parsed_fields(records))
+
+
+def click_rows_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Click rows of an output of :func:`with_parsed_fields`."""
+    parsed = parsed.filter("is_click")
     ct = compact_time(F.col("log_time"), F.col("event_time"))
     return parsed.withColumn("compact_time", ct).withColumn("day", F.substring(ct, 1, 8))
 

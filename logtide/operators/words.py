@@ -40,22 +40,29 @@ def decode_payloads(events: DataFrame) -> DataFrame:
     )
 
 
-def message_lines(events: DataFrame, mode: str = "whole", keep: list[str] | None = None) -> DataFrame:
-    """Text lines of distinct events with a body.
+def lines_of(events: DataFrame, mode: str = "whole", keep: list[str] | None = None) -> DataFrame:
+    """Text lines (column ``value``) of events with a body, without dedupe.
 
     ``mode`` is ``whole`` (the decoded body is one line), ``lines`` (cut at
     line terminators) or ``trimmed`` (the body trimmed of U+0000..U+0020).
+    Streams use this after their own cross-batch dedupe.
     """
     if mode not in LINE_MODES:
         raise ValueError(f"mode must be one of {LINE_MODES}")
-    keep = keep or ["batch_id"]
-    distinct = distinct_events(events, [*keep, "body"]).filter(F.col("body").isNotNull())
+    keep = keep or []
+    present = events.filter(F.col("body").isNotNull())
     text = decode_utf8("body")
     if mode == "trimmed":
         text = trim_control(text)
     if mode == "lines":
-        return distinct.select(*keep, F.explode(split_lines(text)).alias("value"))
-    return distinct.select(*keep, text.alias("value"))
+        return present.select(*keep, F.explode(split_lines(text)).alias("value"))
+    return present.select(*keep, text.alias("value"))
+
+
+def message_lines(events: DataFrame, mode: str = "whole", keep: list[str] | None = None) -> DataFrame:
+    """Text lines of distinct events with a body (see :func:`lines_of`)."""
+    keep = ["batch_id"] if keep is None else keep
+    return lines_of(distinct_events(events, [*keep, "body"]), mode, keep)
 
 
 def explode_words(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

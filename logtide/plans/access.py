@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logtide.operators import access_log as al
 from logtide.operators import clicks as ck
 from logtide.operators import reports as rp
+from logtide.operators import timeseries as ts
+from logtide.sinks.kafka import topic_payload
 from logtide.sources.tables import read_table
 
 RAW_COLUMNS = ["topic", "kafka_partition", "record_offset", "record_ts", "record_key", "value"]
@@ -154,3 +156,22 @@ def attach_course_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def click_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.click_shares(daily_course_clicks(spark, tables_dir))
+
+
+def publish_kafka(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines the publisher sends to the topic: one per distinct record."""
+    distinct = al.dedupe_positions(_records(spark, tables_dir).select(*al.POSITION, "value"))
+    return topic_payload(distinct).select("value")
+
+
+def topic_batch_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per 5-second arrival interval, every interval in range, 0 when empty."""
+    distinct = al.dedupe_positions(_records(spark, tables_dir).select(*al.POSITION, "record_ts"))
+    step = 5
+    per_interval = distinct.groupBy(
+        (F.floor(F.unix_seconds("record_ts") / step) * step).alias("start_s")
+    ).agg(F.count(F.lit(1)).alias("record_count"))
+    dense = ts.dense_sequence_counts(spark, per_interval, "start_s", "record_count", step)
+    return dense.select(
+        F.timestamp_seconds("start_s").alias("batch_start"), "record_count"
+    )

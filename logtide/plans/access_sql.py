@@ -209,3 +209,18 @@ CLICK_SHARES = (
     "100.0 * click_count / sum(click_count) OVER (PARTITION BY day) AS share_pct "
     "FROM (" + DAILY_COURSE_CLICKS + ")"
 )
+
+PUBLISH_KAFKA = (
+    "SELECT value FROM (SELECT DISTINCT topic, kafka_partition, record_offset, value "
+    "FROM access_log) WHERE value IS NOT NULL"
+)
+
+TOPIC_BATCH_RECORD_COUNTS = (
+    "WITH per AS ("
+    "  SELECT CAST(floor(epoch(record_ts) / 5) * 5 AS BIGINT) AS s, count(*) AS n"
+    "  FROM (SELECT DISTINCT topic, kafka_partition, record_offset, record_ts FROM access_log)"
+    "  GROUP BY 1), "
+    "rng AS (SELECT unnest(range(min(s), max(s) + 5, 5)) AS s FROM per) "
+    "SELECT to_timestamp(rng.s) AS batch_start, coalesce(per.n, 0) AS record_count "
+    "FROM rng LEFT JOIN per USING (s)"
+)
