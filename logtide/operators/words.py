@@ -22,9 +22,14 @@ LINE_MODES = ("whole", "lines", "trimmed")
 
 
 def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per event_id, keeping ``columns`` (copies are identical)."""
+    """One row per event_id, keeping ``columns``.
+
+    Copies of an event are identical rows, so ``distinct`` over the narrow
+    projection is the dedupe: a hash aggregate with a map-side phase that
+    shuffles only the columns the query needs.
+    """
     cols = ["event_id", *[c for c in columns if c != "event_id"]]
-    return events.select(*cols).dropDuplicates(["event_id"])
+    return events.select(*cols).distinct()
 
 
 def decode_payloads(events: DataFrame) -> DataFrame:

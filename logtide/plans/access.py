@@ -175,3 +175,31 @@ def topic_batch_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return dense.select(
         F.timestamp_seconds("start_s").alias("batch_start"), "record_count"
     )
+
+
+def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per arrival day and reason, for a data-quality dashboard."""
+    rejects = al.dedupe_positions(
+        al.with_parsed_fields(_records(spark, tables_dir))
+        .filter(F.col("reject_reason").isNotNull())
+        .select(*al.POSITION, "record_ts", "reject_reason")
+    )
+    return rejects.groupBy(
+        F.date_format("record_ts", "yyyyMMdd").alias("arrival_day"), "reject_reason"
+    ).agg(F.count(F.lit(1)).alias("records"))
+
+
+def redelivery_rate_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: rows received, distinct positions and redelivered share."""
+    per_position = _records(spark, tables_dir).groupBy(*al.POSITION).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    return (
+        per_position.groupBy("topic", "kafka_partition")
+        .agg(
+            F.sum("copies").alias("rows_received"),
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("copies") > 1, 1)).alias("redelivered_records"),
+        )
+        .withColumn("redelivered_share", F.col("redelivered_records") / F.col("records"))
+    )

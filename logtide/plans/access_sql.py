@@ -224,3 +224,18 @@ TOPIC_BATCH_RECORD_COUNTS = (
     "SELECT to_timestamp(rng.s) AS batch_start, coalesce(per.n, 0) AS record_count "
     "FROM rng LEFT JOIN per USING (s)"
 )
+
+REJECT_REASON_COUNTS = (
+    "WITH parsed AS (" + PARSED_ACCESS_LOG + ") "
+    "SELECT strftime(record_ts, '%Y%m%d') AS arrival_day, reject_reason, count(*) AS records "
+    "FROM (SELECT DISTINCT topic, kafka_partition, record_offset, record_ts, reject_reason "
+    "      FROM parsed WHERE reject_reason IS NOT NULL) GROUP BY ALL"
+)
+
+REDELIVERY_RATE_BY_PARTITION = (
+    "SELECT topic, kafka_partition, sum(copies)::BIGINT AS rows_received, count(*) AS records, "
+    "count(*) FILTER (WHERE copies > 1) AS redelivered_records, "
+    "(count(*) FILTER (WHERE copies > 1))::DOUBLE / count(*) AS redelivered_share "
+    "FROM (SELECT topic, kafka_partition, record_offset, count(*) AS copies FROM access_log GROUP BY ALL) "
+    "GROUP BY topic, kafka_partition"
+)
