@@ -13,6 +13,7 @@ from logtide.functions.logfields import (
     search_keyword,
     strict_int,
     split_keep_leading,
+    utc_day,
 )
 from logtide.functions.rowkeys import (
     row_key,
@@ -36,4 +37,5 @@ __all__ = [
     "split_tokens",
     "strict_int",
     "trim_control",
+    "utc_day",
 ]

@@ -64,6 +64,12 @@ def compact_time(log_time: Column | str, event_time: Column | str) -> Column:
     )
 
 
+def utc_day(ts: Column | str) -> Column:
+    """``yyyyMMdd`` of a timestamp's UTC date, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
+
+
 def referrer_host(referrer: Column | str) -> Column:
     """Referring host, or null when there is none.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.functions.logfields import utc_day
 from logtide.operators import access_log as al
 from logtide.operators import clicks as ck
 from logtide.operators import reports as rp
@@ -185,7 +186,7 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(*al.POSITION, "record_ts", "reject_reason")
     )
     return rejects.groupBy(
-        F.date_format("record_ts", "yyyyMMdd").alias("arrival_day"), "reject_reason"
+        utc_day("record_ts").alias("arrival_day"), "reject_reason"
     ).agg(F.count(F.lit(1)).alias("records"))
 
 

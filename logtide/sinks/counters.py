@@ -3,9 +3,9 @@
 Two layouts are used:
 
 * **increments**, written by streaming jobs: each micro-batch overwrites
-  ``<root>/counter_table=<t>/writer_id=<w>/batch_id=<n>/`` with that batch's
-  increments, so a replayed batch replaces its own earlier write and totals
-  are sums on read;
+  ``<root>/writer_id=<w>/batch_id=<n>/`` (partitioned by counter table) with
+  that batch's increments, so a replayed batch replaces its own earlier
+  write and totals are sums on read;
 * **totals**, written by backfills and compaction: partitioned by
   ``counter_table`` and ``day`` and written with dynamic partition overwrite,
   so a run replaces exactly the days present in its input.
@@ -48,15 +48,15 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def write_increments(
-    counts: DataFrame, root: str, counter_table: str, writer_id: str, batch_id: int
-) -> None:
-    """Overwrite one batch's increments of one counter table.
+def write_increments(counts: DataFrame, root: str, writer_id: str, batch_id: int) -> None:
+    """Overwrite one batch's increments of every counter table in one write.
 
-    ``counts`` has row_key, day, host, course_id and click_count.  Writing the
-    same batch again replaces the earlier files, so a replay adds nothing.
+    ``counts`` has counter_table, row_key, day, host, course_id and
+    click_count.  The files land in
+    ``<root>/writer_id=<w>/batch_id=<n>/counter_table=<t>/``; writing the same
+    batch again replaces the earlier files, so a replay adds nothing.
     """
-    path = f"{root}/counter_table={counter_table}/writer_id={writer_id}/batch_id={batch_id}"
+    path = f"{root}/writer_id={writer_id}/batch_id={batch_id}"
     now = dt.datetime.now(dt.timezone.utc)
     counts.select(
         "row_key",
@@ -65,7 +65,8 @@ def write_increments(
         "course_id",
         F.col("click_count").cast("bigint").alias("amount"),
         F.lit(now).cast("timestamp").alias("written_ts"),
-    ).coalesce(1).write.mode("overwrite").parquet(path)
+        "counter_table",
+    ).repartition("counter_table").write.mode("overwrite").partitionBy("counter_table").parquet(path)
 
 
 def read_increments(spark: SparkSession, root: str) -> DataFrame:

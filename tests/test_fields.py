@@ -197,3 +197,15 @@ def test_clicks_keep_log_day_and_compact_time(spark):
         (1, "20240101235959", "20240101"),
         (2, "20240330000001", "20240330"),
     ]
+
+
+def test_utc_day_ignores_session_zone(spark):
+    from logtide.functions.logfields import utc_day
+
+    ts = dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = spark.createDataFrame([(ts,)], "t timestamp").select(utc_day("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "20240301"
