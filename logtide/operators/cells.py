@@ -30,10 +30,17 @@ def upsert_cells(puts: DataFrame, existing: DataFrame | None = None) -> DataFram
     )
 
 
-def write_cells(cells: DataFrame, path: str, buckets: int = 8) -> None:
-    """Write cells as a table clustered and sorted by cell key."""
+def write_cells(cells: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write cells as a table clustered and sorted by cell key.
+
+    By default the shuffle-partition setting decides the number of files
+    (AQE coalesces small ones).
+    """
+    clustered = (
+        cells.repartition(partitions, *CELL_KEY) if partitions else cells.repartition(*CELL_KEY)
+    )
     (
-        cells.repartition(buckets, *CELL_KEY)
+        clustered
         .sortWithinPartitions(*CELL_KEY)
         .write.mode("overwrite")
         .parquet(path)
