@@ -32,9 +32,20 @@ def trim_control(text: Column | str) -> Column:
     return F.btrim(_col(text), F.lit(CONTROL_AND_SPACE))
 
 
-def split_tokens(text: Column | str) -> Column:
-    """Split at every single space, keeping empty tokens (also trailing ones)."""
-    return F.split(_col(text), " ", -1)
+def split_tokens(text: Column | str, drop_trailing_empty: bool = False) -> Column:
+    """Split at every single space, keeping empty tokens (also trailing ones).
+
+    With ``drop_trailing_empty`` trailing empty tokens are dropped, as Java's
+    ``String.split`` does: a line of spaces only gives no token at all, and
+    an empty line stays one empty token.
+    """
+    c = _col(text)
+    if not drop_trailing_empty:
+        return F.split(c, " ", -1)
+    stripped = F.rtrim(c, F.lit(" "))
+    return F.when(
+        (c != "") & (stripped == ""), F.array().cast("array<string>")
+    ).otherwise(F.split(stripped, " ", -1))
 
 
 def split_lines(text: Column | str) -> Column:

@@ -82,80 +82,98 @@ def daily_referrer_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct client addresses and clicks per log day and course."""
     return ck.daily_unique_visitors(_clicks(spark, tables_dir, ["day", "course_id", "ip"]))
 
 
 def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per log day and course (HyperLogLog++)."""
     return ck.approx_daily_unique_visitors(_clicks(spark, tables_dir, ["day", "course_id", "ip"]))
 
 
 def hourly_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per log day, UTC hour and course."""
     return ck.hourly_course_clicks(_clicks(spark, tables_dir, ["day", "compact_time", "course_id"]))
 
 
 def minute_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per minute of log time and course."""
     return ck.minute_click_counts(_clicks(spark, tables_dir, ["event_time", "course_id"]))
 
 
 def arrival_batch_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per 60-second arrival batch, log day and course."""
     return ck.arrival_batch_clicks(_clicks(spark, tables_dir, ["day", "course_id"], ["record_ts"]))
 
 
 def status_code_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per log day, course and HTTP status."""
     return ck.status_code_breakdown(_clicks(spark, tables_dir, ["day", "course_id", "status_code"]))
 
 
 def error_rate_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each course's clicks with a 5xx status over the whole log."""
     return ck.error_rate_by_course(_clicks(spark, tables_dir, ["course_id", "status_code"]))
 
 
 def referred_share_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each course's daily clicks that came with a referring host."""
     return ck.referred_share_by_course(_clicks(spark, tables_dir, ["day", "course_id", "referrer"]))
 
 
 def search_keyword_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per log day and search keyword of the referrer."""
     return ck.search_keyword_clicks(_clicks(spark, tables_dir, ["day", "referrer"]))
 
 
 def late_click_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log day: clicks, clicks more than an hour late, largest lateness."""
     return ck.late_click_profile(_clicks(spark, tables_dir, ["day", "event_time"], ["record_ts"]))
 
 
 def course_traffic_by_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per day and course split into on_time, late and after_day."""
     return ck.course_traffic_by_arrival_delay(
         _clicks(spark, tables_dir, ["day", "course_id", "event_time"], ["record_ts"])
     )
 
 
 def top_courses_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most clicked courses of each log day."""
     return ck.top_courses_per_day(daily_course_clicks(spark, tables_dir))
 
 
 def top_referrer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five referring hosts bringing the most clicks on each log day."""
     return ck.top_referrer_hosts(_clicks(spark, tables_dir, ["day", "course_id", "referrer"]))
 
 
 def top_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten client addresses with the most clicks per log day, with their share."""
     return ck.top_client_ips(_clicks(spark, tables_dir, ["day", "ip"]))
 
 
 def approx_ip_click_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log day: addresses, approximate median and p99 clicks per address."""
     return ck.approx_ip_click_quantiles(_clicks(spark, tables_dir, ["day", "ip"]))
 
 
 def unknown_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks on course ids the catalog does not list, with first and last day."""
     return ck.unknown_course_clicks(
         _clicks(spark, tables_dir, ["day", "course_id"]), _catalog(spark, tables_dir)
     )
 
 
 def attach_course_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily course clicks with the catalog course name."""
     return rp.attach_course_names(
         daily_course_clicks(spark, tables_dir), _catalog(spark, tables_dir)
     )
 
 
 def click_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's percentage of its day's clicks."""
     return rp.click_shares(daily_course_clicks(spark, tables_dir))
 
 

@@ -209,3 +209,12 @@ def test_utc_day_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == "20240301"
+
+
+@pytest.mark.parametrize(
+    "line,tokens",
+    [("a  b", ["a", "", "b"]), (" a", ["", "a"]), ("a b  ", ["a", "b"]),
+     ("", [""]), (" ", []), ("a\tb", ["a\tb"])],
+)
+def test_split_tokens_dropping_trailing_empty(spark, line, tokens):
+    assert _one(spark, split_tokens("s", drop_trailing_empty=True), [line]) == [tokens]

@@ -161,3 +161,21 @@ def test_filtered_word_counts_tally(spark, scratch_dir):
     assert rows == [(1, 2, 1), (2, 2, 2)]
     kept = sorted(tuple(r) for r in spark.read.parquet(counts).select("batch_id", "word", "word_count").collect())
     assert kept == [(1, "x", 2), (2, "x", 1), (2, "y", 1)]
+
+
+def test_topic_batch_counts_fill_empty_intervals(spark, scratch_dir):
+    from logtide.streaming import jobs
+
+    landed, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    t0 = dt.datetime(2024, 3, 1, 0, 0, 0)
+    rows = [("t", 0, 1, t0, "a"), ("t", 0, 1, t0, "a"), ("t", 0, 2, t0 + dt.timedelta(seconds=3), None),
+            ("t", 1, 1, t0 + dt.timedelta(seconds=16), "b")]
+    _land(spark, landed, 0, rows[:2], RECORD_SCHEMA)
+    _land(spark, landed, 1, rows[2:], RECORD_SCHEMA)
+    stream = src.read_landed_stream(spark, landed, RECORD_SCHEMA + ", chunk int", 1)
+    q = jobs.start_topic_batch_counts(stream, out, ck)
+    q.processAllAvailable()
+    q.stop()
+    got = [(int((r.batch_start - t0).total_seconds()), r.record_count)
+           for r in jobs.topic_batch_counts(spark, out).orderBy("batch_start").collect()]
+    assert got == [(0, 2), (5, 0), (10, 0), (15, 1)]
