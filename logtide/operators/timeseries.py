@@ -40,7 +40,7 @@ def dense_sequence_counts(
 ) -> DataFrame:
     """Counts for every step from the smallest to the largest key, 0 in gaps.
 
-    Only the two bounds reach the driver; the full sequence is generated by
+    Only the two bounds reach the Spark driver; the full sequence is generated by
     ``spark.range`` across tasks and joined with the counts.
     """
     bounds = counts.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()

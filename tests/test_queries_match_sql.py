@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it."""
+"""Every query with DuckDB SQL beside it returns the same rows as DuckDB running it."""
 
 import pytest
 
