@@ -88,3 +88,21 @@ def preview_rows(counts: DataFrame, part: str, order: str, n: int = 10) -> DataF
     """First n rows of each ``part`` in ascending binary order of ``order``."""
     w = Window.partitionBy(part).orderBy(F.asc(order))
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+
+
+def clicks_by_category(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Daily clicks rolled up by catalog category.
+
+    Courses missing from the catalog form the group ``listed = false``;
+    listed courses without a category keep a null category.  The daily
+    counts are aggregated already, so the catalog join sees one row per
+    (day, course).
+    """
+    cats = catalog.select("course_id", "category", F.lit(True).alias("listed"))
+    joined = daily.join(cats, "course_id", "left")
+    return joined.groupBy(
+        "day", "category", F.coalesce("listed", F.lit(False)).alias("listed")
+    ).agg(
+        F.sum("click_count").alias("click_count"),
+        F.count(F.lit(1)).alias("courses"),
+    )

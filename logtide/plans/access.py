@@ -222,3 +222,8 @@ def redelivery_rate_by_partition(spark: SparkSession, tables_dir: str) -> DataFr
         )
         .withColumn("redelivered_share", F.col("redelivered_records") / F.col("records"))
     )
+
+
+def course_clicks_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per log day and catalog category; unlisted courses form their own group."""
+    return rp.clicks_by_category(daily_course_clicks(spark, tables_dir), _catalog(spark, tables_dir))

@@ -239,3 +239,10 @@ REDELIVERY_RATE_BY_PARTITION = (
     "FROM (SELECT topic, kafka_partition, record_offset, count(*) AS copies FROM access_log GROUP BY ALL) "
     "GROUP BY topic, kafka_partition"
 )
+
+COURSE_CLICKS_BY_CATEGORY = (
+    "SELECT d.day, c.category, c.course_id IS NOT NULL AS listed, "
+    "sum(d.click_count)::BIGINT AS click_count, count(*) AS courses "
+    "FROM (" + DAILY_COURSE_CLICKS + ") d LEFT JOIN course_catalog c USING (course_id) "
+    "GROUP BY d.day, c.category, c.course_id IS NOT NULL"
+)
