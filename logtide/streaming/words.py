@@ -74,37 +74,36 @@ FOLD_OUTPUT = "batch_id long, word string, running_count long"
 FOLD_STATE = "total long"
 
 
-def _fold_word(
-    key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold one word's occurrences of this micro-batch into its running count.
-
-    A micro-batch may hold several batch ids; they are folded in order, so
-    the row of each batch id carries the count up to and including it.
-    """
-    occurrences = pd.concat(list(pdfs))["batch_id"].value_counts().sort_index()
-    previous = state.get[0] if state.exists else 0
-    running = occurrences.cumsum() + previous
-    state.update((int(running.iloc[-1]),))
-    yield pd.DataFrame(
-        {
-            "batch_id": running.index.astype("int64"),
-            "word": key[0],
-            "running_count": running.to_numpy(dtype="int64"),
-        }
-    )
-
-
 def start_fold_by_key(
     words: DataFrame, output_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Fold each word's new counts into its state; emit the changed states.
 
     ``words`` has ``batch_id`` and ``word``; batches must arrive in batch id
-    order.  Only words present in a batch emit a row for it.
+    order.  Only words present in a batch emit a row for it.  The per-group
+    function is defined here so that it travels to the Python workers by
+    value and needs nothing but pandas there.
     """
+
+    def fold_word(
+        key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        # A micro-batch may hold several batch ids; fold them in order, so the
+        # row of each batch id carries the count up to and including it.
+        occurrences = pd.concat(list(pdfs))["batch_id"].value_counts().sort_index()
+        previous = state.get[0] if state.exists else 0
+        running = occurrences.cumsum() + previous
+        state.update((int(running.iloc[-1]),))
+        yield pd.DataFrame(
+            {
+                "batch_id": running.index.astype("int64"),
+                "word": key[0],
+                "running_count": running.to_numpy(dtype="int64"),
+            }
+        )
+
     folded = words.select("batch_id", "word").groupBy("word").applyInPandasWithState(
-        _fold_word, FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
+        fold_word, FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
     )
     return _start(folded, overwrite_batch(output_root), checkpoint, "append", trigger)
 
