@@ -166,6 +166,28 @@ def click_rows_from_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("compact_time", ct).withColumn("day", F.substring(ct, 1, 8))
 
 
+def narrow_parse(records: DataFrame) -> DataFrame:
+    """Every record reduced to what the counter job keeps.
+
+    Columns: the position, reject_reason, value (only for rejected records),
+    is_click, and day, course_id and referrer (only for clicks).  Small
+    enough to cache once per micro-batch and feed both the quarantine and
+    the counters.
+    """
+    parsed = with_parsed_fields(records)
+    ct = compact_time(F.col("log_time"), F.col("event_time"))
+    is_click = F.col("is_click")
+    return parsed.select(
+        *POSITION,
+        "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        is_click.alias("is_click"),
+        F.when(is_click, F.substring(ct, 1, 8)).alias("day"),
+        F.when(is_click, F.col("course_id")).alias("course_id"),
+        F.when(is_click, F.col("referrer")).alias("referrer"),
+    )
+
+
 def parse_access_logs(
     records: DataFrame,
     columns: list[str] | None = None,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.functions.logfields import referrer_host
 from logtide.functions.rowkeys import (
     row_key,
     row_key_course_id,
@@ -107,6 +108,35 @@ def with_row_key(
     return course.unionByName(referrer)
 
 
+def counter_rows(clicks: DataFrame) -> DataFrame:
+    """Both counter tables' rows from clicks in one aggregate (one shuffle).
+
+    ``clicks`` has day, course_id and referrer.  Grouping sets count per
+    (day, course) and per (day, host, course) in a single pass; clicks
+    without a host only count in the course table.  The result has the
+    columns of :func:`with_row_key`.
+    """
+    with_host = clicks.select("day", "course_id", referrer_host(F.col("referrer")).alias("host"))
+    counts = with_host.groupingSets(
+        [["day", "course_id"], ["day", "host", "course_id"]], "day", "host", "course_id"
+    ).agg(
+        F.count(F.lit(1)).alias("click_count"),
+        F.grouping_id("day", "host", "course_id").alias("gid"),
+    )
+    is_course = F.col("gid") != 0
+    rows = counts.filter(is_course | F.col("host").isNotNull())
+    return rows.select(
+        F.when(is_course, F.lit(COURSE_TABLE)).otherwise(F.lit(REFERRER_TABLE)).alias("counter_table"),
+        F.when(is_course, row_key("day", "course_id"))
+        .otherwise(row_key("day", "host", "course_id"))
+        .alias("row_key"),
+        "day",
+        F.when(~is_course, F.col("host")).alias("host"),
+        "course_id",
+        "click_count",
+    )
+
+
 def split_row_key(keys: DataFrame) -> DataFrame:
     """Day, host and course id of each distinct (counter_table, row_key)."""
     distinct = keys.select("counter_table", "row_key").distinct()

@@ -61,6 +61,12 @@ def with_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.with_row_key(ck.daily_course_clicks(clicks), ck.daily_referrer_clicks(clicks))
 
 
+def _counter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both counter tables from one pass over the access log."""
+    clicks = access.click_table(spark, tables_dir, ["day", "course_id", "referrer"])
+    return co.counter_rows(clicks)
+
+
 def compact_counter_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll increments into a new compacted table of totals and read it back."""
     compacted = co.compact_counter_increments(_increments(spark, tables_dir))
@@ -88,7 +94,7 @@ def monthly_course_clicks(
 
 def _recomputed_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both counter tables recomputed from the raw access log."""
-    return with_row_key(spark, tables_dir)
+    return _counter_rows(spark, tables_dir)
 
 
 def clickstream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def write_increments(counts: DataFrame, root: str, writer_id: str, batch_id: int
         F.col("click_count").cast("bigint").alias("amount"),
         F.lit(now).cast("timestamp").alias("written_ts"),
         "counter_table",
-    ).repartition("counter_table").write.mode("overwrite").partitionBy("counter_table").parquet(path)
+    ).write.mode("overwrite").partitionBy("counter_table").parquet(path)
 
 
 def read_increments(spark: SparkSession, root: str) -> DataFrame:
