@@ -36,14 +36,18 @@ def daily_unique_visitors(clicks: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_visitors(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct addresses per (day, course_id).
-
-    Registers are merged map-side, so the shuffle carries one sketch per group
-    and task whatever the number of addresses.
+def approx_daily_unique_visitors(clicks: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct addresses per (day, course_id).
+
+    Uses Apache DataSketches HLL sketches: a small group keeps an exact list
+    of 26-bit hash coupons and only a large one switches to 2^k registers
+    (relative error about 1.04 / 2^(k/2), 0.8% for k = 14).  Partial sketches
+    are merged map-side, so the shuffle carries one compact sketch per group
+    and task, and sketches can later be unioned across days.
     """
+    sketch = F.hll_sketch_agg("ip", lg_config_k)
     return clicks.groupBy("day", "course_id").agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("visitors_estimate")
+        F.hll_sketch_estimate(sketch).cast("double").alias("visitors_estimate")
     )
 
 

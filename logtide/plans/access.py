@@ -87,8 +87,15 @@ def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct client addresses per log day and course (HyperLogLog++)."""
-    return ck.approx_daily_unique_visitors(_clicks(spark, tables_dir, ["day", "course_id", "ip"]))
+    """Estimated distinct client addresses per log day and course (HyperLogLog++).
+
+    Copies of a record carry the same address, so a distinct-address
+    estimate is the same with or without them: the position dedupe, the
+    largest shuffle of the other click queries, is skipped and each task
+    sends only its partial sketches.
+    """
+    clicks = al.click_rows(_records(spark, tables_dir)).select("day", "course_id", "ip")
+    return ck.approx_daily_unique_visitors(clicks)
 
 
 def hourly_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
