@@ -99,20 +99,20 @@ def _with_course_id(df: DataFrame) -> DataFrame:
 
 
 def spread_narrow_scan(records: DataFrame) -> DataFrame:
-    """Hash-partition by position when the scan has fewer tasks than cores.
+    """Spread a scan that has fewer tasks than cores round-robin.
 
-    A large input arrives in many splits and is parsed where it is read, with
-    only narrow parsed columns shuffled by the dedupe.  A small input in one
-    row group would be parsed by a single task; partitioning it by position
-    first spreads the parsing, and since the dedupe keys include the
-    position, that exchange also serves the dedupe (no second shuffle).
+    A large input arrives in many splits and is parsed where it is read.  An
+    input in one row group or one unsplittable file would be parsed by a
+    single task; spreading it round-robin lets every core parse.  Round-robin
+    rather than by position: a position with very many redelivered copies
+    would otherwise land in one task before the dedupe could collapse them.
     """
     if records.isStreaming:
         return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(cores, *POSITION)
+    return records.repartition(cores)
 
 
 def with_parsed_fields(records: DataFrame) -> DataFrame:
