@@ -31,7 +31,7 @@ def upsert_cells(puts: DataFrame, existing: DataFrame | None = None) -> DataFram
 
 
 def write_cells(cells: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write cells as a table clustered and sorted by cell key.
+    """Write cells as a new table clustered and sorted by cell key.
 
     By default the shuffle-partition setting decides the number of files
     (AQE coalesces small ones).
@@ -42,6 +42,5 @@ def write_cells(cells: DataFrame, path: str, partitions: int | None = None) -> N
     (
         clustered
         .sortWithinPartitions(*CELL_KEY)
-        .write.mode("overwrite")
-        .parquet(path)
+        .write.parquet(path)
     )

@@ -80,8 +80,8 @@ def report_json(report: DataFrame) -> DataFrame:
 
 
 def write_json_lines(docs: DataFrame, path: str) -> None:
-    """Write one JSON document per line."""
-    docs.select("json").write.mode("overwrite").text(path)
+    """Write one JSON document per line to a new folder."""
+    docs.select("json").write.text(path)
 
 
 def preview_rows(counts: DataFrame, part: str, order: str, n: int = 10) -> DataFrame:

@@ -108,7 +108,7 @@ def clickstream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     counters_path = os.path.join(base, "counters")
     rejects_path = os.path.join(base, "rejects")
     write_counter_table(_recomputed_counters(spark, tables_dir), counters_path)
-    access.access_log_rejects(spark, tables_dir).write.mode("overwrite").parquet(rejects_path)
+    access.access_log_rejects(spark, tables_dir).write.parquet(rejects_path)
     return read_counter_table(spark, counters_path)
 
 

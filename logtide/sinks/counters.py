@@ -1,14 +1,16 @@
 """Durable counter tables.
 
-Two layouts are used:
-
-* **increments**, written by streaming jobs: each micro-batch overwrites
-  ``<root>/writer_id=<w>/batch_id=<n>/`` (partitioned by counter table) with
-  that batch's increments, so a replayed batch replaces its own earlier
-  write and totals are sums on read;
-* **totals**, written by backfills and compaction: partitioned by
-  ``counter_table`` and ``day`` and written with dynamic partition overwrite,
-  so a run replaces exactly the days present in its input.
+Two layouts are used, both append-only (see :mod:`logtide.sinks.versioned`):
+
+* **increments**, written by streaming jobs: each micro-batch appends its
+  increments under ``writer_id=<w>/batch_id=<n>/attempt=<a>/`` partitioned by
+  counter table.  A replayed batch appends a newer attempt, and readers keep
+  only each batch's latest attempt, so a replay changes no total; totals are
+  sums on read;
+* **totals**, written by backfills: partitioned by ``counter_table``, ``day``
+  and attempt.  Readers keep each day's latest attempt, so a run replaces
+  exactly the days present in its input and running it twice gives the same
+  table.
 
 Both are read with explicit schemas: partition discovery would turn
 ``day=20240301`` into an INT.
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtide.sinks.versioned import ATTEMPT, append_attempt, latest_attempts, new_attempt
+
 INCREMENT_SCHEMA = T.StructType(
     [
         T.StructField("row_key", T.StringType()),
@@ -30,9 +34,10 @@ INCREMENT_SCHEMA = T.StructType(
         T.StructField("course_id", T.IntegerType()),
         T.StructField("amount", T.LongType()),
         T.StructField("written_ts", T.TimestampType()),
-        T.StructField("counter_table", T.StringType()),
         T.StructField("writer_id", T.StringType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField(ATTEMPT, T.StringType()),
+        T.StructField("counter_table", T.StringType()),
     ]
 )
 
@@ -44,34 +49,42 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("click_count", T.LongType()),
         T.StructField("counter_table", T.StringType()),
         T.StructField("day", T.StringType()),
+        T.StructField(ATTEMPT, T.StringType()),
     ]
 )
 
 
 def write_increments(counts: DataFrame, root: str, writer_id: str, batch_id: int) -> None:
-    """Overwrite one batch's increments of every counter table in one write.
+    """Append one batch's increments of every counter table as a new attempt.
 
     ``counts`` has counter_table, row_key, day, host, course_id and
-    click_count.  The files land in
-    ``<root>/writer_id=<w>/batch_id=<n>/counter_table=<t>/``; writing the same
-    batch again replaces the earlier files, so a replay adds nothing.
+    click_count.  Writing the same batch again adds a newer attempt that
+    supersedes the earlier one on read, so a replay adds nothing.
     """
-    path = f"{root}/writer_id={writer_id}/batch_id={batch_id}"
     now = dt.datetime.now(dt.timezone.utc)
-    counts.select(
+    rows = counts.select(
         "row_key",
         "day",
         F.col("host").cast("string"),
         "course_id",
         F.col("click_count").cast("bigint").alias("amount"),
         F.lit(now).cast("timestamp").alias("written_ts"),
+        F.lit(writer_id).alias("writer_id"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
         "counter_table",
-    ).write.mode("overwrite").partitionBy("counter_table").parquet(path)
+    )
+    (
+        rows.withColumn(ATTEMPT, F.lit(new_attempt()))
+        .write.mode("append")
+        .partitionBy("writer_id", "batch_id", ATTEMPT, "counter_table")
+        .parquet(root)
+    )
 
 
 def read_increments(spark: SparkSession, root: str) -> DataFrame:
-    """All stored increments with their table, writer and batch."""
-    return spark.read.schema(INCREMENT_SCHEMA).option("basePath", root).parquet(root)
+    """The increments of every batch's latest attempt, with table, writer and batch."""
+    stored = spark.read.schema(INCREMENT_SCHEMA).option("basePath", root).parquet(root)
+    return latest_attempts(stored, ["writer_id", "batch_id"])
 
 
 def increment_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -84,25 +97,22 @@ def increment_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_counter_table(counters: DataFrame, root: str) -> None:
-    """Write totals partitioned by table and day, replacing only present days."""
-    (
-        counters.select(
-            "row_key", "host", "course_id", "click_count", "counter_table", "day"
-        )
-        .repartition("counter_table", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("counter_table", "day")
-        .parquet(root)
+def write_counter_table(counters: DataFrame, root: str) -> str:
+    """Append totals partitioned by table and day as a new attempt.
+
+    On read each (table, day) shows its latest attempt, so the days present
+    in ``counters`` replace their stored versions and other days stay.
+    """
+    return append_attempt(
+        counters.select("row_key", "host", "course_id", "click_count", "counter_table", "day"),
+        root,
+        ["counter_table", "day"],
     )
 
 
 def read_counter_table(spark: SparkSession, root: str) -> DataFrame:
-    """Stored totals in the counter result layout."""
-    return (
-        spark.read.schema(TOTALS_SCHEMA)
-        .option("basePath", root)
-        .parquet(root)
-        .select("counter_table", "row_key", "day", "course_id", "host", "click_count")
+    """Stored totals in the counter result layout (latest attempt per day)."""
+    stored = spark.read.schema(TOTALS_SCHEMA).option("basePath", root).parquet(root)
+    return latest_attempts(stored, ["counter_table", "day"]).select(
+        "counter_table", "row_key", "day", "course_id", "host", "click_count"
     )

@@ -88,7 +88,7 @@ def start_topic_batch_counts(
 ) -> StreamingQuery:
     """Count received records per ``seconds`` arrival interval, per micro-batch.
 
-    ``records`` has the access-log columns.  Each micro-batch writes its
+    ``records`` has the access-log columns.  Each micro-batch appends its
     per-interval counts under its batch id; :func:`topic_batch_counts` sums
     them and fills intervals without records with 0, since a stream runs no
     batch when nothing arrives.
@@ -101,7 +101,7 @@ def start_topic_batch_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         start = (F.floor(F.unix_seconds("record_ts") / seconds) * seconds).alias("start_s")
         counts = batch.groupBy(start).agg(F.count(F.lit(1)).alias("record_count"))
-        counts.write.mode("overwrite").parquet(f"{output_root}/batch={batch_id}")
+        words.write_batch_output(counts, output_root, batch_id)
 
     return (
         distinct.writeStream.foreachBatch(handle)
@@ -114,7 +114,7 @@ def start_topic_batch_counts(
 def topic_batch_counts(spark: SparkSession, output_root: str, seconds: int = 5) -> DataFrame:
     """Records per arrival interval from the first to the last, 0 for empty ones."""
     per = (
-        spark.read.parquet(output_root)
+        words.read_batches(spark, output_root)
         .groupBy("start_s")
         .agg(F.sum("record_count").alias("record_count"))
     )

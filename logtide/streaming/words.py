@@ -2,9 +2,10 @@
 
 Each job takes a streaming DataFrame of words or lines, so the source (a
 socket, a directory, a topic, landed collector events) is the caller's
-choice.  Results go to Parquet folders through ``foreachBatch``, overwriting
-``<root>/batch=<id>/`` so that a replayed batch replaces its own output; the
-final answer is read back with the helpers at the end of the module.
+choice.  Results go to Parquet folders through ``foreachBatch``, appended under
+``<root>/batch=<id>/attempt=<a>/``: a replayed batch adds a newer attempt
+that supersedes its earlier output on read (:func:`read_batches`), so
+nothing is deleted and a replay changes no result.
 """
 
 from __future__ import annotations
@@ -18,19 +19,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtide.operators import words as wd
+from logtide.sinks.versioned import append_attempt, latest_attempts
 
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
+    """Append one micro-batch's output as a new attempt of that batch."""
+    append_attempt(df.withColumn("batch", F.lit(batch_id).cast("long")), root, ["batch"])
 
 
-def overwrite_batch(root: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch's rows under its batch id."""
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch's latest output, with its micro-batch id in ``batch``."""
+    return latest_attempts(spark.read.parquet(root), ["batch"])
+
+
+def store_batch(root: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing each batch's rows under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(root, batch_id))
+        write_batch_output(batch, root, batch_id)
 
     return write
 
@@ -61,12 +69,12 @@ def start_running_word_counts(
     carries on from the last committed batch.
     """
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
-    return _start(counts, overwrite_batch(output_root), checkpoint, "update", trigger)
+    return _start(counts, store_batch(output_root), checkpoint, "update", trigger)
 
 
 def latest_counts(spark: SparkSession, output_root: str, keys: list[str], value: str) -> DataFrame:
     """The last emitted value per key of an update-mode output folder."""
-    out = spark.read.parquet(output_root)
+    out = read_batches(spark, output_root)
     return out.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
 
 
@@ -105,7 +113,7 @@ def start_fold_by_key(
     folded = words.select("batch_id", "word").groupBy("word").applyInPandasWithState(
         fold_word, FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return _start(folded, overwrite_batch(output_root), checkpoint, "append", trigger)
+    return _start(folded, store_batch(output_root), checkpoint, "append", trigger)
 
 
 def start_window_counts(
@@ -133,7 +141,7 @@ def start_window_counts(
         "word",
         "word_count",
     )
-    return _start(flat, overwrite_batch(output_root), checkpoint, "update", trigger)
+    return _start(flat, store_batch(output_root), checkpoint, "update", trigger)
 
 
 def print_batch(header: str = "Batch", num_rows: int = 20) -> Callable[[DataFrame, int], None]:
@@ -187,7 +195,7 @@ def start_batch_word_counts(
         counts = per_batch_word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         counts = counts.select("batch_id", "word", "word_count")
         if output_root:
-            counts.write.mode("overwrite").parquet(_batch_path(output_root, batch_id))
+            write_batch_output(counts, output_root, batch_id)
         show(counts, batch_id)
 
     return _start(lines, handle, checkpoint, "append", trigger)
@@ -242,7 +250,7 @@ def start_filtered_word_counts(
     ``listed`` (column ``word``) is loaded once and cached; the join is
     broadcast by Spark while the list is small.  Per batch id the kept and
     dropped token counts are written under the micro-batch id, so the tally
-    (a running sum on read, :func:`tally_totals`) survives restarts and
+    (a running sum on read of :func:`read_batches`) survives restarts and
     replays unchanged.
     """
     words = listed.select("word").distinct().cache()
@@ -250,9 +258,7 @@ def start_filtered_word_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         toks = wd.tokens(batch.filter(F.col("value").isNotNull()), [batch_col])
         counts = wd.drop_listed_words(wd.count_words(toks, [batch_col]), words)
-        counts.select(batch_col, "word", "word_count").write.mode("overwrite").parquet(
-            _batch_path(counts_root, batch_id)
-        )
+        write_batch_output(counts.select(batch_col, "word", "word_count"), counts_root, batch_id)
         flagged = batch.select(batch_col, F.explode_outer(F.split("value", " ", -1)).alias("word"))
         flagged = flagged.join(words.withColumn("listed", F.lit(True)), "word", "left")
         is_listed = F.coalesce(F.col("listed"), F.lit(False))
@@ -260,6 +266,6 @@ def start_filtered_word_counts(
             F.count(F.when(F.col("word").isNotNull() & ~is_listed, 1)).alias("kept_tokens"),
             F.count(F.when(is_listed, 1)).alias("dropped_tokens"),
         )
-        tally.write.mode("overwrite").parquet(_batch_path(tally_root, batch_id))
+        write_batch_output(tally, tally_root, batch_id)
 
     return _start(lines, handle, checkpoint, "append", trigger)
