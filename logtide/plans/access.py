@@ -10,9 +10,14 @@ from logtide.operators import access_log as al
 from logtide.operators import clicks as ck
 from logtide.operators import reports as rp
 from logtide.operators import timeseries as ts
+from logtide.session import fresh_dir
 from logtide.sinks.kafka import topic_payload
 from logtide.sources.tables import read_table
 
+QUARANTINE_SCHEMA = (
+    "topic string, kafka_partition int, record_offset bigint, value string, reject_reason string"
+)
+
 RAW_COLUMNS = ["topic", "kafka_partition", "record_offset", "record_ts", "record_key", "value"]
 
 
@@ -52,8 +57,16 @@ def parse_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be parsed, with the first failing check."""
-    return al.access_log_rejects(_records(spark, tables_dir))
+    """Records that cannot be parsed, with the first failing check.
+
+    The rejects are written to a new quarantine table partitioned by reason,
+    which is read back.
+    """
+    path = fresh_dir(spark, "access-log-quarantine")
+    al.access_log_rejects(_records(spark, tables_dir)).write.partitionBy("reject_reason").parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(
+        *al.POSITION, "value", "reject_reason"
+    )
 
 
 def normalize_log_times(spark: SparkSession, tables_dir: str) -> DataFrame:

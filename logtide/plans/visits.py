@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators import blocklist as bl
+from logtide.session import fresh_dir
 from logtide.sources.tables import read_table
 
 
@@ -28,8 +29,10 @@ def filter_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def blocklist_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visits that cannot be keyed."""
-    return bl.blocklist_rejects(_keyed(spark, tables_dir)).select("visit_id", "line")
+    """Visits that cannot be keyed, written to a new quarantine table and read back."""
+    path = fresh_dir(spark, "visit-quarantine")
+    bl.blocklist_rejects(_keyed(spark, tables_dir)).select("visit_id", "line").write.parquet(path)
+    return spark.read.schema("visit_id bigint, line string").parquet(path)
 
 
 def blocked_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def socket_window_job(
 
 def start_topic_batch_counts(
     records: DataFrame, output_root: str, checkpoint: str, seconds: int = 5,
-    dedupe_delay: str = "1 hour",
+    dedupe_delay: str = "1 hour", trigger: dict | None = None,
 ) -> StreamingQuery:
     """Count received records per ``seconds`` arrival interval, per micro-batch.
 
@@ -106,7 +106,7 @@ def start_topic_batch_counts(
     return (
         distinct.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=f"{seconds} seconds")
+        .trigger(**(trigger or {"processingTime": f"{seconds} seconds"}))
         .start()
     )
 

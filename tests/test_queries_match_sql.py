@@ -2,13 +2,24 @@
 
 import pytest
 
-from logtide.plans import access, access_sql, counters, counters_sql, visits, visits_sql
+from logtide.plans import (
+    access,
+    access_sql,
+    counters,
+    counters_sql,
+    text,
+    text_sql,
+    visits,
+    visits_sql,
+)
 from tests.compare import diff
 from tests.conftest import data_dir
 
 
 def _pairs():
-    for mod, sqlmod in [(access, access_sql), (counters, counters_sql), (visits, visits_sql)]:
+    for mod, sqlmod in [
+        (access, access_sql), (counters, counters_sql), (visits, visits_sql), (text, text_sql)
+    ]:
         for name in dir(sqlmod):
             fn = getattr(mod, name.lower(), None)
             if name.isupper() and callable(fn) and not name.startswith("_"):
