@@ -179,3 +179,36 @@ def test_topic_batch_counts_fill_empty_intervals(spark, scratch_dir):
     got = [(int((r.batch_start - t0).total_seconds()), r.record_count)
            for r in jobs.topic_batch_counts(spark, out).orderBy("batch_start").collect()]
     assert got == [(0, 2), (5, 0), (10, 0), (15, 1)]
+
+
+def test_crash_after_write_then_restart_keeps_totals(spark, scratch_dir):
+    landed, counters_root, rejects_root, ck = (
+        os.path.join(scratch_dir, p) for p in ("in", "counters", "rejects", "ck")
+    )
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    line = b"1.1.1.1\t2024-03-01 10:00:00\t\"GET /class/7.html HTTP/1.1\"\t200\t-"
+    arrive = dt.datetime(2024, 3, 1, 10, 0, 5)
+    _land(spark, landed, 0, [(None, line, "t", 0, 1, arrive, 0)], schema)
+    _land(spark, landed, 1, [(None, line, "t", 0, 2, arrive, 0), (None, line, "t", 0, 3, arrive, 0)], schema)
+    records = lambda: src.kafka_records_to_access_log(_lines(spark, landed, schema))
+    real = clickstream.counter_batch_writer(counters_root, rejects_root, ck)
+
+    def crash_after_second_write(batch, batch_id):
+        real(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("made-up crash after the batch's files were written")
+
+    deduped = clickstream.dedupe_stream(
+        records().select("topic", "kafka_partition", "record_offset", "record_ts", "value"),
+        "record_ts", "1 hour", clickstream.POSITION,
+    )
+    q = deduped.writeStream.foreachBatch(crash_after_second_write).option("checkpointLocation", ck) \
+        .trigger(availableNow=True).start()
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    _run(clickstream.start_clickstream_counters(records(), counters_root, rejects_root, ck, trigger=NOW))
+    totals = {r.row_key: r.click_count for r in sink_counters.increment_totals(spark, counters_root).collect()}
+    assert totals == {"20240301_7": 3}
