@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from logtide.operators import blocklist as bl
 from logtide.operators import words as wd
