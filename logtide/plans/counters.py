@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.operators import access_log as al
 from logtide.operators import cells as cl
 from logtide.operators import clicks as ck
 from logtide.operators import counters as co
@@ -100,15 +101,24 @@ def _recomputed_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clickstream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute both counter tables from the access log in one batch run.
 
-    The tables are written partitioned by day, replacing only the days
-    present in the input; rejected lines go to a quarantine table.  Returns
-    the stored counters read back.
+    The log is parsed and deduplicated once into a narrow, cached projection
+    that feeds both outputs: the counter tables, appended partitioned by day
+    so that the days present in the input replace their stored versions,
+    and the quarantine of rejected lines.  Returns the stored counters read
+    back.
     """
     base = fresh_dir(spark, "backfill")
     counters_path = os.path.join(base, "counters")
     rejects_path = os.path.join(base, "rejects")
-    write_counter_table(_recomputed_counters(spark, tables_dir), counters_path)
-    access.access_log_rejects(spark, tables_dir).write.parquet(rejects_path)
+    records = read_table(spark, tables_dir, "access_log")
+    parsed = al.dedupe_positions(al.narrow_parse(records)).persist()
+    try:
+        write_counter_table(co.counter_rows(parsed.filter("is_click")), counters_path)
+        parsed.filter("reject_reason IS NOT NULL").select(
+            *al.POSITION, "value", "reject_reason"
+        ).write.partitionBy("reject_reason").parquet(rejects_path)
+    finally:
+        parsed.unpersist()
     return read_counter_table(spark, counters_path)
 
 

@@ -103,11 +103,9 @@ def write_counter_table(counters: DataFrame, root: str) -> str:
     On read each (table, day) shows its latest attempt, so the days present
     in ``counters`` replace their stored versions and other days stay.
     """
-    return append_attempt(
-        counters.select("row_key", "host", "course_id", "click_count", "counter_table", "day"),
-        root,
-        ["counter_table", "day"],
-    )
+    rows = counters.select("row_key", "host", "course_id", "click_count", "counter_table", "day")
+    # One task per (table, day): each day's counters land in one file.
+    return append_attempt(rows.repartition("counter_table", "day"), root, ["counter_table", "day"])
 
 
 def read_counter_table(spark: SparkSession, root: str) -> DataFrame:
