@@ -122,6 +122,20 @@ def search_keyword_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
+def keyword_clicks_by_host(clicks: DataFrame) -> DataFrame:
+    """Clicks per (day, referring host, search keyword): which engines bring which searches."""
+    return (
+        clicks.select(
+            "day",
+            referrer_host(F.col("referrer")).alias("host"),
+            search_keyword(F.col("referrer")).alias("keyword"),
+        )
+        .filter(F.col("host").isNotNull() & F.col("keyword").isNotNull())
+        .groupBy("day", "host", "keyword")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+    )
+
+
 def late_click_profile(clicks: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per day: clicks, clicks arriving more than an hour late, largest lateness.
 

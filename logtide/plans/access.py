@@ -247,3 +247,8 @@ def redelivery_rate_by_partition(spark: SparkSession, tables_dir: str) -> DataFr
 def course_clicks_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per log day and catalog category; unlisted courses form their own group."""
     return rp.clicks_by_category(daily_course_clicks(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def keyword_clicks_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per log day, referring host and search keyword."""
+    return ck.keyword_clicks_by_host(_clicks(spark, tables_dir, ["day", "referrer"]))

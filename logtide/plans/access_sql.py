@@ -246,3 +246,15 @@ COURSE_CLICKS_BY_CATEGORY = (
     "FROM (" + DAILY_COURSE_CLICKS + ") d LEFT JOIN course_catalog c USING (course_id) "
     "GROUP BY d.day, c.category, c.course_id IS NOT NULL"
 )
+
+KEYWORD_CLICKS_BY_HOST = _with_clicks(
+    "SELECT day, host, keyword, count(*) AS click_count FROM ("
+    "  SELECT day, " + _HOST + " AS host, nullif(CASE WHEN strpos(piece, '=') > 0 "
+    "         THEN substr(piece, strpos(piece, '=') + 1) END, '') AS keyword"
+    "  FROM (SELECT day, referrer, list_filter("
+    "          string_split(CASE WHEN strpos(referrer, '?') > 0 "
+    "                            THEN substr(referrer, strpos(referrer, '?') + 1) END, '&'),"
+    "          lambda x: split_part(x, '=', 1) IN ('wd', 'q', 'query', 'p'))[1] AS piece"
+    "        FROM clicks)"
+    ") WHERE host IS NOT NULL AND keyword IS NOT NULL GROUP BY day, host, keyword"
+)
