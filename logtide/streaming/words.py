@@ -184,15 +184,21 @@ def start_batch_word_counts(
     output_root: str | None = None,
     print_rows: int = 20,
     trigger: dict | None = None,
+    batch_col: str | None = None,
 ) -> StreamingQuery:
     """Count the words of each micro-batch of lines and print them.
 
-    With ``output_root`` the counts are also written under the batch id.
+    A batch is the micro-batch, or, with ``batch_col``, the batch a source
+    stamped on its rows (each such batch must arrive within one micro-batch).
+    With ``output_root`` the counts are also stored under the micro-batch id.
     """
     show = print_batch("Time batch", print_rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = per_batch_word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if batch_col:
+            counts = per_batch_word_counts(batch, batch_col).withColumnRenamed(batch_col, "batch_id")
+        else:
+            counts = per_batch_word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
         counts = counts.select("batch_id", "word", "word_count")
         if output_root:
             write_batch_output(counts, output_root, batch_id)
