@@ -100,7 +100,7 @@ def daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct client addresses per log day and course (HyperLogLog++).
+    """Estimated distinct client addresses per log day and course (HLL sketches).
 
     Copies of a record carry the same address, so a distinct-address
     estimate is the same with or without them: the position dedupe, the
