@@ -76,10 +76,16 @@ def explode_words(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return lines.select(*keep, F.posexplode(split_tokens("value")).alias("position", "word"))
 
 
-def tokens(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per token of ``value`` (column ``word``)."""
+def tokens(
+    lines: DataFrame, keep: list[str] | None = None, drop_trailing_empty: bool = False
+) -> DataFrame:
+    """One row per token of ``value`` (column ``word``).
+
+    ``drop_trailing_empty`` drops trailing empty tokens (Java-style split).
+    """
     keep = keep or []
-    return lines.select(*keep, F.explode(split_tokens("value")).alias("word"))
+    toks = split_tokens("value", drop_trailing_empty)
+    return lines.select(*keep, F.explode(toks).alias("word"))
 
 
 def count_words(words: DataFrame, keys: list[str] | None = None, name: str = "word_count") -> DataFrame:
@@ -88,9 +94,12 @@ def count_words(words: DataFrame, keys: list[str] | None = None, name: str = "wo
     return words.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias(name))
 
 
-def word_counts(events: DataFrame, mode: str = "whole") -> DataFrame:
+def word_counts(
+    events: DataFrame, mode: str = "whole", drop_trailing_empty: bool = False
+) -> DataFrame:
     """Per-batch word counts: one row per (batch_id, word) of the batch."""
-    return count_words(tokens(message_lines(events, mode), ["batch_id"]), ["batch_id"])
+    toks = tokens(message_lines(events, mode), ["batch_id"], drop_trailing_empty)
+    return count_words(toks, ["batch_id"])
 
 
 def word_count_totals(events: DataFrame) -> DataFrame:

@@ -211,3 +211,16 @@ def test_crash_after_write_then_restart_keeps_totals(spark, scratch_dir):
     _run(clickstream.start_clickstream_counters(records(), counters_root, rejects_root, ck, trigger=NOW))
     totals = {r.row_key: r.click_count for r in sink_counters.increment_totals(spark, counters_root).collect()}
     assert totals == {"20240301_7": 3}
+
+
+def test_word_counts_can_drop_trailing_empty_tokens(spark):
+    from logtide.operators import words as ops
+
+    # Made-up messages ending in spaces.
+    events = spark.createDataFrame(
+        [(1, 7, bytearray(b"a b  ")), (2, 7, bytearray(b"   "))], "event_id long, batch_id long, body binary"
+    )
+    keep = {(r.word, r.word_count) for r in ops.word_counts(events).collect()}
+    drop = {(r.word, r.word_count) for r in ops.word_counts(events, drop_trailing_empty=True).collect()}
+    assert keep == {("a", 1), ("b", 1), ("", 6)}
+    assert drop == {("a", 1), ("b", 1)}
