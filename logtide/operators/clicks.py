@@ -86,6 +86,21 @@ def status_code_breakdown(clicks: DataFrame) -> DataFrame:
     )
 
 
+def status_class_by_day(clicks: DataFrame) -> DataFrame:
+    """Clicks per (day, status class): '2xx', '3xx', '4xx', '5xx' or 'other'."""
+    code = F.col("status_code")
+    klass = (
+        F.when(code.between(200, 299), F.lit("2xx"))
+        .when(code.between(300, 399), F.lit("3xx"))
+        .when(code.between(400, 499), F.lit("4xx"))
+        .when(code.between(500, 599), F.lit("5xx"))
+        .otherwise(F.lit("other"))
+    )
+    return clicks.groupBy("day", klass.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+
+
 def error_rate_by_course(clicks: DataFrame) -> DataFrame:
     """Share of each course's clicks with a 5xx status, over the whole log."""
     is_error = F.col("status_code").between(500, 599)

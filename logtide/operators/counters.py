@@ -228,3 +228,15 @@ def reconcile_counters(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     return joined.withColumn(
         "difference", F.col("stored_count") - F.col("recomputed_count")
     ).filter(F.col("difference") != 0)
+
+
+def counter_drift_by_day(disagreements: DataFrame) -> DataFrame:
+    """Per (counter_table, day) of the key: keys that disagree and the drift.
+
+    ``disagreements`` is the output of :func:`reconcile_counters`.
+    """
+    return disagreements.groupBy("counter_table", row_key_day("row_key").alias("day")).agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.sum("difference").alias("net_difference"),
+        F.sum(F.abs("difference")).alias("abs_difference"),
+    )

@@ -252,3 +252,8 @@ def course_clicks_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 def keyword_clicks_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course clicks per log day, referring host and search keyword."""
     return ck.keyword_clicks_by_host(_clicks(spark, tables_dir, ["day", "referrer"]))
+
+
+def status_class_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per log day and HTTP status class."""
+    return ck.status_class_by_day(_clicks(spark, tables_dir, ["day", "status_code"]))

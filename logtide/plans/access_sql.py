@@ -258,3 +258,10 @@ KEYWORD_CLICKS_BY_HOST = _with_clicks(
     "        FROM clicks)"
     ") WHERE host IS NOT NULL AND keyword IS NOT NULL GROUP BY day, host, keyword"
 )
+
+STATUS_CLASS_BY_DAY = _with_clicks(
+    "SELECT day, CASE WHEN status_code BETWEEN 200 AND 299 THEN '2xx' "
+    "WHEN status_code BETWEEN 300 AND 399 THEN '3xx' WHEN status_code BETWEEN 400 AND 499 THEN '4xx' "
+    "WHEN status_code BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END AS status_class, "
+    "count(*) AS click_count FROM clicks GROUP BY ALL"
+)

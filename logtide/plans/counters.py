@@ -162,3 +162,8 @@ def daily_report_json(spark: SparkSession, tables_dir: str, day: str = REPORT_DA
     docs = rp.report_json(course_click_report(spark, tables_dir, day))
     rp.write_json_lines(docs, fresh_dir(spark, f"report-{day}"))
     return docs
+
+
+def counter_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per counter table and day: disagreeing keys and how far stored totals drift."""
+    return co.counter_drift_by_day(reconcile_counters(spark, tables_dir))

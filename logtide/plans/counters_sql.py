@@ -113,3 +113,9 @@ REFERRER_CLICK_REPORT = (
     "  WHERE counter_table = 'course_search_clickcount' AND starts_with(row_key, '20240311_')"
     ") t LEFT JOIN course_catalog c USING (course_id) WHERE t.course_id IS NOT NULL"
 )
+
+COUNTER_DRIFT_BY_DAY = (
+    "SELECT counter_table, split_part(row_key, '_', 1) AS day, count(*) AS keys, "
+    "sum(difference)::BIGINT AS net_difference, sum(abs(difference))::BIGINT AS abs_difference "
+    "FROM (" + RECONCILE_COUNTERS + ") GROUP BY ALL"
+)
