@@ -105,10 +105,7 @@ def find_benchmark_text(
     characters.  A larger one is searched in passes of about that size, and the
     findings of each document are then united.
     """
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
-    items = items.where("text is not null")
-    volume = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = -(-volume // pass_chars) or 1
+    parts, passes = _benchmark_parts(benchmark, pass_chars)
     rows = docs.select("doc_id", F.col("text").cast("string"))
     if passes > 1:
         # a stored row number names the rows in every pass
@@ -116,9 +113,7 @@ def find_benchmark_text(
     else:
         rows = rows.withColumn("row", F.lit(0).cast("long"))
     found = None
-    for turn in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn)
-        pairs = [(r.item_id, r.text) for r in part.toLocalIterator()]
+    for pairs in parts:
         own = _search_rows(rows, pairs, window_words)
         found = own if found is None else found.union(own)
     if passes > 1:
@@ -142,6 +137,40 @@ def find_benchmark_text(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, pass_chars: int = 50_000_000
+) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark window, all columns unchanged."""
+    parts, passes = _benchmark_parts(benchmark, pass_chars)
+    for pairs in parts:
+        docs = _drop_hit(docs, pairs, window_words)
+        docs = cut_lineage(docs) if passes > 1 else docs
+    return docs
+
+
+def _benchmark_parts(benchmark: DataFrame, pass_chars: int) -> tuple[Iterator[list[tuple[str, str]]], int]:
+    """Lists of item id and text with about ``pass_chars`` characters each, and their number."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    items = items.where("text is not null")
+    volume = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    passes = -(-volume // pass_chars) or 1
+    turn = F.pmod(F.xxhash64("item_id"), F.lit(passes))
+    return ([(r.item_id, r.text) for r in items.where(turn == i).toLocalIterator()] for i in range(passes)), passes
+
+
+def _drop_hit(docs: DataFrame, pairs: list[tuple[str, str]], window_words: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches = build_searches(shared.value, window_words)
+        for batch in batches:
+            words = (words_of(text.as_py()) for text in batch.column("text"))
+            clean = [not any(True for s in searches for _ in s.occurrences(own)) for own in words]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def _search_rows(rows: DataFrame, pairs: list[tuple[str, str]], window_words: int) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(pairs)
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])

@@ -143,7 +143,40 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windo
     return train_network(windows, np.searchsorted(languages, rows["lang"]) if languages else np.empty(0, int), languages)
 
 
-def predict_languages(docs: DataFrame, model: ByteNetwork, batch_windows: int = 4096) -> DataFrame:
+def judge_texts(
+    texts: pa.Array, model: ByteNetwork, tables: tuple[np.ndarray, np.ndarray], batch_windows: int = 4096
+) -> tuple[list[str], np.ndarray]:
+    """Predicted language and score of each text, worked out ``batch_windows`` at a time."""
+    names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    totals = np.zeros((len(texts), len(model.languages)))
+    held, owners, count = [], [], 0
+
+    def flush() -> None:
+        found = model.posteriors(model.pooled(np.concatenate(held), tables))
+        np.add.at(totals, np.concatenate(owners), found)
+        held.clear()
+        owners.clear()
+
+    for i, text in enumerate(texts):
+        if model.languages and text.is_valid and LETTER.search(text.as_py()):
+            own = byte_windows(text.as_py())
+            for start in range(0, len(own), batch_windows):
+                part = own[start : start + batch_windows]
+                held.append(part)
+                owners.append(np.full(len(part), i))
+                count += len(part)
+                if count >= batch_windows:
+                    flush()
+                    count = 0
+    if held:
+        flush()
+    for i in np.flatnonzero(totals.any(axis=1)):
+        best = int(totals[i].argmax())
+        names[i], scores[i] = model.languages[best], min(1.0, totals[i, best] / totals[i].sum())
+    return names, scores
+
+
+def predict_languages(docs: DataFrame, model: ByteNetwork) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``.
 
     The windows' posteriors are averaged over the whole text.  ``score`` is the
@@ -155,33 +188,23 @@ def predict_languages(docs: DataFrame, model: ByteNetwork, batch_windows: int =
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [UNDETERMINED] * batch.num_rows, np.zeros(batch.num_rows)
-            held, owners, count = [], [], 0
-            totals = np.zeros((batch.num_rows, len(model.languages)))
-
-            def flush() -> None:
-                found = model.posteriors(model.pooled(np.concatenate(held), tables))
-                np.add.at(totals, np.concatenate(owners), found)
-                held.clear()
-                owners.clear()
-
-            for i, text in enumerate(batch.column("text")):
-                if model.languages and text.is_valid and LETTER.search(text.as_py()):
-                    own = byte_windows(text.as_py())
-                    for start in range(0, len(own), batch_windows):
-                        part = own[start : start + batch_windows]
-                        held.append(part)
-                        owners.append(np.full(len(part), i))
-                        count += len(part)
-                        if count >= batch_windows:
-                            flush()
-                            count = 0
-            if held:
-                flush()
-            for i in np.flatnonzero(totals.any(axis=1)):
-                best = int(totals[i].argmax())
-                names[i], scores[i] = model.languages[best], min(1.0, totals[i, best] / totals[i].sum())
+            names, scores = judge_texts(batch.column("text"), model, tables)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return narrow.mapInArrow(judged, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: ByteNetwork, min_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text is in a known language, all columns unchanged.
+
+    Texts that are ``und`` or score less than ``min_score`` go.
+    """
+    tables = model.tables()
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = judge_texts(batch.column("text"), model, tables)
+            yield batch.filter(pa.array((np.array(names, dtype=object) != UNDETERMINED) & (scores >= min_score)))
+
+    return docs.mapInArrow(kept, docs.schema)
