@@ -84,7 +84,7 @@ def socket_window_job(
 
 def start_topic_batch_counts(
     records: DataFrame, output_root: str, checkpoint: str, seconds: int = 5,
-    dedupe_delay: str = "1 hour", trigger: dict | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Count received records per ``seconds`` arrival interval, per micro-batch.
 
@@ -95,7 +95,7 @@ def start_topic_batch_counts(
     """
     distinct = dedupe_stream(
         records.select("topic", "kafka_partition", "record_offset", "record_ts"),
-        "record_ts", dedupe_delay, ["topic", "kafka_partition", "record_offset"],
+        ["topic", "kafka_partition", "record_offset"],
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -120,10 +120,10 @@ def test_accumulate_jdbc_applies_a_batch_once(spark, scratch_dir):
     batch = spark.createDataFrame([("x", 2), ("it's", 1)], "word string, wordcount long")
     write(batch, 0)
     write(batch, 0)
-    got = dict(jdbc.read_table(spark, url, "totals").collect())
+    got = {r.word: r.wordcount for r in jdbc.read_table(spark, url, "totals").collect()}
     assert got == {"x": 2, "it's": 1}
     write(spark.createDataFrame([("x", 3)], "word string, wordcount long"), 1)
-    assert dict(jdbc.read_table(spark, url, "totals").collect()) == {"x": 5, "it's": 1}
+    assert {r.word: r.wordcount for r in jdbc.read_table(spark, url, "totals").collect()} == {"x": 5, "it's": 1}
 
 
 def test_append_jdbc_keeps_each_batch(spark, scratch_dir):
@@ -137,6 +137,42 @@ def test_append_jdbc_keeps_each_batch(spark, scratch_dir):
     assert len({r.id for r in rows}) == 2
 
 
+def test_words_of_any_length_reach_both_relational_sinks(spark, scratch_dir):
+    tag = os.path.basename(scratch_dir).replace("-", "_")
+    ck = os.path.join(scratch_dir, "ck")
+    os.makedirs(ck)
+    # A made-up checkpoint metadata file naming the query id.
+    with open(os.path.join(ck, "metadata"), "w") as fh:
+        fh.write('{"id":"made-up-query-id"}\n')
+    words_seen = {"w" * 40000: 2, "w" * 40000 + "x": 1, "": 1}
+    batch = spark.createDataFrame(list(words_seen.items()), "word string, wordcount long")
+    url = jdbc.embedded_derby_url("long_" + tag)
+    jdbc.create_word_table(spark, url, "wordcount")
+    jdbc.append_writer(url, "wordcount")(batch, 0)
+    write = jdbc.accumulate_writer(url, "totals", ck)
+    write(batch, 0)
+    write(batch, 1)
+    assert {r.word: r.wordcount for r in jdbc.read_table(spark, url, "wordcount").collect()} == words_seen
+    doubled = {word: 2 * n for word, n in words_seen.items()}
+    assert {r.word: r.wordcount for r in jdbc.read_table(spark, url, "totals").collect()} == doubled
+
+
+def test_first_deliveries_count_however_late_they_are(spark, scratch_dir):
+    landed, counters_root, rejects_root, archive = (os.path.join(scratch_dir, p) for p in ("in", "counters", "rejects", "archive"))
+    line = '1.1.1.1\t2024-03-01 10:00:00\t"GET /class/7.html HTTP/1.1"\t200\t-'
+    noon = dt.datetime(2024, 3, 1, 12)
+    early = noon - dt.timedelta(hours=4)
+    chunks = [[("t", 0, 1, noon, line)], [("t", 1, 1, early, line), ("t", 0, 1, noon, line)], [("t", 1, 2, early, line), ("t", 1, 1, early, line)]]
+    for k, rows in enumerate(chunks):
+        _land(spark, landed, k, rows, RECORD_SCHEMA)
+        records = src.read_landed_stream(spark, landed, RECORD_SCHEMA + ", chunk int", 1)
+        _run(clickstream.start_clickstream_counters(records, counters_root, rejects_root, os.path.join(scratch_dir, "ck"), trigger=NOW))
+        _run(clickstream.start_archive(records, archive, os.path.join(scratch_dir, "ck2"), trigger=NOW))
+    totals = {r.row_key: r.click_count for r in sink_counters.increment_totals(spark, counters_root).collect()}
+    assert totals == {"20240301_7": 3}
+    assert spark.read.parquet(archive).count() == 3
+
+
 def test_blocklist_anti_join_on_a_stream(spark, scratch_dir):
     landed = os.path.join(scratch_dir, "in")
     schema = "visit_id long, line string"
@@ -199,7 +235,7 @@ def test_crash_after_write_then_restart_keeps_totals(spark, scratch_dir):
 
     deduped = clickstream.dedupe_stream(
         records().select("topic", "kafka_partition", "record_offset", "record_ts", "value"),
-        "record_ts", "1 hour", clickstream.POSITION,
+        clickstream.POSITION,
     )
     q = deduped.writeStream.foreachBatch(crash_after_second_write).option("checkpointLocation", ck) \
         .trigger(availableNow=True).start()
