@@ -98,23 +98,6 @@ def _with_course_id(df: DataFrame) -> DataFrame:
     return _stage(with_text, course_id=strict_int(F.col("course_id_text")))
 
 
-def spread_narrow_scan(records: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer tasks than cores round-robin.
-
-    A large input arrives in many splits and is parsed where it is read.  An
-    input in one row group or one unsplittable file would be parsed by a
-    single task; spreading it round-robin lets every core parse.  Round-robin
-    rather than by position: a position with very many redelivered copies
-    would otherwise land in one task before the dedupe could collapse them.
-    """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores)
-
-
 def with_parsed_fields(records: DataFrame) -> DataFrame:
     """Add the parsed fields of ``value`` plus ``reject_reason`` and ``is_click``.
 
@@ -122,7 +105,7 @@ def with_parsed_fields(records: DataFrame) -> DataFrame:
     url, is_course_url, course_piece, course_id, event_time, status_code,
     reject_reason, is_click.
     """
-    parsed = _with_course_id(_with_url(_split_fields(spread_narrow_scan(records))))
+    parsed = _with_course_id(_with_url(_split_fields(records)))
     parsed = _stage(
         parsed,
         event_time=log_time_utc(F.col("log_time")),
@@ -218,7 +201,7 @@ def normalize_log_times(records: DataFrame) -> DataFrame:
     real ``yyyy-MM-dd HH:mm:ss``.
     """
     staged = _stage(
-        spread_narrow_scan(records).filter(F.col("value").isNotNull()).select(*POSITION, "value"),
+        records.filter(F.col("value").isNotNull()).select(*POSITION, "value"),
         log_time=F.get(split_keep_leading(F.col("value"), "\t"), 1),
     )
     staged = _stage(staged, event_time=log_time_utc(F.col("log_time")))
@@ -240,7 +223,7 @@ def course_clicks(records: DataFrame) -> DataFrame:
     Only the request is checked here, not time, status or referrer.
     """
     staged = _split_fields(
-        spread_narrow_scan(records).filter(F.col("value").isNotNull()).select(*POSITION, "value")
+        records.filter(F.col("value").isNotNull()).select(*POSITION, "value")
     )
     staged = _with_course_id(_with_url(staged))
     out = staged.filter(
