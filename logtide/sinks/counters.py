@@ -100,17 +100,18 @@ def increment_totals(spark: SparkSession, root: str) -> DataFrame:
 def write_counter_table(counters: DataFrame, root: str) -> str:
     """Append totals partitioned by table and day as a new attempt.
 
-    On read each (table, day) shows its latest attempt, so the days present
-    in ``counters`` replace their stored versions and other days stay.
+    On read each day shows its latest attempt in both tables, so the days
+    present in ``counters`` replace their stored versions, also where one table
+    has no rows left, and other days stay.
     """
     rows = counters.select("row_key", "host", "course_id", "click_count", "counter_table", "day")
-    # One task per (table, day): each day's counters land in one file.
-    return append_attempt(rows.repartition("counter_table", "day"), root, ["counter_table", "day"])
+    # small days share a file, and large ones are split over tasks
+    return append_attempt(rows.hint("rebalance", "counter_table", "day"), root, ["counter_table", "day"])
 
 
 def read_counter_table(spark: SparkSession, root: str) -> DataFrame:
     """Stored totals in the counter result layout (latest attempt per day)."""
     stored = spark.read.schema(TOTALS_SCHEMA).option("basePath", root).parquet(root)
-    return latest_attempts(stored, ["counter_table", "day"]).select(
+    return latest_attempts(stored, ["day"]).select(
         "counter_table", "row_key", "day", "course_id", "host", "click_count"
     )

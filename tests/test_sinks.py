@@ -37,3 +37,14 @@ def test_replayed_batch_supersedes_whole_attempt(spark, scratch_dir):
     assert got == {"20240301_1": 6}
     files = [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
     assert len(files) >= 3
+
+
+def test_a_rerun_day_without_referrers_loses_its_referrer_counters(spark, scratch_dir):
+    schema = "row_key string, host string, course_id int, click_count long, counter_table string, day string"
+    course = ("20240301_7", None, 7, 2, "course_clickcount", "20240301")
+    referrer = ("20240301_a.com_7", "a.com", 7, 1, "course_search_clickcount", "20240301")
+    other = ("20240302_a.com_7", "a.com", 7, 5, "course_search_clickcount", "20240302")
+    sc.write_counter_table(spark.createDataFrame([course, referrer, other], schema), scratch_dir)
+    sc.write_counter_table(spark.createDataFrame([course], schema), scratch_dir)
+    kept = {r.row_key for r in sc.read_counter_table(spark, scratch_dir).collect()}
+    assert kept == {"20240301_7", "20240302_a.com_7"}
