@@ -45,7 +45,8 @@ def approx_daily_unique_visitors(clicks: DataFrame, lg_config_k: int = 14) -> Da
     are merged map-side, so the shuffle carries one compact sketch per group
     and task, and sketches can later be unioned across days.
     """
-    sketch = F.hll_sketch_agg("ip", lg_config_k)
+    # sketches skip empty text, so the address is hashed first
+    sketch = F.hll_sketch_agg(F.when(F.col("ip").isNotNull(), F.xxhash64("ip")), lg_config_k)
     return clicks.groupBy("day", "course_id").agg(
         F.hll_sketch_estimate(sketch).cast("double").alias("visitors_estimate")
     )
@@ -257,3 +258,32 @@ def unknown_course_clicks(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     listed = catalog.select("course_id")
     return per_course.join(listed, "course_id", "left_anti")
+
+
+def crawler_sessions(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Clicks of one address grouped into sessions.
+
+    A click more than ``gap_minutes`` after the address's previous one starts a
+    new session.  Clicks are first summed up per address and minute, which
+    cannot split a session, so even the busiest address gives few rows to order.
+    """
+    minutes = clicks.groupBy("ip", F.date_trunc("minute", "event_time").alias("minute")).agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count("*").alias("clicks"),
+        F.collect_set("course_id").alias("courses"),
+    )
+    order = Window.partitionBy("ip").orderBy("minute")
+    pause = F.col("first") > F.lag("last").over(order) + F.expr(f"interval {gap_minutes} minutes")
+    opened = minutes.withColumn("opens", F.coalesce(pause, F.lit(True)).cast("int"))
+    return (
+        opened.withColumn("session", F.sum("opens").over(order))
+        .groupBy("ip", "session")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum("clicks").alias("clicks"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("courses")))).cast("long").alias("courses"),
+        )
+        .drop("session")
+    )

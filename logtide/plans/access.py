@@ -257,3 +257,8 @@ def keyword_clicks_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_class_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course clicks per log day and HTTP status class."""
     return ck.status_class_by_day(_clicks(spark, tables_dir, ["day", "status_code"]))
+
+
+def crawler_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each client address, to tell crawlers from people."""
+    return ck.crawler_sessions(_clicks(spark, tables_dir, ["ip", "event_time", "course_id"]))

@@ -42,3 +42,10 @@ def test_ip_click_quantiles_within_one_percent_rank(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(rank - target) <= slack for rank in ranks), (row.day, q)
+
+
+def test_an_empty_address_is_a_visitor(spark):
+    from logtide.operators.clicks import approx_daily_unique_visitors
+
+    clicks = spark.createDataFrame([("20240301", 7, ip) for ip in ("", "a", "b", "a")], "day string, course_id int, ip string")
+    assert round(approx_daily_unique_visitors(clicks).first().visitors_estimate) == 3
