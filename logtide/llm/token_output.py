@@ -28,7 +28,8 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -47,8 +48,8 @@ SHARD_SCHEMA = (
 PAIR_SYMBOLS = 1024
 #: Rules made in a round, so that later rounds can build on them.
 ROUND_RULES = 4096
-#: Distinct text pieces whose ids a Python worker remembers.
-KNOWN_PIECES = 1_000_000
+#: Distinct text pieces whose ids a Python worker remembers, about 100 MB.
+KNOWN_PIECES = 680_000
 # White space as the byte-level split rule sees it, and the rest.
 BLANK, INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(rf"\n(?={INK})| ?{INK}+|{BLANK}+{INK}+|{BLANK}+")
@@ -80,12 +81,11 @@ class TextEncoder:
         get = self.known.get
         pieces = [PIECE.findall(t) for t in texts]
         blobs = [list(map(get, own)) for own in pieces]
-        missing = {p for own, b in zip(pieces, blobs) if None in b for p, x in zip(own, b) if x is None}
-        if missing:
-            fresh = self._encode_pieces(list(missing))
-            for own, b in zip(pieces, blobs):
-                if None in b:
-                    b[:] = [fresh[p] if x is None else x for p, x in zip(own, b)]
+        gaps = [(own, b, i) for own, b in zip(pieces, blobs) for i in places_of_none(b)]
+        if gaps:
+            fresh = self._encode_pieces(list({own[i] for own, _, i in gaps}))
+            for own, b, i in gaps:
+                b[i] = fresh[own[i]]
             if len(self.known) < KNOWN_PIECES:
                 self.known.update(fresh)
         return [np.frombuffer(b"".join(b), dtype=np.uint32) for b in blobs]
@@ -108,10 +108,22 @@ class TextEncoder:
         return found
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer_json: str) -> TextEncoder:
-    """One encoder per Python worker, kept for its next tasks."""
-    return TextEncoder(tokenizer_json)
+def places_of_none(items: list) -> Iterator[int]:
+    at = -1
+    for _ in range(items.count(None)):
+        at = items.index(None, at + 1)
+        yield at
+
+
+@dataclass
+class SharedTokenizer:
+    """A tokenizer to broadcast: each Python worker builds one encoder and keeps it for the whole job."""
+
+    tokenizer_json: str
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(self.tokenizer_json)
 
 
 def compress(ids: np.ndarray, symbols: int, limit: int, min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,10 +214,10 @@ def write_token_shards(
     after the document that fills ``shard_ids``.  The tokenizer file is read by
     the calling process and sent to the tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(shared.value)
+        encoder = shared.value.encoder
         width, limit = (2, 2**16) if encoder.size <= 60_000 else (4, encoder.size + 2**15)
         end = np.array([end_id], np.uint32)
         first, doc_ids, sizes, held, total, part = 0, [], [], [], 0, 0
@@ -239,6 +251,7 @@ def write_token_shards(
     narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ranged = narrow.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     ranged.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(written, SHARD_SCHEMA).write.parquet(path)
+    shared.destroy()  # frees the workers' encoders
 
 
 SHARD_ARROW = pa.schema(
@@ -269,7 +282,8 @@ def read_token_summary(spark: SparkSession, path: str) -> DataFrame:
                 reader = ShardReader(row["symbols"], row["width"], row["rules"], row["lengths"], row["sequence"])
                 sizes = np.array(row["sizes"], np.int64)
                 ends = np.cumsum(sizes)
-                sums = [zlib.crc32(reader.decode(b - n, b).astype("<u4").tobytes()) for b, n in zip(ends.tolist(), sizes.tolist())]
+                raw = memoryview(reader.decode(0, int(ends[-1])).astype("<u4").tobytes())
+                sums = [zlib.crc32(raw[4 * (b - n) : 4 * b]) for b, n in zip(ends.tolist(), sizes.tolist())]
                 first = starts[row["part"]] + row["first"]
                 columns = [row["doc_ids"], first + ends - sizes, sizes, sums]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "n_tokens", "ids_crc32"])
