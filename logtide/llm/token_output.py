@@ -48,8 +48,8 @@ SHARD_SCHEMA = (
 PAIR_SYMBOLS = 1024
 #: Rules made in a round, so that later rounds can build on them.
 ROUND_RULES = 4096
-#: Distinct text pieces whose ids a Python worker remembers, about 100 MB.
-KNOWN_PIECES = 680_000
+#: Distinct text pieces whose ids a Python worker remembers, about 60 MB.
+KNOWN_PIECES = 340_000
 # White space as the byte-level split rule sees it, and the rest.
 BLANK, INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(rf"\n(?={INK})| ?{INK}+|{BLANK}+{INK}+|{BLANK}+")
