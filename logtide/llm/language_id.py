@@ -123,6 +123,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windo
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     named = labelled.where("lang is not null and text is not null")
     chosen = named.select("doc_id", "lang", F.row_number().over(order).alias("turn")).where(F.col("turn") <= texts_per_language)
+    # the sample is bounded, so its ids can go to every task
     chosen = cut_lineage(chosen.select(F.col("doc_id").alias("picked")).distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +137,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windo
                         pieces.append(own[i].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(pieces, pa.binary())], ["lang", "bytes"])
 
-    sample = named.join(chosen, F.col("doc_id") == F.col("picked"), "left_semi").select("text", "lang")
+    sample = named.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi").select("text", "lang")
     rows = sample.mapInArrow(cut, "lang string, bytes binary").toPandas().sort_values(["lang", "bytes"])
     languages = sorted(rows["lang"].unique())
     windows = np.frombuffer(b"".join(rows["bytes"]), np.uint8).reshape(-1, WINDOW_BYTES)

@@ -76,6 +76,7 @@ def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 500
     """
     known = labelled.where("domain is not null and text is not null")
     chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    # the sample is bounded, so its ids can go to every task
     chosen = cut_lineage(chosen.distinct().withColumnRenamed("doc_id", "picked"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,7 @@ def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 500
             words = [list(text_measures(t.as_py())[0]) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.binary()))], ["words"])
 
-    sample = known.join(chosen, F.col("doc_id") == F.col("picked"), "left_semi")
+    sample = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi")
     spread = sample.select("text").mapInArrow(measured, "words array<binary>").select(F.explode("words").alias("word"))
     common = spread.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_words).collect()
     domains = sorted(r.domain for r in sample.select("domain").distinct().collect())
