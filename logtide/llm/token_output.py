@@ -48,8 +48,8 @@ SHARD_SCHEMA = (
 PAIR_SYMBOLS = 1024
 #: Rules made in a round, so that later rounds can build on them.
 ROUND_RULES = 4096
-#: Distinct text pieces whose ids a Python worker remembers, about 60 MB.
-KNOWN_PIECES = 340_000
+#: Distinct text pieces whose ids a Python worker remembers, about 100 MB.
+KNOWN_PIECES = 680_000
 # White space as the byte-level split rule sees it, and the rest.
 BLANK, INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(rf"\n(?={INK})| ?{INK}+|{BLANK}+{INK}+|{BLANK}+")
@@ -217,6 +217,7 @@ def write_token_shards(
     shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         encoder = shared.value.encoder
         width, limit = (2, 2**16) if encoder.size <= 60_000 else (4, encoder.size + 2**15)
         end = np.array([end_id], np.uint32)
