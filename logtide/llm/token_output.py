@@ -34,6 +34,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -49,18 +50,40 @@ PAIR_SYMBOLS = 1024
 #: Rules made in a round, so that later rounds can build on them.
 ROUND_RULES = 4096
 #: Distinct text pieces whose ids a Python worker remembers, about 100 MB.
-KNOWN_PIECES = 680_000
-# White space as the byte-level split rule sees it, and the rest.
-BLANK, INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-PIECE = re.compile(rf"\n(?={INK})| ?{INK}+|{BLANK}+{INK}+|{BLANK}+")
+KNOWN_PIECES = 500_000
+#: Bytes of text that are encoded together, apart from longer single texts.
+GROUP_BYTES = 4_000_000
+BLANK, WORD, STOP = 1, 2, 3
+#: Kind of each byte: ASCII white space, ASCII letters and digits, marks that end words, and the rest.
+BYTE_KINDS = bytes(
+    BLANK if chr(b) in "\t\n\v\f\r " else WORD if b < 128 and chr(b).isalnum() else STOP if chr(b) in ".,;:!?" else 0
+    for b in range(256)
+)
+#: White space outside ASCII: U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WIDE_BLANK = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+
+
+def piece_starts(raw: bytes) -> np.ndarray:
+    """True where a byte-level tokenizer always starts a new token, whatever surrounds the place.
+
+    That is before white space that follows other characters, after a single
+    line break between other characters, and before a mark that ends a word.
+    """
+    kinds = np.frombuffer(bytearray(raw.translate(BYTE_KINDS)), np.uint8)
+    for wide in WIDE_BLANK.finditer(raw):
+        kinds[wide.start() : wide.end()] = BLANK
+    blank, starts = kinds == BLANK, np.zeros(len(raw), bool)
+    starts[1:] = (blank[1:] & ~blank[:-1]) | ((kinds[1:] == STOP) & (kinds[:-1] == WORD))
+    breaks = np.flatnonzero(np.frombuffer(raw, np.uint8)[:-1] == ord("\n"))
+    starts[breaks[starts[breaks] & ~blank[breaks + 1]] + 1] = True
+    return starts
 
 
 class TextEncoder:
     """Encodes texts, remembering the ids of pieces that it has seen.
 
-    A byte-level tokenizer never joins a character with white space after it,
-    so the pieces between such places can be encoded one by one.  Other
-    tokenizers get whole texts.
+    Texts for a byte-level tokenizer are cut where tokens always start, and each
+    distinct piece is encoded once.  Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -68,51 +91,73 @@ class TextEncoder:
         self.size = self.tokenizer.get_vocab_size()
         settings = json.loads(tokenizer_json)
         before = settings.get("pre_tokenizer") or {}
-        self.by_piece = settings.get("normalizer") is None and before == {
-            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True
-        }
-        self.known: dict[str, bytes] = {}
+        added = [token["content"] for token in settings.get("added_tokens") or []]
+        self.by_piece = (
+            settings.get("normalizer") is None
+            and before == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+            and not any(re.search(r"\s|[A-Za-z0-9][.,;:!?]", content) for content in added)
+        )
+        # white space that could form one token with a line break before it
+        self.clings = re.compile("|".join([r"\n|\s(?:\s|\Z", *map(re.escape, added)]) + ")")
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as uint32."""
         if not self.by_piece:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(e.ids, dtype=np.uint32) for e in found]
-        get = self.known.get
-        pieces = [PIECE.findall(t) for t in texts]
-        blobs = [list(map(get, own)) for own in pieces]
-        gaps = [(own, b, i) for own, b in zip(pieces, blobs) for i in places_of_none(b)]
-        if gaps:
-            fresh = self._encode_pieces(list({own[i] for own, _, i in gaps}))
-            for own, b, i in gaps:
-                b[i] = fresh[own[i]]
-            if len(self.known) < KNOWN_PIECES:
-                self.known.update(fresh)
-        return [np.frombuffer(b"".join(b), dtype=np.uint32) for b in blobs]
-
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        # pieces without a line break share a text, one per line
-        lines = [p for p in pieces if "\n" not in p and not p[:2].isspace()]
+        parts = [t.encode("utf-8") for t in texts]
+        raw, bounds = b"".join(parts), np.cumsum([0, *map(len, parts)])
+        if not raw:
+            return [np.empty(0, np.uint32) for _ in texts]
+        cuts = np.append(piece_starts(raw), True)
+        cuts[bounds] = True
+        cuts = np.flatnonzero(cuts)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # each piece's ids, in the order of the texts
+        order = pieces.indices.to_numpy()
+        own = sizes[order]
+        ends = np.cumsum(own)
+        spelled = np.frombuffer(b"".join(ids), np.uint32)[np.arange(ends[-1]) + np.repeat(starts[order] - ends + own, own)]
+        upto = np.append(0, ends)[np.searchsorted(cuts, bounds)]
+        return [spelled[a:b] for a, b in zip(upto[:-1], upto[1:])]
+
+    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
+        ids = list(map(self.known.get, pieces))
+        fresh = self._encode_pieces([p for p, own in zip(pieces, ids) if own is None])
+        if len(self.known) < KNOWN_PIECES:
+            self.known.update(fresh)
+        return [fresh[p] if own is None else own for p, own in zip(pieces, ids)]
+
+    def _encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        # most pieces can share a text, one per line
+        lines, rest = [], []
+        for text in (p.decode("utf-8") for p in pieces):
+            (rest if self.clings.match(text) else lines).append(text)
         groups = [lines[i : i + 50] for i in range(0, len(lines), 50)]
-        rest = [p for p in pieces if "\n" in p or p[:2].isspace()]
         breaks = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        texts = ["\n".join(g) for g in groups] + rest
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         found = {}
-        encoded = self.tokenizer.encode_batch_fast(["\n".join(g) for g in groups] + rest, add_special_tokens=False)
         for group, e in zip(groups, encoded):
             ids = np.array(e.ids, dtype=np.uint32)
             ends = np.flatnonzero(ids == breaks[0])
             raw, starts = ids.tobytes(), [0, *(4 * ends + 4).tolist()]
-            found.update((p, raw[a:b]) for p, a, b in zip(group, starts, [*(4 * ends).tolist(), len(raw)]))
+            found.update((p.encode("utf-8"), raw[a:b]) for p, a, b in zip(group, starts, [*(4 * ends).tolist(), len(raw)]))
         for piece, e in zip(rest, encoded[len(groups) :]):
-            found[piece] = np.array(e.ids, dtype=np.uint32).tobytes()
+            found[piece.encode("utf-8")] = np.array(e.ids, dtype=np.uint32).tobytes()
         return found
 
 
-def places_of_none(items: list) -> Iterator[int]:
-    at = -1
-    for _ in range(items.count(None)):
-        at = items.index(None, at + 1)
-        yield at
+def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
+    """Ranges of consecutive texts with about GROUP_BYTES each."""
+    volume = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    starts = [0, *(np.flatnonzero(np.diff(volume // GROUP_BYTES)) + 1).tolist(), len(texts)]
+    return list(zip(starts[:-1], starts[1:]))
 
 
 @dataclass
@@ -233,8 +278,10 @@ def write_token_shards(
             return pa.RecordBatch.from_pylist([row], schema=SHARD_ARROW)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                own = batch.slice(start, 256)
+            for start, stop in text_groups(batch.column("text")):
+                own = batch.slice(start, stop - start)
+                if not own.num_rows:
+                    continue
                 texts = [t or "" for t in own.column("text").to_pylist()]
                 part = own.column("part")[0].as_py()
                 for doc_id, ids in zip(own.column("doc_id").to_pylist(), encoder.encode(texts)):

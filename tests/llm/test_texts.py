@@ -73,6 +73,20 @@ def test_personal_data_of_odd_texts(odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_pieces_encode_like_whole_texts():
+    # made-up texts of parts that could go wrong where they meet
+    parts = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "the", "'s", "1", ".", ",", "!", "\u2026", "%",
+             "\xe9", "\u6f22", "\u0301", "\U0001f600", "<|endoftext|>"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(parts, size)) for size in random.integers(0, 14, 20_000)]
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = token_output.TextEncoder(file.read())
+    assert encoder.by_piece
+    found = encoder.encode(texts[:10_000]) + encoder.encode(texts[10_000:])
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [e.ids for e in plain]
+
+
 def test_tokens_survive_the_round_trip(spark, odd_docs, no_docs):
     plain = Tokenizer.from_file(tokenizer_file())
     texts = [(9, "a\x1c b !\x1d! <|endoftext|> x  \n\n y\t z   "), (8, " lead  two\n  three\r\n"), (7, "word " * 3000)]
