@@ -81,40 +81,13 @@ def lookup_counters(lookups: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def with_row_key(
-    daily_course: DataFrame, daily_referrer: DataFrame
-) -> DataFrame:
-    """Counter rows of both tables with their row keys.
-
-    ``day_courseId`` for course counts, ``day_host_courseId`` for referrer
-    counts; the course id is written in plain decimal.
-    """
-    course = daily_course.select(
-        F.lit(COURSE_TABLE).alias("counter_table"),
-        row_key("day", "course_id").alias("row_key"),
-        "day",
-        F.lit(None).cast("string").alias("host"),
-        "course_id",
-        "click_count",
-    )
-    referrer = daily_referrer.select(
-        F.lit(REFERRER_TABLE).alias("counter_table"),
-        row_key("day", "host", "course_id").alias("row_key"),
-        "day",
-        "host",
-        "course_id",
-        "click_count",
-    )
-    return course.unionByName(referrer)
-
-
 def counter_rows(clicks: DataFrame) -> DataFrame:
     """Both counter tables' rows from clicks in one aggregate (one shuffle).
 
     ``clicks`` has day, course_id and referrer.  Grouping sets count per
     (day, course) and per (day, host, course) in a single pass; clicks
-    without a host only count in the course table.  The result has the
-    columns of :func:`with_row_key`.
+    without a host only count in the course table.  Row keys are
+    ``day_courseId`` and ``day_host_courseId``.
     """
     with_host = clicks.select("day", "course_id", referrer_host(F.col("referrer")).alias("host"))
     counts = with_host.groupingSets(

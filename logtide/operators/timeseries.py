@@ -37,13 +37,16 @@ def dense_sequence_counts(
     key: str,
     value: str,
     step: int = 1,
+    range_of: DataFrame | None = None,
 ) -> DataFrame:
     """Counts for every step from the smallest to the largest key, 0 in gaps.
 
+    The two bounds are taken from ``range_of`` if it is given: the rows that were
+    counted, so that the counts need not be worked out twice.
     Only the two bounds reach the Spark driver; the full sequence is generated by
     ``spark.range`` across tasks and joined with the counts.
     """
-    bounds = counts.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    bounds = (counts if range_of is None else range_of).agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return counts.select(key, value).limit(0)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])

@@ -132,12 +132,13 @@ def broadcast_filtered_word_counts(spark: SparkSession, tables_dir: str) -> Data
 
 def batch_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages per batch, every batch id in range, 0 for empty ones."""
+    events = _events(spark, tables_dir)
     per_batch = (
-        wd.distinct_events(_events(spark, tables_dir), ["batch_id"])
+        wd.distinct_events(events, ["batch_id"])
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("record_count"))
     )
-    return ts.dense_sequence_counts(spark, per_batch, "batch_id", "record_count")
+    return ts.dense_sequence_counts(spark, per_batch, "batch_id", "record_count", range_of=events)
 
 
 def _timed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

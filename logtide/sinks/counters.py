@@ -3,8 +3,8 @@
 Two layouts are used, both append-only (see :mod:`logtide.sinks.versioned`):
 
 * **increments**, written by streaming jobs: each micro-batch appends its
-  increments under ``writer_id=<w>/batch_id=<n>/attempt=<a>/`` partitioned by
-  counter table.  A replayed batch appends a newer attempt, and readers keep
+  increments under ``writer_id=<w>/batch_id=<n>/counter_table=<t>/attempt=<a>/``.
+  A replayed batch appends a newer attempt, and readers keep
   only each batch's latest attempt, so a replay changes no total; totals are
   sums on read;
 * **totals**, written by backfills: partitioned by ``counter_table``, ``day``
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtide.sinks.versioned import ATTEMPT, append_attempt, latest_attempts, new_attempt
+from logtide.sinks.versioned import ATTEMPT, append_attempt, latest_attempts
 
 INCREMENT_SCHEMA = T.StructType(
     [
@@ -73,18 +73,13 @@ def write_increments(counts: DataFrame, root: str, writer_id: str, batch_id: int
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "counter_table",
     )
-    (
-        rows.withColumn(ATTEMPT, F.lit(new_attempt()))
-        .write.mode("append")
-        .partitionBy("writer_id", "batch_id", ATTEMPT, "counter_table")
-        .parquet(root)
-    )
+    append_attempt(rows, root, ["writer_id", "batch_id", "counter_table"])
 
 
 def read_increments(spark: SparkSession, root: str) -> DataFrame:
     """The increments of every batch's latest attempt, with table, writer and batch."""
     stored = spark.read.schema(INCREMENT_SCHEMA).option("basePath", root).parquet(root)
-    return latest_attempts(stored, ["writer_id", "batch_id"])
+    return latest_attempts(stored, root, ["writer_id", "batch_id"])
 
 
 def increment_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -112,6 +107,6 @@ def write_counter_table(counters: DataFrame, root: str) -> str:
 def read_counter_table(spark: SparkSession, root: str) -> DataFrame:
     """Stored totals in the counter result layout (latest attempt per day)."""
     stored = spark.read.schema(TOTALS_SCHEMA).option("basePath", root).parquet(root)
-    return latest_attempts(stored, ["day"]).select(
+    return latest_attempts(stored, root, ["day"]).select(
         "counter_table", "row_key", "day", "course_id", "host", "click_count"
     )

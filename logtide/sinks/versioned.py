@@ -1,52 +1,58 @@
 """Append-only outputs where a later attempt supersedes an earlier one.
 
 A micro-batch that is replayed, or a backfill that is run again, writes its
-rows once more under a new ``attempt=<epoch ms>-<id>`` partition instead of
-deleting what an earlier attempt wrote.  Readers keep, for every key (a
-batch id, a day), only the rows of its latest attempt.  Nothing is ever
-deleted, a failed attempt leaves the previous result visible, and the result
-is the same however often a batch or a run is repeated.
+rows once more under a new ``attempt=<id>`` partition instead of deleting what
+an earlier attempt wrote.  Once all files of an attempt are in place, it is
+entered in the small table ``_attempts`` inside the output folder, with the next
+free number.  Readers keep, for every key (a batch id, a day), only the rows of
+the entered attempt with the highest number.  So a half-written attempt stays
+invisible, clocks play no part, and the result is the same however often a
+batch or a run is repeated.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ATTEMPT = "attempt"
+ATTEMPTS_SCHEMA = "attempt string, number long"
 
 
-def new_attempt() -> str:
-    """An attempt id that sorts by time (13-digit epoch ms, then a random tag)."""
-    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+def attempts_path(root: str) -> str:
+    """Where the finished attempts of ``root`` are listed; scans of ``root`` skip the folder."""
+    return f"{root.rstrip('/')}/_attempts"
 
 
-def append_attempt(
-    df: DataFrame, root: str, partition_by: list[str], attempt: str | None = None
-) -> str:
+def finished_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """``attempt`` and ``number`` of every finished attempt."""
+    return spark.read.schema(ATTEMPTS_SCHEMA).parquet(attempts_path(root))
+
+
+def append_attempt(df: DataFrame, root: str, partition_by: list[str]) -> str:
     """Append ``df`` under ``root`` partitioned by ``partition_by`` + attempt.
 
     ``partition_by`` columns must be in ``df``; constant ones (a writer id, a
     batch id) can be added with ``withColumn`` first.  Returns the attempt id.
     """
-    tag = attempt or new_attempt()
-    (
-        df.withColumn(ATTEMPT, F.lit(tag))
-        .write.mode("append")
-        .partitionBy(*partition_by, ATTEMPT)
-        .parquet(root)
-    )
+    spark = df.sparkSession
+    # the letter keeps partition discovery from reading the id as a number
+    tag = f"a{uuid.uuid4().hex}"
+    entry = spark.range(1).select(F.lit(tag).alias("attempt"))
+    entry.select("attempt", F.lit(0).cast("long").alias("number")).limit(0).write.mode("ignore").parquet(attempts_path(root))
+    df.withColumn(ATTEMPT, F.lit(tag)).write.mode("append").partitionBy(*partition_by, ATTEMPT).parquet(root)
+    last = finished_attempts(spark, root).agg(F.max("number")).first()[0] or 0
+    entry.select("attempt", F.lit(last + 1).cast("long").alias("number")).write.mode("append").parquet(attempts_path(root))
     return tag
 
 
-def latest_attempts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the latest attempt of every key; the attempt column is dropped.
+def latest_attempts(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
+    """Rows of ``df``, read from ``root``, of the latest finished attempt of every key.
 
-    The per-key latest attempt is a small aggregate (one row per key), joined
-    back as a semi join.
+    The attempt column is dropped.
     """
-    latest = df.groupBy(*keys).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return df.join(latest, [*keys, ATTEMPT], "left_semi").drop(ATTEMPT)
+    written = df.select(*keys, ATTEMPT).distinct().join(finished_attempts(df.sparkSession, root), ATTEMPT)
+    latest = written.groupBy(*keys).agg(F.max(F.struct("number", ATTEMPT)).alias("last"))
+    return df.join(latest.select(*keys, f"last.{ATTEMPT}"), [*keys, ATTEMPT], "left_semi").drop(ATTEMPT)

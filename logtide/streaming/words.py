@@ -31,7 +31,7 @@ def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """Every batch's latest output, with its micro-batch id in ``batch``."""
-    return latest_attempts(spark.read.parquet(root), ["batch"])
+    return latest_attempts(spark.read.parquet(root), root, ["batch"])
 
 
 def store_batch(root: str) -> Callable[[DataFrame, int], None]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from logtide.sinks import counters as sc
 
 ROWS = "counter_table string, row_key string, day string, host string, course_id int, click_count long"
@@ -48,3 +50,16 @@ def test_a_rerun_day_without_referrers_loses_its_referrer_counters(spark, scratc
     sc.write_counter_table(spark.createDataFrame([course], schema), scratch_dir)
     kept = {r.row_key for r in sc.read_counter_table(spark, scratch_dir).collect()}
     assert kept == {"20240301_7", "20240302_a.com_7"}
+
+
+def test_a_half_written_attempt_stays_invisible(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "torn")
+    whole = spark.createDataFrame(
+        [("course_clickcount", "20240301_1", "20240301", None, 1, 5),
+         ("course_clickcount", "20240301_2", "20240301", None, 2, 7)], ROWS)
+    sc.write_counter_table(whole, root)
+    # what a run leaves that stopped after its first file
+    torn = whole.limit(1).withColumn("click_count", F.lit(99).cast("long")).withColumn("attempt", F.lit("z-torn"))
+    torn.write.mode("append").partitionBy("counter_table", "day", "attempt").parquet(root)
+    got = {r.row_key: r.click_count for r in sc.read_counter_table(spark, root).collect()}
+    assert got == {"20240301_1": 5, "20240301_2": 7}
