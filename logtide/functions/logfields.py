@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 LOG_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SHORT_TIME_TEXT = r"\A[0-9]{4}(-[0-9]{1,2}){2} [0-9]{1,2}(:[0-9]{1,2}){2}\z"
 
 # Query parameters that carry the search words of a referring search page.
 SEARCH_PARAMETERS = ["wd", "q", "query", "p"]
@@ -70,6 +71,18 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
 
 
+def day_date(day: Column | str) -> Column:
+    """DATE of a ``yyyyMMdd`` day."""
+    parts = [F.substring(_col(day), start, length).cast("int") for start, length in ((1, 4), (5, 2), (7, 2))]
+    return F.make_date(*parts)
+
+
+def padded_time(text: Column | str) -> Column:
+    """Log time text with the leading zeros that its parts lack; other text is unchanged."""
+    c = _col(text)
+    return F.when(c.rlike(SHORT_TIME_TEXT), F.regexp_replace(c, r"\b([0-9])\b", "0$1")).otherwise(c)
+
+
 def referrer_host(referrer: Column | str) -> Column:
     """Referring host, or null when there is none.
 

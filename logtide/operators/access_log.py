@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from logtide.functions.logfields import (
     compact_time,
     log_time_utc,
+    padded_time,
     referrer_host,
     split_keep_leading,
     strict_int,
@@ -194,6 +195,22 @@ def access_log_rejects(records: DataFrame) -> DataFrame:
     return dedupe_positions(parsed.select(*POSITION, "value", "reject_reason"))
 
 
+def reprocess_rejects(rejects: DataFrame) -> DataFrame:
+    """Rejected records parsed again after mending two known faults.
+
+    Times get missing leading zeros, and spaces around the status go.  Has the
+    columns of :func:`narrow_parse` and ``outcome``: ``click``, ``other_page``
+    or ``rejected``.
+    """
+    mended = F.transform(
+        F.split("value", "\t", -1),
+        lambda field, i: F.when(i == 1, padded_time(field)).when(i == 3, F.trim(field)).otherwise(field),
+    )
+    parsed = narrow_parse(rejects.select(*POSITION, F.array_join(mended, "\t").alias("value")))
+    outcome = F.when(F.col("is_click"), "click").when(F.col("reject_reason").isNull(), "other_page").otherwise("rejected")
+    return parsed.withColumn("outcome", outcome)
+
+
 def normalize_log_times(records: DataFrame) -> DataFrame:
     """Log time, UTC event time, epoch ms, compact time and day of each record.
 

@@ -55,13 +55,34 @@ def scan_counters(
     key's own row, and ``20240311_13`` also matches course 131.  The filter is
     on grouping columns, so it reaches the Parquet scan.
     """
-    totals = counter_totals(
-        increments.filter(
-            (F.col("counter_table") == counter_table)
-            & F.col("row_key").startswith(prefix)
-        )
+    return scan_totals(counter_totals(increments), counter_table, prefix)
+
+
+def scan_totals(totals: DataFrame, counter_table: str, prefix: str) -> DataFrame:
+    """Rows of ``totals`` of one counter table whose row key starts with ``prefix``."""
+    wanted = (F.col("counter_table") == counter_table) & F.col("row_key").startswith(prefix)
+    return totals.filter(wanted).select("row_key", "click_count")
+
+
+def totals_since_compaction(compacted: DataFrame, counted: DataFrame, newer: DataFrame) -> DataFrame:
+    """Current totals from compacted ones and the increments written since.
+
+    ``counted`` holds the increments that went into ``compacted``
+    (:func:`counted_increments`).  A batch in ``newer`` that was compacted before
+    replaces its old amounts, so a replay after compaction changes no total.
+    """
+    latest = counted_increments(newer)
+    replaced = counted.join(latest, INCREMENT_KEY, "left_semi")
+    key = ["counter_table", "row_key"]
+    none = F.lit(0).cast("long")
+    parts = [
+        compacted.select(*key, F.col("click_count").alias("compacted_count"), "click_count"),
+        latest.select(*key, none.alias("compacted_count"), F.col("amount").alias("click_count")),
+        replaced.select(*key, none.alias("compacted_count"), (-F.col("amount")).alias("click_count")),
+    ]
+    return parts[0].union(parts[1]).union(parts[2]).groupBy(*key).agg(
+        F.sum("compacted_count").alias("compacted_count"), F.sum("click_count").alias("click_count")
     )
-    return totals.select("row_key", "click_count")
 
 
 def lookup_counters(lookups: DataFrame, totals: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions.logfields import utc_day
+from logtide.functions.logfields import referrer_host, utc_day
 from logtide.operators import access_log as al
+from logtide.operators import alerts
 from logtide.operators import clicks as ck
 from logtide.operators import reports as rp
 from logtide.operators import timeseries as ts
+from logtide.operators import visitors
 from logtide.session import fresh_dir
 from logtide.sinks.kafka import topic_payload
 from logtide.sources.tables import read_table
@@ -262,3 +264,25 @@ def status_class_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crawler_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each client address, to tell crawlers from people."""
     return ck.crawler_sessions(_clicks(spark, tables_dir, ["ip", "event_time", "course_id"]))
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many addresses first seen on a day come back on each later day."""
+    return visitors.visitor_retention(_clicks(spark, tables_dir, ["ip", "day"]))
+
+
+def referrer_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks credited to the host that brought the visitor, per log day and course."""
+    clicks = _clicks(spark, tables_dir, ["ip", "event_time", "day", "course_id", "referrer"])
+    return visitors.referrer_attribution(clicks.withColumn("host", referrer_host("referrer")).drop("referrer"))
+
+
+def course_click_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's daily clicks against the seven days before, stored by kind of alert.
+
+    Who watches for spikes and drops reads only their partitions.
+    """
+    path = fresh_dir(spark, "course-click-alerts")
+    judged = alerts.course_click_alerts(daily_course_clicks(spark, tables_dir))
+    judged.write.partitionBy("alert").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path)

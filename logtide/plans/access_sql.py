@@ -265,3 +265,53 @@ STATUS_CLASS_BY_DAY = _with_clicks(
     "WHEN status_code BETWEEN 500 AND 599 THEN '5xx' ELSE 'other' END AS status_class, "
     "count(*) AS click_count FROM clicks GROUP BY ALL"
 )
+
+VISITOR_RETENTION = (
+    "WITH visits AS (SELECT DISTINCT ip, strptime(day, '%Y%m%d')::DATE AS d FROM (" + CLICKS + ")), "
+    """
+cohorts AS (SELECT ip, min(d) AS c FROM visits GROUP BY ip),
+sizes AS (SELECT c, count(*) AS n FROM cohorts GROUP BY c)
+SELECT strftime(c, '%Y%m%d') AS cohort_day, (d - c)::INTEGER AS days_later, n AS cohort_size,
+       count(*) AS visitors, count(*) / n AS retained_share
+FROM visits JOIN cohorts USING (ip) JOIN sizes USING (c)
+GROUP BY c, d, n
+"""
+)
+
+REFERRER_ATTRIBUTION = (
+    "WITH clicks AS (SELECT *, " + _HOST + " AS host FROM (" + CLICKS + ")), "
+    """
+paused AS (
+  SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM clicks WINDOW w AS (PARTITION BY ip ORDER BY event_time, topic, kafka_partition, record_offset)
+), sessions AS (
+  SELECT *, sum(opens::INTEGER) OVER w AS session
+  FROM paused WINDOW w AS (PARTITION BY ip ORDER BY event_time, topic, kafka_partition, record_offset)
+), credited AS (
+  SELECT day, course_id, host IS NOT NULL AS landed, last_value(host IGNORE NULLS) OVER w AS host
+  FROM sessions
+  WINDOW w AS (PARTITION BY ip, session ORDER BY event_time, topic, kafka_partition, record_offset
+               ROWS UNBOUNDED PRECEDING)
+)
+SELECT day, host, course_id, count(*) FILTER (landed) AS landing_clicks,
+       count(*) FILTER (NOT landed) AS followup_clicks
+FROM credited WHERE host IS NOT NULL GROUP BY day, host, course_id
+"""
+)
+
+COURSE_CLICK_ALERTS = (
+    "WITH daily AS (SELECT strptime(day, '%Y%m%d')::DATE AS d, course_id, count(*) AS n FROM (" + CLICKS + ") GROUP BY ALL), "
+    """
+days AS (SELECT unnest(generate_series(min(d) + 7, max(d), INTERVAL 1 DAY))::DATE AS d FROM daily),
+sums AS (
+  SELECT days.d, course_id, sum(CASE WHEN daily.d = days.d THEN n ELSE 0 END)::BIGINT AS click_count,
+         sum(CASE WHEN daily.d < days.d THEN n ELSE 0 END) / 7 AS expected
+  FROM days JOIN daily ON daily.d BETWEEN days.d - 7 AND days.d
+  GROUP BY days.d, course_id
+)
+SELECT strftime(d, '%Y%m%d') AS day, course_id, click_count, expected,
+       CASE WHEN click_count > 2 * expected THEN 'spike'
+            WHEN click_count < expected / 2 THEN 'drop' ELSE 'normal' END AS alert
+FROM sums
+"""
+)

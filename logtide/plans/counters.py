@@ -13,7 +13,7 @@ from logtide.operators import counters as co
 from logtide.operators import reports as rp
 from logtide.plans import access
 from logtide.session import fresh_dir
-from logtide.sinks.counters import read_counter_table, write_counter_table
+from logtide.sinks.counters import read_counter_table, write_counter_table, write_increments
 from logtide.sources.tables import read_table
 
 # The dashboard's day and month.
@@ -71,11 +71,46 @@ def compact_counter_increments(spark: SparkSession, tables_dir: str) -> DataFram
     compacted = co.compact_counter_increments(_increments(spark, tables_dir))
     path = fresh_dir(spark, "compacted-counters")
     compacted.write.partitionBy("counter_table").parquet(path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(compacted.schema).parquet(path).select(
         "counter_table", "row_key", "click_count", "batches", "last_written_ts"
     )
 
 
+def compacted_counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals from a compacted table plus the increments written since.
+
+    Increments of the first half of the time are compacted: into totals, and into
+    the amounts they were made of, which later replays replace.
+    """
+    increments = _increments(spark, tables_dir)
+    written = F.unix_micros("written_ts")
+    first, last = increments.agg(F.min(written), F.max(written)).first()
+    cutoff = F.timestamp_seconds(F.lit(((first or 0) + (last or 0)) // 2_000_000))
+    base = fresh_dir(spark, "compacted-totals")
+    amounts = co.counted_increments(increments.where(F.col("written_ts") < cutoff))
+    amounts.write.parquet(f"{base}/amounts")
+    amounts = spark.read.schema(amounts.schema).parquet(f"{base}/amounts")
+    totals = co.counter_totals(amounts)
+    totals.write.parquet(f"{base}/totals")
+    totals = spark.read.schema(totals.schema).parquet(f"{base}/totals")
+    return co.totals_since_compaction(totals, amounts, increments.where(F.col("written_ts") >= cutoff))
+
+
+def reprocess_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mends rejected log records, adds their clicks to the counters and keeps the rest.
+
+    The clicks are stored as one batch of their own writer, so a second run
+    replaces them and adds nothing.  Records that still fail stay in the quarantine,
+    the partition ``outcome=rejected`` of the stored results.
+    """
+    base = fresh_dir(spark, "repaired-rejects")
+    repaired = al.reprocess_rejects(al.access_log_rejects(read_table(spark, tables_dir, "access_log")))
+    repaired.write.partitionBy("outcome").parquet(f"{base}/records")
+    stored = spark.read.schema(repaired.schema).parquet(f"{base}/records")
+    write_increments(co.counter_rows(stored.where("outcome = 'click'")), f"{base}/counters", "reject-repair", 0)
+    return stored.select(*al.POSITION, "outcome", "day", "course_id", "reject_reason")
+
+
 def replayed_counter_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counter batches written more than once."""
     return co.replayed_counter_batches(_increments(spark, tables_dir))

@@ -119,3 +119,22 @@ COUNTER_DRIFT_BY_DAY = (
     "sum(difference)::BIGINT AS net_difference, sum(abs(difference))::BIGINT AS abs_difference "
     "FROM (" + RECONCILE_COUNTERS + ") GROUP BY ALL"
 )
+
+# Totals of the increments written before the middle of the time, and of all.
+COMPACTED_COUNTER_TOTALS = """
+WITH cut AS (SELECT (min(epoch_us(written_ts)) + max(epoch_us(written_ts))) // 2000000 * 1000000 AS t FROM counter_increments),
+rows AS (SELECT *, epoch_us(written_ts) < t AS early FROM counter_increments, cut),
+old AS (
+  SELECT counter_table, row_key, sum(amount) AS n FROM (
+    SELECT counter_table, row_key, arg_max(amount, written_ts) AS amount
+    FROM rows WHERE early GROUP BY counter_table, writer_id, batch_id, row_key)
+  GROUP BY ALL
+), now AS (
+  SELECT counter_table, row_key, sum(amount) AS n FROM (
+    SELECT counter_table, row_key, arg_max(amount, written_ts) AS amount
+    FROM rows GROUP BY counter_table, writer_id, batch_id, row_key)
+  GROUP BY ALL
+)
+SELECT now.counter_table, now.row_key, coalesce(old.n, 0)::BIGINT AS compacted_count, now.n::BIGINT AS click_count
+FROM now LEFT JOIN old USING (counter_table, row_key)
+"""

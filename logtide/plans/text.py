@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8, trim_control
 
+from logtide.operators import alerts
 from logtide.operators import reports as rp
 from logtide.operators import timeseries as ts
 from logtide.operators import words as wd
@@ -169,3 +170,8 @@ def fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return counts.select("batch_id", "word", F.sum("word_count").over(w).alias("running_count"))
+
+
+def agent_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of over 30 minutes in which a log-forwarding agent sent nothing."""
+    return alerts.agent_outages(_events(spark, tables_dir))

@@ -12,11 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtide.operators import words as wd
 from logtide.sinks.versioned import append_attempt, latest_attempts
@@ -78,42 +76,41 @@ def latest_counts(spark: SparkSession, output_root: str, keys: list[str], value:
     return out.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
 
 
-FOLD_OUTPUT = "batch_id long, word string, running_count long"
-FOLD_STATE = "total long"
+FOLD_STATE = "word string, total long, batch long, attempt string"
 
 
 def start_fold_by_key(
-    words: DataFrame, output_root: str, checkpoint: str, trigger: dict | None = None
+    words: DataFrame, output_root: str, state_root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Fold each word's new counts into its state; emit the changed states.
 
     ``words`` has ``batch_id`` and ``word``; batches must arrive in batch id
-    order.  Only words present in a batch emit a row for it.  The per-group
-    function is defined here so that it travels to the Python workers by
-    value and needs nothing but pandas there.
+    order.  Only words present in a batch emit a row for it.  Every micro-batch
+    counts its words first, so a frequent word is one row per batch id, adds
+    the totals that the micro-batch before it left in ``state_root``, and leaves
+    its own there.  A replay reads the same totals and gives the same rows.
     """
 
-    def fold_word(
-        key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        # A micro-batch may hold several batch ids; fold them in order, so the
-        # row of each batch id carries the count up to and including it.
-        occurrences = pd.concat(list(pdfs))["batch_id"].value_counts().sort_index()
-        previous = state.get[0] if state.exists else 0
-        running = occurrences.cumsum() + previous
-        state.update((int(running.iloc[-1]),))
-        yield pd.DataFrame(
-            {
-                "batch_id": running.index.astype("int64"),
-                "word": key[0],
-                "running_count": running.to_numpy(dtype="int64"),
-            }
-        )
-
-    folded = words.select("batch_id", "word").groupBy("word").applyInPandasWithState(
-        fold_word, FOLD_OUTPUT, FOLD_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(folded, store_batch(output_root), checkpoint, "append", trigger)
+    def handle(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        counts = wd.count_words(batch, ["batch_id"]).persist()
+        try:
+            if number:
+                stored = spark.read.schema(FOLD_STATE).parquet(state_root).where(F.col("batch") == number - 1)
+                earlier = latest_attempts(stored, state_root, ["batch"]).select("word", "total")
+            else:
+                earlier = spark.createDataFrame([], "word string, total long")
+            so_far = Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+            running = F.sum("word_count").over(so_far) + F.coalesce("total", F.lit(0))
+            folded = counts.join(earlier, "word", "left").select("batch_id", "word", running.alias("running_count"))
+            write_batch_output(folded, output_root, number)
+            added = counts.select("word", F.col("word_count").alias("total"))
+            totals = earlier.unionByName(added).groupBy("word").agg(F.sum("total").alias("total"))
+            write_batch_output(totals, state_root, number)
+        finally:
+            counts.unpersist()
+
+    return _start(words.select("batch_id", "word"), handle, checkpoint, "append", trigger)
 
 
 def start_window_counts(
@@ -199,10 +196,13 @@ def start_batch_word_counts(
             counts = per_batch_word_counts(batch, batch_col).withColumnRenamed(batch_col, "batch_id")
         else:
             counts = per_batch_word_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        counts = counts.select("batch_id", "word", "word_count")
-        if output_root:
-            write_batch_output(counts, output_root, batch_id)
-        show(counts, batch_id)
+        counts = counts.select("batch_id", "word", "word_count").persist()
+        try:
+            if output_root:
+                write_batch_output(counts, output_root, batch_id)
+            show(counts, batch_id)
+        finally:
+            counts.unpersist()
 
     return _start(lines, handle, checkpoint, "append", trigger)
 

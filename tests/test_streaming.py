@@ -42,13 +42,17 @@ def test_running_counts_carry_on_after_restart(spark, scratch_dir):
 
 
 def test_fold_by_key_emits_changed_states(spark, scratch_dir):
-    landed, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    landed, out, state, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "state", "ck"))
+    fold = lambda: _run(words.start_fold_by_key(wd.tokens(_lines(spark, landed), ["batch_id"]), out, state, ck, NOW))
     _land(spark, landed, 0, [(1, "a x x")])
+    fold()
     _land(spark, landed, 1, [(2, "a b x y"), (3, "x")])
-    toks = wd.tokens(_lines(spark, landed), ["batch_id"])
-    _run(words.start_fold_by_key(toks, out, ck, NOW))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("batch_id", "word", "running_count").collect())
-    assert got == [(1, "a", 1), (1, "x", 2), (2, "a", 2), (2, "b", 1), (2, "x", 3), (2, "y", 1), (3, "x", 4)]
+    _land(spark, landed, 2, [(4, "a z")])
+    fold()
+    got = sorted(tuple(r) for r in words.read_batches(spark, out).select("batch_id", "word", "running_count").collect())
+    assert got == [
+        (1, "a", 1), (1, "x", 2), (2, "a", 2), (2, "b", 1), (2, "x", 3), (2, "y", 1), (3, "x", 4), (4, "a", 3), (4, "z", 1),
+    ]
 
 
 def test_sliding_window_example(spark, scratch_dir):
