@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.llm.components import cut_lineage
+from logtide.llm.samples import in_reach
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 256
@@ -122,7 +123,10 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windo
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     named = labelled.where("lang is not null and text is not null")
-    chosen = named.select("doc_id", "lang", F.row_number().over(order).alias("turn")).where(F.col("turn") <= texts_per_language)
+    # a model has few languages, so their sizes can go to every task
+    sizes = named.groupBy("lang").agg(F.count("*").alias("size"))
+    early = named.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(in_reach("doc_id", texts_per_language, F.col("size")))
+    chosen = early.select("doc_id", "lang", F.row_number().over(order).alias("turn")).where(F.col("turn") <= texts_per_language)
     # the sample is bounded, so its ids can go to every task
     chosen = cut_lineage(chosen.select(F.col("doc_id").alias("picked")).distinct())
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.components import connected_components, cut_lineage, local_roots
+from logtide.llm.samples import in_reach
 
 HASH_SEED = 42
 #: Fingerprints compared directly, without a further split.
@@ -122,7 +123,8 @@ def fingerprint_links(
     """
     count = prints.count()
     levels = max(0, int(np.ceil(np.log2(max(1, count) / shard_rows))))
-    sample = prints.orderBy(F.xxhash64("fp"), "fp").limit(sample_rows).toPandas()["fp"] if levels else []
+    early = prints.where(in_reach("fp", sample_rows, count)).orderBy(F.xxhash64("fp"), "fp")
+    sample = early.limit(sample_rows).toPandas()["fp"] if levels else []
     tree = plan_tree(np.array(sample, dtype=np.int64).view(np.uint64), levels)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

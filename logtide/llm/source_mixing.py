@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.components import cut_lineage
+from logtide.llm.samples import in_reach
 
 #: Bytes whose share in a text shows its form: capitals, digits, line breaks and other ASCII marks.
 FORMS = (
@@ -75,7 +76,8 @@ def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 500
     those found in most of its texts.
     """
     known = labelled.where("domain is not null and text is not null")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    early = known.select("doc_id").where(in_reach("doc_id", max_texts, known.count()))
+    chosen = early.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     # the sample is bounded, so its ids can go to every task
     chosen = cut_lineage(chosen.distinct().withColumnRenamed("doc_id", "picked"))
 
