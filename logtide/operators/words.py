@@ -133,19 +133,31 @@ def drop_listed_words(counts: DataFrame, listed: DataFrame) -> DataFrame:
     return counts.join(listed, "word", "left_anti")
 
 
+def flagged_word_counts(lines: DataFrame, listed: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Occurrences per batch and word, with ``listed`` true for listed words.
+
+    Words are counted before the list is joined, so a frequent word is joined
+    once per batch.  Lines with a null ``value`` count as the word null, so every
+    batch has a row.
+    """
+    toks = lines.select(batch_col, F.explode_outer(split_tokens("value")).alias("word"))
+    found = count_words(toks, [batch_col]).join(listed.withColumn("listed", F.lit(True)), "word", "left")
+    return found.withColumn("listed", F.coalesce("listed", F.lit(False)))
+
+
+def token_tally(flagged: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Kept and dropped token occurrences per batch of :func:`flagged_word_counts`."""
+    kept = F.col("word").isNotNull() & ~F.col("listed")
+    return flagged.groupBy(batch_col).agg(
+        F.sum(F.when(kept, F.col("word_count")).otherwise(0)).alias("kept_tokens"),
+        F.sum(F.when(F.col("listed"), F.col("word_count")).otherwise(0)).alias("dropped_tokens"),
+    )
+
+
 def filtered_token_tally(events: DataFrame, listed: DataFrame) -> DataFrame:
     """Per batch_id present: kept and dropped token occurrences.
 
     Every batch of ``events`` has a row, also one whose bodies are all null.
-    The word list is joined as a flag; Spark broadcasts it while it is small.
     """
-    lines = distinct_events(events, ["batch_id", "body"]).select(
-        "batch_id", decode_utf8("body").alias("value")
-    )
-    toks = lines.select("batch_id", F.explode_outer(split_tokens("value")).alias("word"))
-    flagged = toks.join(listed.withColumn("listed", F.lit(True)), "word", "left")
-    is_listed = F.coalesce(F.col("listed"), F.lit(False))
-    return flagged.groupBy("batch_id").agg(
-        F.count(F.when(F.col("word").isNotNull() & ~is_listed, 1)).alias("kept_tokens"),
-        F.count(F.when(is_listed, 1)).alias("dropped_tokens"),
-    )
+    lines = distinct_events(events, ["batch_id", "body"]).select("batch_id", decode_utf8("body").alias("value"))
+    return token_tally(flagged_word_counts(lines, listed))

@@ -22,12 +22,11 @@ def start_blocklist_filter(
 ) -> StreamingQuery:
     """Drop visits whose visitor is listed; emit the other lines unchanged.
 
-    ``visits`` is a stream with ``visit_id`` and ``line``.  The blocked keys
-    are loaded once and cached; the anti join broadcasts them while they are
-    small.  Lines without a key go to the quarantine instead of failing the
+    ``visits`` is a stream with ``visit_id`` and ``line``.  The anti join
+    broadcasts the blocked keys while they are small.  Lines without a key go to the quarantine instead of failing the
     job.  Both outputs are appended per micro-batch (latest attempt wins).
     """
-    blocked = bl.blocked_keys(blocklist, list_name).cache()
+    blocked = bl.blocked_keys(blocklist, list_name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = bl.key_by_field(batch).persist()

@@ -253,25 +253,20 @@ def start_filtered_word_counts(
 ) -> StreamingQuery:
     """Per-batch word counts without listed words, plus a tally of removals.
 
-    ``listed`` (column ``word``) is loaded once and cached; the join is
-    broadcast by Spark while the list is small.  Per batch id the kept and
-    dropped token counts are written under the micro-batch id, so the tally
+    ``listed`` has a column ``word``.  Each micro-batch is counted once.  Per batch id
+    the kept and dropped token counts are written under the micro-batch id, so the tally
     (a running sum on read of :func:`read_batches`) survives restarts and
     replays unchanged.
     """
-    words = listed.select("word").distinct().cache()
+    words = listed.select("word").distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        toks = wd.tokens(batch.filter(F.col("value").isNotNull()), [batch_col])
-        counts = wd.drop_listed_words(wd.count_words(toks, [batch_col]), words)
-        write_batch_output(counts.select(batch_col, "word", "word_count"), counts_root, batch_id)
-        flagged = batch.select(batch_col, F.explode_outer(F.split("value", " ", -1)).alias("word"))
-        flagged = flagged.join(words.withColumn("listed", F.lit(True)), "word", "left")
-        is_listed = F.coalesce(F.col("listed"), F.lit(False))
-        tally = flagged.groupBy(batch_col).agg(
-            F.count(F.when(F.col("word").isNotNull() & ~is_listed, 1)).alias("kept_tokens"),
-            F.count(F.when(is_listed, 1)).alias("dropped_tokens"),
-        )
-        write_batch_output(tally, tally_root, batch_id)
+        flagged = wd.flagged_word_counts(batch, words, batch_col).persist()
+        try:
+            kept = flagged.where("word is not null and not listed").select(batch_col, "word", "word_count")
+            write_batch_output(kept, counts_root, batch_id)
+            write_batch_output(wd.token_tally(flagged, batch_col), tally_root, batch_id)
+        finally:
+            flagged.unpersist()
 
     return _start(lines, handle, checkpoint, "append", trigger)

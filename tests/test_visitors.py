@@ -2,7 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logtide.operators import access_log, alerts, counters, visitors
+from logtide.operators import access_log, alerts, counters, reports, visitors
+from logtide.streaming import words
 
 CLICK = "topic string, kafka_partition int, record_offset long, ip string, event_time timestamp, day string, course_id int, host string"
 
@@ -52,3 +53,16 @@ def test_a_replay_after_compaction_replaces_its_amounts(spark):
     assert [tuple(r) for r in counters.scan_totals(totals, "t", "20240301").collect()] == [("20240301_1", 6)]
     lookups = spark.createDataFrame([(1, "t", "20240302_1"), (2, "t", "none")], "lookup_id int, counter_table string, row_key string")
     assert {(r.lookup_id, r.click_count) for r in counters.lookup_counters(lookups, totals).collect()} == {(1, 1), (2, 0)}
+
+
+def test_report_records_keep_null_names(spark):
+    report = spark.createDataFrame([(1, 'a "b"', 3), (2, None, 1)], "course_id int, name string, value long")
+    assert {tuple(r) for r in reports.report_json(report).collect()} == {
+        (1, '{"name":"a \\"b\\"","value":3}'), (2, '{"name":null,"value":1}'),
+    }
+
+
+def test_batches_are_printed_under_a_header(spark, capsys):
+    words.print_batch("Time batch", 1)(spark.createDataFrame([("x", 2)], "word string, word_count long"), 7)
+    printed = capsys.readouterr().out
+    assert "Time batch: 7" in printed and "|x   |2         |" in printed
