@@ -69,28 +69,55 @@ class DomainClassifier:
         return score / score.sum(axis=1, keepdims=True)
 
 
-def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 500, steps: int = 300) -> DomainClassifier:
+def telling_words(known: DataFrame, sizes: dict[str, int], max_words: int) -> list[bytes]:
+    """The words of ``text`` whose presence tells most about ``domain``, best first.
+
+    ``sizes`` gives the number of texts per domain.  Words are ranked by the
+    log-likelihood ratio of their texts per domain, so that words of a rare domain
+    count however seldom they are.
+    """
+    if not sizes:
+        return []
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                own = batch.slice(start, 512)
+                found: dict[str, Counter] = {}
+                for text, domain in zip(own.column("text"), own.column("domain").to_pylist()):
+                    found.setdefault(domain, Counter()).update(set(text.as_py().encode("utf-8", "replace").lower().split()))
+                for domain, texts in found.items():
+                    columns = [pa.array(list(texts), pa.binary()), pa.array([domain] * len(texts), pa.string()), pa.array(list(texts.values()), pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["word", "domain", "texts"])
+
+    parts = known.select("text", "domain").mapInArrow(counted, "word binary, domain string, texts long")
+    inside = [F.sum(F.when(F.col("domain") == d, F.col("texts")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(sizes)]
+    every, score = sum(sizes.values()), F.lit(0.0)
+    held = sum((F.col(f"n{i}") for i in range(len(sizes))), F.lit(0))
+    for i, size in enumerate(sizes.values()):
+        for seen, expected in ((F.col(f"n{i}"), held * size / every), (size - F.col(f"n{i}"), (every - held) * size / every)):
+            score += F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    ranked = parts.groupBy("word").agg(*inside).select("word", F.round(score, 6).alias("score"))
+    return [bytes(r.word) for r in ranked.orderBy(F.desc("score"), "word").limit(max_words).collect()]
+
+
+def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 2000, steps: int = 300) -> DomainClassifier:
     """A classifier from ``doc_id, text, domain``, trained on at most ``max_texts`` texts.
 
     The sample holds the documents that come first in hash order.  The words are
-    those found in most of its texts.
+    those that tell the domains apart best, counted over all labelled texts.
     """
     known = labelled.where("domain is not null and text is not null")
-    early = known.select("doc_id").where(in_reach("doc_id", max_texts, known.count()))
+    sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().orderBy("domain").collect()}
+    early = known.select("doc_id").where(in_reach("doc_id", max_texts, sum(sizes.values())))
     chosen = early.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     # the sample is bounded, so its ids can go to every task
     chosen = cut_lineage(chosen.distinct().withColumnRenamed("doc_id", "picked"))
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [list(text_measures(t.as_py())[0]) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.binary()))], ["words"])
-
     sample = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi")
-    spread = sample.select("text").mapInArrow(measured, "words array<binary>").select(F.explode("words").alias("word"))
-    common = spread.groupBy("word").count().orderBy(F.desc("count"), "word").limit(max_words).collect()
+    words = telling_words(known, sizes, max_words)
     domains = sorted(r.domain for r in sample.select("domain").distinct().collect())
-    model = DomainClassifier(domains, {bytes(r.word): i for i, r in enumerate(common)}, np.empty(0))
+    model = DomainClassifier(domains, {word: i for i, word in enumerate(words)}, np.empty(0))
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +129,7 @@ def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 500
 
     narrow = sample.select(F.col("doc_id").cast("long"), "text", "domain")
     rows = narrow.mapInArrow(prepared, "doc_id long, domain string, row binary").toPandas().sort_values(["doc_id", "domain"])
-    model.weights = np.zeros((len(common) + len(FORMS) + 1, max(1, len(domains))))
+    model.weights = np.zeros((len(words) + len(FORMS) + 1, max(1, len(domains))))
     if len(rows):
         inputs = np.frombuffer(b"".join(rows["row"]), np.float32).reshape(len(rows), -1).astype(float)
         wanted = np.eye(len(domains))[np.searchsorted(domains, rows["domain"])]

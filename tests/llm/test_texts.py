@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from logtide.llm import decontamination, language_id, license_scan, personal_data, source_mixing, token_output
-from logtide.llm.queries import FOLD, tokenizer_file
+from logtide.llm.queries import FOLD, domain_model, tokenizer_file
 
 
 def test_languages_of_held_out_texts(documents, odd_docs, no_docs):
@@ -126,6 +126,16 @@ def test_mixing_reaches_its_targets(spark, odd_docs, no_docs):
     assert source_mixing.mix_documents(odd_docs, unlabelled, {}).count() == 8
 
 
+def test_toxic_texts_are_told_apart_when_held_out(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "text")
+    model = domain_model(spark, tables, documents.where(f"{FOLD} <> 0"))
+    labels = spark.read.parquet(os.path.join(tables, "labels.parquet")).where(f"{FOLD} = 0").dropDuplicates(["doc_id"])
+    judged = source_mixing.domain_posteriors(documents.where(f"{FOLD} = 0"), model).join(labels, "doc_id").collect()
+    found = [r.toxic for r in judged if model.domains[int(np.argmax(r.posteriors))] == "toxic"]
+    assert sum(found) >= 0.7 * sum(r.toxic or 0 for r in judged) and len(found) - sum(found) <= 20
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
