@@ -119,13 +119,14 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windo
 
     ``labelled`` also has ``doc_id``, which only picks the sample: the
     ``texts_per_language`` texts of each language that come first in hash order,
-    and evenly spread windows of each.
+    and evenly spread windows of each.  A repeated ``doc_id`` gives one text.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     named = labelled.where("lang is not null and text is not null")
     # a model has few languages, so their sizes can go to every task
-    sizes = named.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = named.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size"))
     early = named.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(in_reach("doc_id", texts_per_language, F.col("size")))
+    early = early.select("doc_id", "lang").distinct()
     chosen = early.select("doc_id", "lang", F.row_number().over(order).alias("turn")).where(F.col("turn") <= texts_per_language)
     # the sample is bounded, so its ids can go to every task
     chosen = cut_lineage(chosen.select(F.col("doc_id").alias("picked")).distinct())
@@ -141,7 +142,8 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windo
                         pieces.append(own[i].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(pieces, pa.binary())], ["lang", "bytes"])
 
-    sample = named.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi").select("text", "lang")
+    sample = named.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi")
+    sample = sample.groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("own")).select("own.text", "own.lang")
     rows = sample.mapInArrow(cut, "lang string, bytes binary").toPandas().sort_values(["lang", "bytes"])
     languages = sorted(rows["lang"].unique())
     windows = np.frombuffer(b"".join(rows["bytes"]), np.uint8).reshape(-1, WINDOW_BYTES)

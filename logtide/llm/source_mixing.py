@@ -101,6 +101,16 @@ def telling_words(known: DataFrame, sizes: dict[str, int], max_words: int) -> li
     return [bytes(r.word) for r in ranked.orderBy(F.desc("score"), "word").limit(max_words).collect()]
 
 
+def first_texts(known: DataFrame, max_texts: int, ids: int) -> DataFrame:
+    """``doc_id, text, domain`` of the ``max_texts`` first of about ``ids`` documents in hash order, one row each."""
+    early = known.select("doc_id").where(in_reach("doc_id", max_texts, ids)).distinct()
+    chosen = early.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    # the sample is bounded, so its ids can go to every task
+    chosen = cut_lineage(chosen.withColumnRenamed("doc_id", "picked"))
+    rows = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi")
+    return rows.groupBy("doc_id").agg(F.min(F.struct("domain", "text")).alias("own")).select("doc_id", "own.text", "own.domain")
+
+
 def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 2000, steps: int = 300) -> DomainClassifier:
     """A classifier from ``doc_id, text, domain``, trained on at most ``max_texts`` texts.
 
@@ -109,12 +119,7 @@ def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 200
     """
     known = labelled.where("domain is not null and text is not null")
     sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().orderBy("domain").collect()}
-    early = known.select("doc_id").where(in_reach("doc_id", max_texts, sum(sizes.values())))
-    chosen = early.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    # the sample is bounded, so its ids can go to every task
-    chosen = cut_lineage(chosen.distinct().withColumnRenamed("doc_id", "picked"))
-
-    sample = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi")
+    sample = first_texts(known, max_texts, known.agg(F.approx_count_distinct("doc_id")).first()[0])
     words = telling_words(known, sizes, max_words)
     domains = sorted(r.domain for r in sample.select("domain").distinct().collect())
     model = DomainClassifier(domains, {word: i for i, word in enumerate(words)}, np.empty(0))

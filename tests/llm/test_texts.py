@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logtide.llm import decontamination, language_id, license_scan, personal_data, source_mixing, token_output
@@ -136,6 +137,18 @@ def test_toxic_texts_are_told_apart_when_held_out(spark):
     assert sum(found) >= 0.7 * sum(r.toxic or 0 for r in judged) and len(found) - sum(found) <= 20
 
 
+def test_samples_hold_each_document_once(spark, monkeypatch):
+    # one id has nearly all rows and comes first in hash order
+    ids = spark.range(300).orderBy(F.xxhash64("id")).limit(40).collect()
+    rows = [(ids[0].id, f"again {i}") for i in range(2000)] + [(r.id, f"text {r.id}") for r in ids[1:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("en"), "domain": F.lit("good")})
+    sizes = []
+    monkeypatch.setattr(language_id, "train_network", lambda windows, *_: sizes.append(len(windows)))
+    language_id.fit_language_model(docs, texts_per_language=30)
+    assert sizes == [30]
+    assert source_mixing.first_texts(docs, 30, 40).count() == 30
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
 
