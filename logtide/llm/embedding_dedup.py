@@ -3,9 +3,9 @@
 Each pass gives every vector a key of random hyperplane sides, packed into one
 number, and sorts by it, so that similar vectors tend to lie close together.
 Every vector is compared with a bounded number of neighbours in the sorted
-order.  Pairs that reach the cosine threshold become links, the links of all
-passes are united, and connected vectors form components.  Links inside a
-component are then counted exactly.
+order.  Pairs that reach the cosine threshold become links, and linked vectors form
+components.  Passes with fresh hyperplanes follow until they connect nothing new.
+Links inside a component are then counted exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 from logtide.llm.components import connected_components, cut_lineage, local_roots
 
 SEED = 20240301
+#: Links, and the outer rows of each task with its number, its size and their places in it.
+EDGE_ROWS = pa.schema(
+    [
+        ("a", pa.int64()), ("b", pa.int64()), ("part", pa.int32()), ("size", pa.int64()), ("place", pa.int64()),
+        ("pass", pa.int32()), ("vector", pa.list_(pa.float32())),
+    ]
+)
 #: Members whose mean stands for a component's centre.
 CENTRE_ROWS = 16
 
@@ -41,13 +48,14 @@ def unit_rows(column: pa.Array | pd.Series, dims: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def neighbour_links(vectors: DataFrame, dims: int, cosine: float, passes: int, window: int) -> DataFrame:
+def neighbour_links(vectors: DataFrame, dims: int, cosine: float, passes: int, window: int, series: int = 0) -> DataFrame:
     """Links ``a``, ``b`` between neighbours in the sorted order of any pass.
 
     Each task unites what it finds, so a group of copies gives a star and not
-    all its pairs.
+    all its pairs.  Its first and last rows are then compared with those of the
+    tasks next to it.  Each ``series`` has its own hyperplanes.
     """
-    planes = np.random.default_rng(SEED).standard_normal((dims, passes * 62))
+    planes = np.random.default_rng(SEED + series).standard_normal((dims, passes * 62))
     weights = 1 << np.arange(61, -1, -1)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +70,13 @@ def neighbour_links(vectors: DataFrame, dims: int, cosine: float, passes: int, w
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, rows, turn = np.empty(0, np.int64), np.empty((0, dims)), np.empty(0, np.int32)
+        head, tail, count = [], [], 0
         for batch in batches:
+            own = pa.Table.from_batches([batch])
+            head.append(own.slice(0, max(0, window - count)))
+            count += len(own)
+            joined = pa.concat_tables([*tail, own])
+            tail = [joined.slice(max(0, len(joined) - window))]
             fresh = len(ids)
             ids = np.r_[ids, batch.column("node").to_numpy()]
             turn = np.r_[turn, batch.column("pass").to_numpy()]
@@ -76,14 +90,71 @@ def neighbour_links(vectors: DataFrame, dims: int, cosine: float, passes: int, w
                 right.append(b[near])
             root = local_roots(len(ids), np.concatenate(left), np.concatenate(right))
             moved = root != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
+            found = [pa.array(ids[moved]), pa.array(ids[root[moved]])]
+            yield pa.RecordBatch.from_arrays([*found, *(pa.nulls(moved.sum(), f.type) for f in list(EDGE_ROWS)[2:])], schema=EDGE_ROWS)
             ids, rows, turn = ids[-window:], rows[-window:], turn[-window:]
+        if count:
+            first = pa.concat_tables(head)
+            last = tail[0].slice(max(0, len(first) + len(tail[0]) - count))
+            outer = pa.concat_tables([first, last])
+            places = np.r_[np.arange(len(first)), np.arange(count - len(last), count)]
+            columns = [outer["node"], pa.nulls(len(outer), pa.int64()), outer["part"], pa.array(np.full(len(outer), count)), pa.array(places), outer["pass"], outer["vector"]]
+            yield from pa.table([c.cast(f.type) for c, f in zip(columns, EDGE_ROWS)], schema=EDGE_ROWS).combine_chunks().to_batches()
 
     keys = vectors.mapInArrow(keyed, "pass int, key long, node long, vector array<float>")
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["pass", "key", "node"]
     ranged = keys.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    return ranged.select("pass", "node", "vector").mapInArrow(compared, "a long, b long")
+    ranged = ranged.select(F.spark_partition_id().alias("part"), "pass", "node", "vector")
+    kinds = "a long, b long, part int, size long, place long, pass int, vector array<float>"
+    found = cut_lineage(ranged.mapInArrow(compared, kinds))
+    outer = found.where("part is not null")
+    # one row per task is few enough for the calling process
+    starts, total = {}, 0
+    for row in outer.groupBy("part").agg(F.max("size").alias("size")).orderBy("part").collect():
+        starts[row.part], total = total, total + row.size
+    edges = np.array(list(starts.values())[1:], np.int64)
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("place").to_numpy() + np.array([starts[p] for p in batch.column("part").to_pylist()], np.int64)
+            low, high = np.searchsorted(edges, places - window, "right"), np.searchsorted(edges, places + window, "right")
+            row = np.repeat(np.arange(len(places)), high - low)
+            edge = np.arange(len(row)) - np.repeat(np.cumsum(high - low) - high, high - low)
+            own = batch.take(pa.array(row))
+            columns = [pa.array(edge), pa.array(places[row]), *(own.column(c) for c in ("pass", "a", "vector"))]
+            yield pa.RecordBatch.from_arrays(columns, ["edge", "place", "pass", "node", "vector"])
+
+    def across(group: pd.DataFrame) -> pd.DataFrame:
+        rows, place, turn, node = unit_rows(group["vector"], dims), *(group[c].to_numpy() for c in ("place", "pass", "node"))
+        apart = place[None, :] - place[:, None]
+        a, b = np.nonzero((rows @ rows.T >= cosine) & (apart > 0) & (apart <= window) & (turn[:, None] == turn[None, :]))
+        return pd.DataFrame({"a": node[a], "b": node[b]})
+
+    near = outer.select("a", "part", "place", "pass", "vector").mapInArrow(beside, "edge long, place long, pass int, node long, vector array<float>")
+    return found.where("part is null").select("a", "b").union(near.groupBy("edge").applyInPandas(across, "a long, b long"))
+
+
+def linked_nodes(vectors: DataFrame, dims: int, cosine: float, passes: int, window: int) -> DataFrame:
+    """``node`` and ``root`` of every vector that links with another.
+
+    Series of passes follow each other until one connects no more components.
+    """
+    roots, series = cut_lineage(vectors.select("node", F.col("node").alias("root"), F.lit(False).alias("linked"))), 0
+    while True:
+        links = neighbour_links(vectors, dims, cosine, passes, window, series).distinct()
+        if series:
+            for end in ("a", "b"):
+                own = roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")).hint("rebalance")
+                links = links.join(own, end)
+            links = links.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).where("a <> b")
+        links = cut_lineage(links)
+        if links.isEmpty():
+            return roots.where("linked").select("node", "root")
+        merged = connected_components(links).withColumnRenamed("node", "root").hint("rebalance")
+        root, linked = F.coalesce("component", "root").alias("root"), (F.col("linked") | F.col("component").isNotNull()).alias("linked")
+        roots = cut_lineage(roots.join(merged, "root", "left").select("node", root, linked))
+        series += 1
 
 
 def link_counts(members: DataFrame, dims: int, cosine: float, block_rows: int) -> DataFrame:
@@ -172,8 +243,7 @@ def embedding_groups(
     distinct = exact.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = cut_lineage(distinct.select(F.xxhash64("vector").alias("node"), "vector", "first_id", "copies"))
     dims = distinct.agg(F.max(F.size("vector"))).first()[0] or 1
-    links = neighbour_links(distinct.select("node", "vector"), dims, cosine, passes, window)
-    nodes = cut_lineage(connected_components(links).withColumnRenamed("component", "root"))
+    nodes = cut_lineage(linked_nodes(distinct.select("node", "vector"), dims, cosine, passes, window))
     members = distinct.join(nodes, "node").select(F.col("root").alias("component"), "node", "copies", "vector")
     counts = link_counts(members, dims, cosine, block_rows)
     names = distinct.join(nodes, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))

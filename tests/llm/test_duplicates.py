@@ -59,3 +59,24 @@ def test_vector_links_equal_brute_force(spark):
     assert [found[i].component_id for i in range(len(rows))] == roots.tolist()
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(12))
     assert embedding_dedup.embedding_groups(table.where("false")).count() == 0
+
+
+def test_close_pairs_of_a_dense_topic_are_found(spark):
+    random = np.random.default_rng(4)
+    topic, unit = random.standard_normal(32), lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    one = unit(2 * unit(topic) + unit(random.standard_normal((1500, 32))))
+    rows = np.r_[one, unit(one + 0.25 * unit(random.standard_normal((1500, 32))))].astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.component_id for r in embedding_dedup.embedding_groups(table, 0.965, passes=4, window=8).collect()}
+    unit_rows = unit(rows.astype(float))
+    left, right = np.nonzero(np.triu(unit_rows @ unit_rows.T >= 0.965, 1))
+    assert len(left) >= 1000
+    assert np.mean([found[a] == found[b] for a, b in zip(left.tolist(), right.tolist())]) >= 0.99
+
+
+def test_rows_on_two_sides_of_a_task_edge_are_compared(spark):
+    # all vectors are close, so every neighbour in the sorted order is a link
+    rows = np.random.default_rng(6).normal(1, 0.01, (40, 8)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(rows)), "node long, vector array<float>")
+    links = embedding_dedup.neighbour_links(vectors, 8, 0.95, passes=1, window=2).collect()
+    assert not local_roots(40, np.array([r.a for r in links]), np.array([r.b for r in links])).any()
