@@ -129,7 +129,9 @@ def neighbour_links(vectors: DataFrame, dims: int, cosine: float, passes: int, w
         rows, place, turn, node = unit_rows(group["vector"], dims), *(group[c].to_numpy() for c in ("place", "pass", "node"))
         apart = place[None, :] - place[:, None]
         a, b = np.nonzero((rows @ rows.T >= cosine) & (apart > 0) & (apart <= window) & (turn[:, None] == turn[None, :]))
-        return pd.DataFrame({"a": node[a], "b": node[b]})
+        root = local_roots(len(node), a, b)
+        moved = root != np.arange(len(node))
+        return pd.DataFrame({"a": node[moved], "b": node[root[moved]]})
 
     near = outer.select("a", "part", "place", "pass", "vector").mapInArrow(beside, "edge long, place long, pass int, node long, vector array<float>")
     return found.where("part is null").select("a", "b").union(near.groupBy("edge").applyInPandas(across, "a long, b long"))
