@@ -1,6 +1,7 @@
 """Secrets in texts: random-looking strings, sifted by a random forest.
 
-A pattern finds strings that could be keys, tokens or passwords.  Most finds in
+Patterns find strings that could be keys, tokens or passwords: long ones with
+digits, and whatever is assigned to a name like ``password``.  Most finds in
 real text are harmless numbers, digests, paths and names, so a random forest,
 trained on labelled findings, judges each by its length, its changes between
 character kinds, the share that dictionary words cover, whether it belongs to a
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A run of 12 or more key characters with a digit in its first 64.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,63}[0-9])[A-Za-z0-9+/_-]{12,}+"
+KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,63}[0-9])[A-Za-z0-9+/_-]{12,}+"
 CONTEXT_CHARS = 40
 #: Words that people build names and paths from; secrets hardly hold them.
 DICTIONARY = (
@@ -33,6 +34,12 @@ DICTIONARY = (
 )
 SECRET_CUES = "password|passwd|pwd|secret|token|credential|auth|bearer|api.?key|access.?key|private.?key|signature"
 HARMLESS_CUES = "commit|revision|sha-?[0-9]*|md5|checksum|digest|uuid|guid|hash|version|build|order|invoice|isbn|phone|card|page|ref"
+#: A value of any length and characters after a secret cue and ``=`` or ``:``, up to its closing quote if it has one.
+ASSIGNED = (
+    r"(?<=[=:]\s{0,4}[\"']?)(?<=(?i:" + SECRET_CUES + r")[\"']?\s{0,4}[=:]\s{0,4}[\"']?)"
+    r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|(?<![\"'])[^\s\"'=:][^\s\"']*(?<![,;.)\]}]))"
+)
+CANDIDATE = f"{ASSIGNED}|{KEY_RUN}"
 FEATURES = (
     "length", "transitions", "digits", "capitals", "variety", "dictionary", "slashes", "path_before", "path_after",
     "assigned", "secret_cue", "harmless_cue",

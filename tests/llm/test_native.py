@@ -1,4 +1,4 @@
-from logtide.llm.secret_scan import fit_secret_model, scan_secrets
+from logtide.llm.secret_scan import find_candidates, fit_secret_model, scan_secrets
 from logtide.llm.url_filter import judge_urls, rule_table
 
 
@@ -26,3 +26,15 @@ def test_forest_tells_secrets_from_digests(spark, odd_docs):
     docs = spark.createDataFrame([(1, text), (2, None), (3, "short1")], "doc_id long, text string")
     assert [(r.doc_id, r.secret) for r in scan_secrets(docs, model).collect()] == [(1, "987654321ab7654321")] * 2
     assert scan_secrets(odd_docs, model).count() == 0
+
+
+def test_any_value_after_a_secret_cue_is_a_candidate(spark):
+    # made-up passwords and keys
+    texts = {
+        "set password=hunter2, then go": "hunter2", "password=correcthorsebattery": "correcthorsebattery", "PASSWD: P@ssw0rd!2024": "P@ssw0rd!2024",
+        '{"api_key": "AbCdEfGhIjKlMnOp"}': "AbCdEfGhIjKlMnOp", "secret = 'two words'": "two words", "token=987654321ab7654321.": "987654321ab7654321",
+        "the password is lost": None, "colour: red": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.candidate) for r in find_candidates(docs).collect()}
+    assert found == {(i, value) for i, value in enumerate(texts.values()) if value}
