@@ -35,6 +35,38 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
+#: Further licences by id and the names that short notices call them.
+NAMES = (
+    ("Apache-1.1", "Apache License, Version 1.1"), ("GPL-1.0", "GNU General Public License, version 1"),
+    ("LGPL-2.0", "GNU Library General Public License, version 2"), ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3"), ("MPL-1.1", "Mozilla Public License, version 1.1"),
+    ("EPL-1.0", "Eclipse Public License, version 1.0"), ("EPL-2.0", "Eclipse Public License, version 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    *(
+        (f"CC-{code}-{version}", f"Creative Commons {words} {version} {scope} License")
+        for code, words in (
+            ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+    ),
+)
+BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+BSD_NAMES = " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+TEMPLATES += (
+    *((name, f"This work is licensed under {'a' if name.startswith('CC') else 'the'} {words}.") for name, words in NAMES),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code in ("BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    ("BSD-2-Clause", BSD_START),
+    ("BSD-3-Clause", BSD_START + BSD_NAMES),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+)
+#: Words that, like version numbers, make another licence of a similar notice: names and restrictions.
+DECIDING = frozenset(
+    b"apache mit isc gnu bsd mozilla eclipse boost creative cc lesser library affero"
+    b" noncommercial commercial sharealike alike noderivatives noderivs derivatives derivs nc sa nd neither endorse".split()
+)
 #: ASCII letters and digits, lower-cased; other ASCII characters part words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -45,6 +77,12 @@ def word_pairs(text: str | None) -> list[tuple[bytes, bytes]]:
     return list(zip(words, words[1:]))
 
 
+def terms(pairs: list[tuple[bytes, bytes]]) -> set[bytes]:
+    """Version numbers, without zeros, and deciding words."""
+    words = {word for pair in pairs for word in pair}
+    return {word for word in words if word in DECIDING or (word.isdigit() and word.strip(b"0"))}
+
+
 class TemplateMatcher:
     """Finds stretches of text that resemble a template."""
 
@@ -52,6 +90,7 @@ class TemplateMatcher:
         self.dice = dice
         self.names = [name for name, _ in templates]
         self.pairs = [Counter(word_pairs(text)) for _, text in templates]
+        self.terms = [terms(list(own)) for own in self.pairs]
         self.sizes = [sum(own.values()) for own in self.pairs]
         self.holders: dict[tuple[bytes, bytes], list[int]] = defaultdict(list)
         for i, own in enumerate(self.pairs):
@@ -90,7 +129,11 @@ class TemplateMatcher:
                     break
                 seen[pairs[at]] += 1
                 common += seen[pairs[at]] <= wanted[pairs[at]]
-                best = max(best, (2 * common / (size + length), at))
+                score = 2 * common / (size + length)
+                # a number right after the stretch is part of its version
+                after = pairs[at + 1 : at + 2] if pairs[at][1].isdigit() and pairs[at + 1 : at + 2] and pairs[at + 1][1].isdigit() else []
+                if score >= self.dice and (score, at) > best and terms(pairs[start : at + 1] + after) == self.terms[template]:
+                    best = (score, at)
             if best[0] >= self.dice:
                 yield start, best[1] + 2, self.names[template], best[0]
 
@@ -111,6 +154,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
 
     Returns ``doc_id, license, dice, first_word, end_word`` with one row per
     notice; words are counted in the normalised text from 0, the end exclusive.
+    A notice has the version numbers and deciding words of its template.
     Of overlapping notices the most similar one counts, then the longest.  Null
     and empty texts, and templates with fewer than two words, match nothing.
     Other columns are ignored.

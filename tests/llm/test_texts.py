@@ -46,6 +46,20 @@ def test_licenses_are_found_in_changed_form(spark, odd_docs):
     assert license_scan.scan_licenses(odd_docs).count() == 0
 
 
+def test_similar_licences_are_told_apart():
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "This work is licensed under the GNU General Public License, version 9.": [],
+        license_scan.BSD_START: ["BSD-2-Clause"],
+        license_scan.BSD_START + license_scan.BSD_NAMES: ["BSD-3-Clause"],
+    }
+    matcher = license_scan.TemplateMatcher(list(license_scan.TEMPLATES), 0.8)
+    assert {text: [name for _, _, name, _ in matcher.find(license_scan.word_pairs(text))] for text in notices} == notices
+
+
 def test_base_spans_equal_the_plain_patterns():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
