@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.llm.components import cut_lineage
+from logtide.llm.dataset_manifest import dataset_manifest, folded_root, proof_digests, row_digest
 from logtide.llm.decontamination import find_benchmark_text
 from logtide.llm.embedding_dedup import embedding_groups
 from logtide.llm.language_id import fit_language_model, predict_languages
 from logtide.llm.license_scan import scan_licenses
 from logtide.llm.personal_data import find_personal_data
+from logtide.llm.quality_rules import judge_quality
 from logtide.llm.simhash_dedup import simhash_groups
 from logtide.llm.source_mixing import DomainClassifier, fit_domains, mixing_rates
 from logtide.llm.token_output import token_output
 from logtide.llm.url_filter import judge_urls, rule_table
+from logtide.llm.vector_codes import encode_vectors
 from logtide.sources.tables import read_table
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -86,3 +91,33 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in ``documents``."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code for every vector of ``embeddings``, with its error and that of its label."""
+    coded, books = encode_vectors(read_table(spark, tables_dir, "embeddings"))
+    coded = cut_lineage(coded)
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    sums = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    digest = F.lit(books.digest() if books else None).cast("string").alias("codebooks_sha256")
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("own_label"))).select("vec_id", code.alias("code"), "error", "label_error", digest)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures and verdict of every document; its source counts as its host."""
+    return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of ``documents``, and which of them would pass if every fifth text were lower-cased."""
+    text = F.when(F.expr(f"{FOLD} = 0"), F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, text).alias("shown")
+    )
+    folded = dataset_manifest(leaves).withColumn("folded_root", folded_root(F.col("shown"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(proof_digests(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
