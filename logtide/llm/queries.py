@@ -36,11 +36,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 
 def domain_model(spark: SparkSession, tables_dir: str, documents: DataFrame) -> DomainClassifier:
-    """Tells good, poor and toxic texts apart, trained on the table ``labels``."""
+    """Tells good, poor and toxic texts apart, trained on the table ``labels``; toxic is the stronger label."""
     domain = F.expr("case when toxic = 1 then 'toxic' when quality = 1 then 'good' when quality = 0 then 'poor' end")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain")).where("domain is not null")
-    named = labels.dropDuplicates(["doc_id"])
-    return fit_domains(documents.select("doc_id", "text").join(named, "doc_id"))
+    return fit_domains(documents, read_table(spark, tables_dir, "labels").select("doc_id", domain.alias("domain")))
 
 
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.llm.components import cut_lineage
@@ -101,46 +101,59 @@ def telling_words(known: DataFrame, sizes: dict[str, int], max_words: int) -> li
     return [bytes(r.word) for r in ranked.orderBy(F.desc("score"), "word").limit(max_words).collect()]
 
 
-def first_texts(known: DataFrame, max_texts: int, ids: int) -> DataFrame:
-    """``doc_id, text, domain`` of the ``max_texts`` first of about ``ids`` documents in hash order, one row each."""
-    early = known.select("doc_id").where(in_reach("doc_id", max_texts, ids)).distinct()
-    chosen = early.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    # the sample is bounded, so its ids can go to every task
-    chosen = cut_lineage(chosen.withColumnRenamed("doc_id", "picked"))
-    rows = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"), "left_semi")
-    return rows.groupBy("doc_id").agg(F.min(F.struct("domain", "text")).alias("own")).select("doc_id", "own.text", "own.domain")
+def labelled_sample(documents: DataFrame, labels: DataFrame, texts_per_domain: int) -> DataFrame:
+    """``doc_id, text, domain, weight`` of at most ``texts_per_domain`` documents of each domain.
 
-
-def fit_domains(labelled: DataFrame, max_texts: int = 4000, max_words: int = 2000, steps: int = 300) -> DomainClassifier:
-    """A classifier from ``doc_id, text, domain``, trained on at most ``max_texts`` texts.
-
-    The sample holds the documents that come first in hash order.  The words are
-    those that tell the domains apart best, counted over all labelled texts.
+    The ids come from ``labels`` alone, first in hash order, and are few enough to be
+    sent to every task, so no other text is moved.  The weights restore the
+    shares that the domains have in ``labels``.
+    """
+    sizes = labels.groupBy("domain").agg(F.count("*").alias("size"))
+    reach = labels.join(sizes, "domain").where(in_reach("doc_id", texts_per_domain, F.col("size")))
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    first = reach.withColumn("place", place).where(F.col("place") <= texts_per_domain)
+    chosen = cut_lineage(first.select(F.col("doc_id").alias("picked"), "domain", "size"))
+    texts = documents.select("doc_id", "text").where("text is not null")
+    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("picked"))
+    # one row per document, however often its id is repeated
+    once = cut_lineage(rows.groupBy("doc_id", "domain", "size").agg(F.min("text").alias("text")))
+    found = once.groupBy(F.col("domain").alias("own")).agg(F.count("*").alias("found"))
+    return once.join(found, F.col("domain") == F.col("own")).select("doc_id", "text", "domain", (F.col("size") / F.col("found")).alias("weight"))
+
+
+def fit_domains(
+    documents: DataFrame, labels: DataFrame, texts_per_domain: int = 1500, max_words: int = 2000, steps: int = 300
+) -> DomainClassifier:
+    """A classifier of texts by domain, trained on a bounded sample of labelled documents.
+
+    ``documents`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and
+    ``domain``; there should be few domains.  Null labels and texts are left out.
+    Of several labels of one document, the last in alphabetical order counts.
+    Words and weights are learnt from at most ``texts_per_domain`` texts of each
+    domain; the words are those that tell the domains apart best.
     """
-    known = labelled.where("domain is not null and text is not null")
-    sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().orderBy("domain").collect()}
-    sample = first_texts(known, max_texts, known.agg(F.approx_count_distinct("doc_id")).first()[0])
-    words = telling_words(known, sizes, max_words)
-    domains = sorted(r.domain for r in sample.select("domain").distinct().collect())
+    known = labels.where("doc_id is not null and domain is not null").groupBy("doc_id").agg(F.max("domain").alias("domain"))
+    sample = cut_lineage(labelled_sample(documents, known, texts_per_domain))
+    sizes = {r.domain: r["count"] for r in sample.groupBy("domain").count().orderBy("domain").collect()}
+    words, domains = telling_words(sample, sizes, max_words), list(sizes)
     model = DomainClassifier(domains, {word: i for i, word in enumerate(words)}, np.empty(0))
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, _ = model.inputs(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("domain"), pa.array([r.astype(np.float32).tobytes() for r in rows], pa.binary())],
-                ["doc_id", "domain", "row"],
-            )
+            packed = pa.array([r.astype(np.float32).tobytes() for r in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "domain", "weight")), packed], ["doc_id", "domain", "weight", "row"])
 
-    narrow = sample.select(F.col("doc_id").cast("long"), "text", "domain")
-    rows = narrow.mapInArrow(prepared, "doc_id long, domain string, row binary").toPandas().sort_values(["doc_id", "domain"])
+    narrow = sample.select(F.col("doc_id").cast("long"), "text", "domain", "weight")
+    rows = narrow.mapInArrow(prepared, "doc_id long, domain string, weight double, row binary").toPandas().sort_values(["doc_id", "domain"])
     model.weights = np.zeros((len(words) + len(FORMS) + 1, max(1, len(domains))))
     if len(rows):
         inputs = np.frombuffer(b"".join(rows["row"]), np.float32).reshape(len(rows), -1).astype(float)
         wanted = np.eye(len(domains))[np.searchsorted(domains, rows["domain"])]
+        share = (rows["weight"] / rows["weight"].sum()).to_numpy()[:, None]
         mean, square = np.zeros_like(model.weights), np.zeros_like(model.weights)
         for step in range(1, steps + 1):
-            slope = inputs.T @ (model.posteriors(inputs) - wanted) / len(rows) + 1e-4 * model.weights
+            slope = inputs.T @ (share * (model.posteriors(inputs) - wanted)) + 1e-4 * model.weights
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             model.weights -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
@@ -241,7 +254,8 @@ def mix_documents(docs: DataFrame, model: DomainClassifier, targets: dict[str, f
     """The rows of ``docs``, each as often as its rate says.
 
     A rate of 1.2 gives one copy, and a second one for a fifth of such texts,
-    picked by a hash of the text and its ``doc_id``.  All columns are passed on.
+    picked by a hash of the text and its ``doc_id``.  Null and empty texts count as
+    texts without words.  All columns are passed on.
     """
     soft = cut_lineage(domain_posteriors(docs, model).select("n_tokens", "posteriors"))
     history = fit_rates(soft, target_shares(model, targets))

@@ -129,7 +129,7 @@ def test_any_range_of_a_shard_can_be_decoded():
 def test_mixing_reaches_its_targets(spark, odd_docs, no_docs):
     texts = [(i, f"{'red apple' if i % 4 else 'blue stone'} number {i}", "fruit" if i % 4 else "rock") for i in range(400)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, domain string")
-    model = source_mixing.fit_domains(docs)
+    model = source_mixing.fit_domains(docs, docs)
     mixed = source_mixing.mixing_rates(docs, model, {"fruit": 0.5, "rock": 0.5}).collect()
     shares = sum(np.array(r.posteriors) * r.n_tokens * r.rate for r in mixed) / sum(r.n_tokens for r in mixed)
     assert model.domains == ["fruit", "rock"] and np.abs(shares - 0.5).max() < 0.01
@@ -137,10 +137,18 @@ def test_mixing_reaches_its_targets(spark, odd_docs, no_docs):
     assert used.columns == docs.columns and 150 < used.where("domain = 'rock'").count() < 250
     assert source_mixing.mixing_rates(odd_docs, model, {"rock": 1}).count() == 8
     assert source_mixing.mix_documents(no_docs, model, {"rock": 1}).count() == 0
-    unlabelled = source_mixing.fit_domains(odd_docs.selectExpr("doc_id", "text", "cast(null as string) domain"))
+    unlabelled = source_mixing.fit_domains(odd_docs, odd_docs.selectExpr("doc_id", "cast(null as string) domain"))
     assert source_mixing.mix_documents(odd_docs, unlabelled, {}).count() == 8
 
 
+def test_one_label_per_document_and_shares_as_labelled(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "good") for i in range(400)] + [(i, "toxic") for i in range(40)], "doc_id long, domain string")
+    assert source_mixing.fit_domains(texts, labels).domains == ["good", "toxic"]
+    rows = source_mixing.labelled_sample(texts, labels.where("domain = 'toxic' or doc_id >= 40"), 30).collect()
+    assert {d: (len(w), sum(w)) for d in ("good", "toxic") if (w := [r.weight for r in rows if r.domain == d])} == {"good": (30, 360), "toxic": (30, 40)}
+
+
 def test_toxic_texts_are_told_apart_when_held_out(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     documents = spark.read.parquet(os.path.join(tables, "documents.parquet")).select("doc_id", "text")
@@ -160,7 +168,7 @@ def test_samples_hold_each_document_once(spark, monkeypatch):
     monkeypatch.setattr(language_id, "train_network", lambda windows, *_: sizes.append(len(windows)))
     language_id.fit_language_model(docs, texts_per_language=30)
     assert sizes == [30]
-    assert source_mixing.first_texts(docs, 30, 40).count() == 30
+    assert source_mixing.labelled_sample(docs, docs.select("doc_id", "domain").distinct(), 30).count() == 30
 
 
 def test_pipeline_keeps_clean_documents(spark):
