@@ -3,17 +3,14 @@
 Two layouts are used, both append-only (see :mod:`logtide.sinks.versioned`):
 
 * **increments**, written by streaming jobs: each micro-batch appends its
-  increments under ``writer_id=<w>/batch_id=<n>/counter_table=<t>/attempt=<a>/``.
+  increments under ``attempt=<a>/writer_id=<w>/batch_id=<n>/counter_table=<t>/``.
   A replayed batch appends a newer attempt, and readers keep
   only each batch's latest attempt, so a replay changes no total; totals are
   sums on read;
-* **totals**, written by backfills: partitioned by ``counter_table``, ``day``
-  and attempt.  Readers keep each day's latest attempt, so a run replaces
+* **totals**, written by backfills: partitioned by attempt, ``day`` and
+  ``counter_table``.  Readers keep each day's latest attempt, so a run replaces
   exactly the days present in its input and running it twice gives the same
   table.
-
-Both are read with explicit schemas: partition discovery would turn
-``day=20240301`` into an INT.
 """
 
 from __future__ import annotations
@@ -22,37 +19,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from logtide.sinks.versioned import ATTEMPT, append_attempt, latest_attempts
-
-INCREMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("row_key", T.StringType()),
-        T.StructField("day", T.StringType()),
-        T.StructField("host", T.StringType()),
-        T.StructField("course_id", T.IntegerType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("written_ts", T.TimestampType()),
-        T.StructField("writer_id", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField(ATTEMPT, T.StringType()),
-        T.StructField("counter_table", T.StringType()),
-    ]
-)
-
-TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("row_key", T.StringType()),
-        T.StructField("host", T.StringType()),
-        T.StructField("course_id", T.IntegerType()),
-        T.StructField("click_count", T.LongType()),
-        T.StructField("counter_table", T.StringType()),
-        T.StructField("day", T.StringType()),
-        T.StructField(ATTEMPT, T.StringType()),
-    ]
-)
 
+from logtide.sinks.versioned import append_attempt, read_latest
 
 def write_increments(counts: DataFrame, root: str, writer_id: str, batch_id: int) -> None:
     """Append one batch's increments of every counter table as a new attempt.
@@ -69,17 +37,14 @@ def write_increments(counts: DataFrame, root: str, writer_id: str, batch_id: int
         "course_id",
         F.col("click_count").cast("bigint").alias("amount"),
         F.lit(now).cast("timestamp").alias("written_ts"),
-        F.lit(writer_id).alias("writer_id"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
         "counter_table",
     )
-    append_attempt(rows, root, ["writer_id", "batch_id", "counter_table"])
+    append_attempt(rows, root, {"writer_id": writer_id, "batch_id": batch_id}, ["counter_table"])
 
 
 def read_increments(spark: SparkSession, root: str) -> DataFrame:
     """The increments of every batch's latest attempt, with table, writer and batch."""
-    stored = spark.read.schema(INCREMENT_SCHEMA).option("basePath", root).parquet(root)
-    return latest_attempts(stored, root, ["writer_id", "batch_id"])
+    return read_latest(spark, root)
 
 
 def increment_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -101,12 +66,9 @@ def write_counter_table(counters: DataFrame, root: str) -> str:
     """
     rows = counters.select("row_key", "host", "course_id", "click_count", "counter_table", "day")
     # small days share a file, and large ones are split over tasks
-    return append_attempt(rows.hint("rebalance", "counter_table", "day"), root, ["counter_table", "day"])
+    return append_attempt(rows.hint("rebalance", "counter_table", "day"), root, ["day"], ["counter_table"])
 
 
 def read_counter_table(spark: SparkSession, root: str) -> DataFrame:
     """Stored totals in the counter result layout (latest attempt per day)."""
-    stored = spark.read.schema(TOTALS_SCHEMA).option("basePath", root).parquet(root)
-    return latest_attempts(stored, root, ["day"]).select(
-        "counter_table", "row_key", "day", "course_id", "host", "click_count"
-    )
+    return read_latest(spark, root).select("counter_table", "row_key", "day", "course_id", "host", "click_count")

@@ -17,7 +17,7 @@ from logtide.operators import timeseries as ts
 from logtide.operators import words as wd
 from logtide.sources import streams as src
 from logtide.streaming import words
-from logtide.streaming.clickstream import dedupe_stream
+from logtide.streaming.positions import once_per_position
 
 
 def network_word_count_job(
@@ -93,10 +93,7 @@ def start_topic_batch_counts(
     them and fills intervals without records with 0, since a stream runs no
     batch when nothing arrives.
     """
-    distinct = dedupe_stream(
-        records.select("topic", "kafka_partition", "record_offset", "record_ts"),
-        ["topic", "kafka_partition", "record_offset"],
-    )
+    position = ["topic", "kafka_partition", "record_offset"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         start = (F.floor(F.unix_seconds("record_ts") / seconds) * seconds).alias("start_s")
@@ -104,7 +101,8 @@ def start_topic_batch_counts(
         words.write_batch_output(counts, output_root, batch_id)
 
     return (
-        distinct.writeStream.foreachBatch(handle)
+        records.select(*position, "record_ts")
+        .writeStream.foreachBatch(once_per_position(handle, f"{checkpoint}/positions", position))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": f"{seconds} seconds"}))
         .start()

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtide.operators import blocklist as bl
-from logtide.sinks.versioned import append_attempt
 from logtide.streaming.words import DEFAULT_TRIGGER, write_batch_output
 
 
@@ -23,8 +21,8 @@ def start_blocklist_filter(
     """Drop visits whose visitor is listed; emit the other lines unchanged.
 
     ``visits`` is a stream with ``visit_id`` and ``line``.  The anti join
-    broadcasts the blocked keys while they are small.  Lines without a key go to the quarantine instead of failing the
-    job.  Both outputs are appended per micro-batch (latest attempt wins).
+    broadcasts the blocked keys while they are small.  Lines without a key go to
+    the quarantine instead of failing the job.  Both outputs are appended per micro-batch (latest attempt wins).
     """
     blocked = bl.blocked_keys(blocklist, list_name)
 
@@ -32,7 +30,7 @@ def start_blocklist_filter(
         keyed = bl.key_by_field(batch).persist()
         try:
             rejects = bl.blocklist_rejects(keyed).select("visit_id", "line")
-            append_attempt(rejects.withColumn("batch", F.lit(batch_id).cast("long")), rejects_root, ["batch"])
+            write_batch_output(rejects, rejects_root, batch_id)
             kept = bl.filter_blocklist(keyed, blocked).select("visit_id", "key", "line")
             write_batch_output(kept, kept_root, batch_id)
         finally:

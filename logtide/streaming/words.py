@@ -3,7 +3,7 @@
 Each job takes a streaming DataFrame of words or lines, so the source (a
 socket, a directory, a topic, landed collector events) is the caller's
 choice.  Results go to Parquet folders through ``foreachBatch``, appended under
-``<root>/batch=<id>/attempt=<a>/``: a replayed batch adds a newer attempt
+``<root>/attempt=<a>/batch=<id>/``: a replayed batch adds a newer attempt
 that supersedes its earlier output on read (:func:`read_batches`), so
 nothing is deleted and a replay changes no result.
 """
@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtide.operators import words as wd
-from logtide.sinks.versioned import append_attempt, latest_attempts
+from logtide.sinks.levels import LevelledTable
+from logtide.sinks.versioned import append_attempt, read_latest
 
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
 
 
 def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
     """Append one micro-batch's output as a new attempt of that batch."""
-    append_attempt(df.withColumn("batch", F.lit(batch_id).cast("long")), root, ["batch"])
+    append_attempt(df, root, {"batch": batch_id})
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """Every batch's latest output, with its micro-batch id in ``batch``."""
-    return latest_attempts(spark.read.parquet(root), root, ["batch"])
+    return read_latest(spark, root)
 
 
 def store_batch(root: str) -> Callable[[DataFrame, int], None]:
@@ -76,7 +77,9 @@ def latest_counts(spark: SparkSession, output_root: str, keys: list[str], value:
     return out.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
 
 
-FOLD_STATE = "word string, total long, batch long, attempt string"
+def summed_words(counts: DataFrame) -> DataFrame:
+    """One row per word with the sum of its ``total``."""
+    return counts.groupBy("word").agg(F.sum("total").alias("total"))
 
 
 def start_fold_by_key(
@@ -86,27 +89,25 @@ def start_fold_by_key(
 
     ``words`` has ``batch_id`` and ``word``; batches must arrive in batch id
     order.  Only words present in a batch emit a row for it.  Every micro-batch
-    counts its words first, so a frequent word is one row per batch id, adds
-    the totals that the micro-batch before it left in ``state_root``, and leaves
-    its own there.  A replay reads the same totals and gives the same rows.
+    counts its words first, so a frequent word is one row per batch id, and adds
+    the counts of the micro-batches before it.  It leaves only its own counts in
+    ``state_root``, where they are summed up level by level.  A replay reads the
+    same counts and gives the same rows.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
+        state = LevelledTable(batch.sparkSession, state_root, summed_words)
         counts = wd.count_words(batch, ["batch_id"]).persist()
         try:
-            if number:
-                stored = spark.read.schema(FOLD_STATE).parquet(state_root).where(F.col("batch") == number - 1)
-                earlier = latest_attempts(stored, state_root, ["batch"]).select("word", "total")
-            else:
-                earlier = spark.createDataFrame([], "word string, total long")
+            earlier = state.read(number)
             so_far = Window.partitionBy("word").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-            running = F.sum("word_count").over(so_far) + F.coalesce("total", F.lit(0))
-            folded = counts.join(earlier, "word", "left").select("batch_id", "word", running.alias("running_count"))
-            write_batch_output(folded, output_root, number)
-            added = counts.select("word", F.col("word_count").alias("total"))
-            totals = earlier.unionByName(added).groupBy("word").agg(F.sum("total").alias("total"))
-            write_batch_output(totals, state_root, number)
+            running = F.sum("word_count").over(so_far)
+            if earlier is None:
+                folded = counts.withColumn("running_count", running)
+            else:
+                folded = counts.join(earlier, "word", "left").withColumn("running_count", running + F.coalesce("total", F.lit(0)))
+            write_batch_output(folded.select("batch_id", "word", "running_count"), output_root, number)
+            state.append(summed_words(counts.withColumnRenamed("word_count", "total")), number)
         finally:
             counts.unpersist()
 

@@ -60,6 +60,6 @@ def test_a_half_written_attempt_stays_invisible(spark, scratch_dir):
     sc.write_counter_table(whole, root)
     # what a run leaves that stopped after its first file
     torn = whole.limit(1).withColumn("click_count", F.lit(99).cast("long")).withColumn("attempt", F.lit("z-torn"))
-    torn.write.mode("append").partitionBy("counter_table", "day", "attempt").parquet(root)
+    torn.write.mode("append").partitionBy("attempt", "day", "counter_table").parquet(root)
     got = {r.row_key: r.click_count for r in sc.read_counter_table(spark, root).collect()}
     assert got == {"20240301_1": 5, "20240301_2": 7}

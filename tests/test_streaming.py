@@ -12,6 +12,7 @@ from logtide.sinks import counters as sink_counters
 from logtide.sinks import jdbc
 from logtide.sources import streams as src
 from logtide.streaming import clickstream, words
+from logtide.streaming.positions import once_per_position
 
 NOW = {"availableNow": True}
 LINES_SCHEMA = "batch_id long, value string"
@@ -174,7 +175,7 @@ def test_first_deliveries_count_however_late_they_are(spark, scratch_dir):
         _run(clickstream.start_archive(records, archive, os.path.join(scratch_dir, "ck2"), trigger=NOW))
     totals = {r.row_key: r.click_count for r in sink_counters.increment_totals(spark, counters_root).collect()}
     assert totals == {"20240301_7": 3}
-    assert spark.read.parquet(archive).count() == 3
+    assert clickstream.read_archive(spark, archive).count() == 3
 
 
 def test_blocklist_anti_join_on_a_stream(spark, scratch_dir):
@@ -237,11 +238,9 @@ def test_crash_after_write_then_restart_keeps_totals(spark, scratch_dir):
         if batch_id == 1:
             raise RuntimeError("made-up crash after the batch's files were written")
 
-    deduped = clickstream.dedupe_stream(
-        records().select("topic", "kafka_partition", "record_offset", "record_ts", "value"),
-        clickstream.POSITION,
-    )
-    q = deduped.writeStream.foreachBatch(crash_after_second_write).option("checkpointLocation", ck) \
+    columns = records().select("topic", "kafka_partition", "record_offset", "record_ts", "value")
+    write = once_per_position(crash_after_second_write, f"{ck}/positions", clickstream.POSITION)
+    q = columns.writeStream.foreachBatch(write).option("checkpointLocation", ck) \
         .trigger(availableNow=True).start()
     try:
         q.awaitTermination()
