@@ -28,19 +28,3 @@ def upsert_cells(puts: DataFrame, existing: DataFrame | None = None) -> DataFram
     return source.groupBy(*CELL_KEY).agg(winner).select(
         *CELL_KEY, "w.value", "w.version", "w.put_id"
     )
-
-
-def write_cells(cells: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write cells as a new table clustered and sorted by cell key.
-
-    By default the shuffle-partition setting decides the number of files
-    (AQE coalesces small ones).
-    """
-    clustered = (
-        cells.repartition(partitions, *CELL_KEY) if partitions else cells.repartition(*CELL_KEY)
-    )
-    (
-        clustered
-        .sortWithinPartitions(*CELL_KEY)
-        .write.parquet(path)
-    )

@@ -264,26 +264,23 @@ def crawler_sessions(clicks: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Clicks of one address grouped into sessions.
 
     A click more than ``gap_minutes`` after the address's previous one starts a
-    new session.  Clicks are first summed up per address and minute, which
-    cannot split a session, so even the busiest address gives few rows to order.
+    new session.  Clicks are first summed up per address, minute and course, which
+    cannot split a session, so even the busiest address gives few rows to order,
+    and no row ever holds a whole session.
     """
-    minutes = clicks.groupBy("ip", F.date_trunc("minute", "event_time").alias("minute")).agg(
-        F.min("event_time").alias("first"),
-        F.max("event_time").alias("last"),
-        F.count("*").alias("clicks"),
-        F.collect_set("course_id").alias("courses"),
+    minutes = clicks.groupBy("ip", F.date_trunc("minute", "event_time").alias("minute"), "course_id").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("clicks")
     )
-    order = Window.partitionBy("ip").orderBy("minute")
-    pause = F.col("first") > F.lag("last").over(order) + F.expr(f"interval {gap_minutes} minutes")
+    order = Window.partitionBy("ip").orderBy("minute", "first", "course_id")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.col("first") > F.max("last").over(before) + F.expr(f"interval {gap_minutes} minutes")
     opened = minutes.withColumn("opens", F.coalesce(pause, F.lit(True)).cast("int"))
-    return (
-        opened.withColumn("session", F.sum("opens").over(order))
-        .groupBy("ip", "session")
-        .agg(
-            F.min("first").alias("session_start"),
-            F.max("last").alias("session_end"),
-            F.sum("clicks").alias("clicks"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("courses")))).cast("long").alias("courses"),
-        )
-        .drop("session")
-    )
+    session = F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    spans = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("clicks").alias("clicks")]
+    courses = opened.withColumn("session", session).groupBy("ip", "session", "course_id").agg(*spans)
+    return courses.groupBy("ip", "session").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("clicks").alias("clicks"),
+        F.count("*").alias("courses"),
+    ).drop("session")

@@ -85,6 +85,11 @@ def totals_since_compaction(compacted: DataFrame, counted: DataFrame, newer: Dat
     )
 
 
+def requested(increments: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Increments of the keys that ``lookups`` asks for, so that no others are summed."""
+    return increments.join(lookups.select("counter_table", "row_key").distinct(), ["counter_table", "row_key"], "left_semi")
+
+
 def lookup_counters(lookups: DataFrame, totals: DataFrame) -> DataFrame:
     """Total for each requested (counter_table, row_key), 0 when absent.
 

@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def windowed_counts(
-    words: DataFrame,
-    ts_col: str,
-    length: str,
-    slide: str | None = None,
-    name: str = "word_count",
-) -> DataFrame:
-    """Occurrences per (epoch-aligned window, word); windows are [start, end).
+def interval_micros(spark: SparkSession, interval: str) -> int:
+    """Length of an interval such as ``24 seconds`` in microseconds."""
+    return spark.sql(f"SELECT unix_micros(timestamp'1970-01-01 00:00:00Z' + interval {interval})").first()[0]
+
+
+def pane_length(spark: SparkSession, length: str, slide: str | None = None) -> str:
+    """The longest interval that cuts all windows of a length and slide into whole panes."""
+    shared = gcd(*(interval_micros(spark, i) for i in (length, slide or length)))
+    return f"{shared} microseconds"
+
+
+def pane_counts(words: DataFrame, ts_col: str, pane: str) -> DataFrame:
+    """``pane_start, word, word_count``: occurrences per (epoch-aligned pane, word)."""
+    counts = words.groupBy(F.window(ts_col, pane).alias("pane"), "word").agg(F.count(F.lit(1)).alias("word_count"))
+    return counts.select(F.col("pane.start").alias("pane_start"), "word", "word_count")
 
-    A sliding window expands each row into length/slide windows inside the
-    task, and the partial aggregate combines them before the shuffle.
+
+def added_panes(panes: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+    """Counts per window from those of its panes; windows are [start, end)."""
+    win = F.window("pane_start", length, slide) if slide else F.window("pane_start", length)
+    sums = panes.groupBy(win.alias("w"), "word").agg(F.sum("word_count").alias("word_count"))
+    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "word_count")
+
+
+def windowed_counts(words: DataFrame, ts_col: str, length: str, slide: str | None = None) -> DataFrame:
+    """Occurrences per (epoch-aligned window, word).
+
+    Words are counted per pane first, so an occurrence is not copied into each of
+    its windows: only one row per pane and word is.
     """
-    win = F.window(ts_col, length, slide) if slide else F.window(ts_col, length)
-    return (
-        words.groupBy(win.alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias(name))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "word",
-            name,
-        )
-    )
+    pane = pane_length(words.sparkSession, length, slide)
+    return added_panes(pane_counts(words, ts_col, pane), length, slide)
 
 
 def dense_sequence_counts(

@@ -13,6 +13,7 @@ from logtide.operators import counters as co
 from logtide.operators import reports as rp
 from logtide.plans import access
 from logtide.session import fresh_dir
+from logtide.sinks.cells import apply_puts, read_cells
 from logtide.sinks.counters import read_counter_table, write_counter_table, write_increments
 from logtide.sources.tables import read_table
 
@@ -47,7 +48,8 @@ def scan_counters(
 def lookup_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total for each requested key, 0 when there is none."""
     lookups = read_table(spark, tables_dir, "counter_lookups")
-    return co.lookup_counters(lookups, increment_counters(spark, tables_dir))
+    increments = co.requested(_increments(spark, tables_dir), lookups)
+    return co.lookup_counters(lookups, co.counter_totals(increments))
 
 
 def split_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +146,8 @@ def clickstream_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     counters_path = os.path.join(base, "counters")
     rejects_path = os.path.join(base, "rejects")
     records = read_table(spark, tables_dir, "access_log")
-    parsed = al.dedupe_positions(al.narrow_parse(records)).persist()
+    used = al.narrow_parse(records).where("is_click or reject_reason is not null")
+    parsed = al.dedupe_positions(used).persist()
     try:
         write_counter_table(co.counter_rows(parsed.filter("is_click")), counters_path)
         parsed.filter("reject_reason IS NOT NULL").select(
@@ -163,11 +166,10 @@ def reconcile_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply cell puts (latest version wins), write the cell table, read it back."""
-    cells = cl.upsert_cells(read_table(spark, tables_dir, "cell_puts"))
+    """Apply cell puts (latest version wins) to a stored cell table and read it back."""
     path = fresh_dir(spark, "cells")
-    cl.write_cells(cells, path)
-    return spark.read.parquet(path)
+    apply_puts(read_table(spark, tables_dir, "cell_puts"), path)
+    return read_cells(spark, path)
 
 
 def course_click_report(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logtide.operators import timeseries as ts
 from logtide.operators import words as wd
 from logtide.sinks.levels import LevelledTable
 from logtide.sinks.versioned import append_attempt, read_latest
@@ -65,16 +66,21 @@ def start_running_word_counts(
 
     Keys never expire.  ``update`` mode emits, after every batch, the counts
     that changed; the state itself is checkpointed, so a restarted job
-    carries on from the last committed batch.
+    carries on from the last committed batch.  :func:`stored_counts` gives all counts.
     """
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
     return _start(counts, store_batch(output_root), checkpoint, "update", trigger)
 
 
-def latest_counts(spark: SparkSession, output_root: str, keys: list[str], value: str) -> DataFrame:
-    """The last emitted value per key of an update-mode output folder."""
-    out = read_batches(spark, output_root)
-    return out.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
+def stored_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The present count of every key of a counting job, read from the job's own state.
+
+    Returns the job's grouping columns and ``word_count``.  The cost depends on the
+    number of keys, not on how long the job has been running.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first().operatorId).load(checkpoint)
+    return state.select("key.*", F.col("value.count").alias("word_count"))
 
 
 def summed_words(counts: DataFrame) -> DataFrame:
@@ -124,22 +130,25 @@ def start_window_counts(
     watermark: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Word counts per epoch-aligned window of ``ts_col``, in ``update`` mode.
+    """Word counts for epoch-aligned windows of ``ts_col``; read them with :func:`window_counts`.
 
-    Without a watermark no row is ever dropped for lateness, and window state
-    is kept indefinitely; with one, windows older than the watermark are
-    finalised and their state dropped (rows later than that are dropped).
+    The job keeps and emits counts per pane, the part that windows share, so a row
+    changes one count however many windows overlap.  Without a watermark no row is
+    ever dropped for lateness, and the state is kept for good.  With one, rows are
+    dropped once they are later than the watermark by more than a window's length.
     """
-    src = timed_words.withWatermark(ts_col, watermark) if watermark else timed_words
-    win = F.window(ts_col, length, slide) if slide else F.window(ts_col, length)
-    counts = src.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("word_count"))
-    flat = counts.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "word",
-        "word_count",
-    )
-    return _start(flat, store_batch(output_root), checkpoint, "update", trigger)
+    spark = timed_words.sparkSession
+    if watermark:
+        late = ts.interval_micros(spark, watermark) + ts.interval_micros(spark, length)
+        timed_words = timed_words.withWatermark(ts_col, f"{late} microseconds")
+    counts = ts.pane_counts(timed_words, ts_col, ts.pane_length(spark, length, slide))
+    return _start(counts, store_batch(output_root), checkpoint, "update", trigger)
+
+
+def window_counts(spark: SparkSession, checkpoint: str, length: str, slide: str | None) -> DataFrame:
+    """Present counts per window and word of a job started with the same length and slide."""
+    panes = stored_counts(spark, checkpoint).select(F.col("window.start").alias("pane_start"), "word", "word_count")
+    return ts.added_panes(panes, length, slide)
 
 
 def print_batch(header: str = "Batch", num_rows: int = 20) -> Callable[[DataFrame, int], None]:

@@ -11,7 +11,7 @@ from logtide.operators import words as wd
 from logtide.sinks import counters as sink_counters
 from logtide.sinks import jdbc
 from logtide.sources import streams as src
-from logtide.streaming import clickstream, words
+from logtide.streaming import clickstream, visits, words
 from logtide.streaming.positions import once_per_position
 
 NOW = {"availableNow": True}
@@ -38,7 +38,7 @@ def test_running_counts_carry_on_after_restart(spark, scratch_dir):
     _run(words.start_running_word_counts(wd.tokens(_lines(spark, landed)), out, ck, NOW))
     _land(spark, landed, 2, [(3, "y z")])
     _run(words.start_running_word_counts(wd.tokens(_lines(spark, landed)), out, ck, NOW))
-    got = dict(words.latest_counts(spark, out, ["word"], "word_count").collect())
+    got = dict(words.stored_counts(spark, ck).collect())
     assert got == {"a": 2, "b": 1, "x": 3, "y": 2, "z": 1}
 
 
@@ -64,7 +64,7 @@ def test_sliding_window_example(spark, scratch_dir):
     _land(spark, landed, 1, [(t(25), "y")], schema)
     stream = src.read_landed_stream(spark, landed, schema + ", chunk int", 1)
     _run(words.start_window_counts(stream, "ts", "24 seconds", "8 seconds", out, ck, trigger=NOW))
-    rows = words.latest_counts(spark, out, ["window_end", "word"], "word_count").collect()
+    rows = words.window_counts(spark, ck, "24 seconds", "8 seconds").collect()
     got = {(int((r.window_end - dt.datetime(1970, 1, 1)).total_seconds()), r.word): r.word_count for r in rows}
     assert got == {
         (8, "x"): 2, (16, "x"): 3, (24, "x"): 3, (32, "x"): 1,
@@ -125,10 +125,10 @@ def test_accumulate_jdbc_applies_a_batch_once(spark, scratch_dir):
     batch = spark.createDataFrame([("x", 2), ("it's", 1)], "word string, wordcount long")
     write(batch, 0)
     write(batch, 0)
-    got = {r.word: r.wordcount for r in jdbc.read_table(spark, url, "totals").collect()}
+    got = {r.word: r.wordcount for r in jdbc.read_totals(spark, url, "totals").collect()}
     assert got == {"x": 2, "it's": 1}
     write(spark.createDataFrame([("x", 3)], "word string, wordcount long"), 1)
-    assert {r.word: r.wordcount for r in jdbc.read_table(spark, url, "totals").collect()} == {"x": 5, "it's": 1}
+    assert {r.word: r.wordcount for r in jdbc.read_totals(spark, url, "totals").collect()} == {"x": 5, "it's": 1}
 
 
 def test_append_jdbc_keeps_each_batch(spark, scratch_dir):
@@ -137,7 +137,7 @@ def test_append_jdbc_keeps_each_batch(spark, scratch_dir):
     write = jdbc.append_writer(url, "wordcount")
     write(spark.createDataFrame([("x", 2)], "word string, wordcount long"), 0)
     write(spark.createDataFrame([("x", 3)], "word string, wordcount long"), 1)
-    rows = jdbc.read_table(spark, url, "wordcount").collect()
+    rows = jdbc.read_words(spark, url, "wordcount").collect()
     assert sorted((r.word, r.wordcount) for r in rows) == [("x", 2), ("x", 3)]
     assert len({r.id for r in rows}) == 2
 
@@ -157,9 +157,9 @@ def test_words_of_any_length_reach_both_relational_sinks(spark, scratch_dir):
     write = jdbc.accumulate_writer(url, "totals", ck)
     write(batch, 0)
     write(batch, 1)
-    assert {r.word: r.wordcount for r in jdbc.read_table(spark, url, "wordcount").collect()} == words_seen
+    assert {r.word: r.wordcount for r in jdbc.read_words(spark, url, "wordcount").collect()} == words_seen
     doubled = {word: 2 * n for word, n in words_seen.items()}
-    assert {r.word: r.wordcount for r in jdbc.read_table(spark, url, "totals").collect()} == doubled
+    assert {r.word: r.wordcount for r in jdbc.read_totals(spark, url, "totals").collect()} == doubled
 
 
 def test_first_deliveries_count_however_late_they_are(spark, scratch_dir):
@@ -191,6 +191,17 @@ def test_blocklist_anti_join_on_a_stream(spark, scratch_dir):
     assert [tuple(r) for r in spark.sql("SELECT * FROM kept_visits").collect()] == [(3, "20190507,ww")]
 
 
+def test_a_blocklist_that_names_everybody_leaves_no_rows(spark, scratch_dir):
+    landed, kept, rejects, ck = (os.path.join(scratch_dir, p) for p in ("in", "kept", "rejects", "ck"))
+    schema = "visit_id long, line string"
+    _land(spark, landed, 0, [(1, "20190507,zs")], schema)
+    blocked = spark.createDataFrame([("zs", "visitors")], "entry string, list_name string")
+    stream = src.read_landed_stream(spark, landed, schema + ", chunk int", 1)
+    _run(visits.start_blocklist_filter(stream, blocked, kept, rejects, ck, trigger=NOW))
+    for root in (kept, rejects):
+        assert words.read_batches(spark, root).select("visit_id", "line").count() == 0
+
+
 def test_filtered_word_counts_tally(spark, scratch_dir):
     landed, counts, tally, ck = (os.path.join(scratch_dir, p) for p in ("in", "counts", "tally", "ck"))
     _land(spark, landed, 0, [(1, "a x x")])

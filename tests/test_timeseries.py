@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+from collections import Counter
+
+import pytest
 
 from logtide.operators import timeseries as ts
 
@@ -22,3 +26,14 @@ def test_dense_sequence_fills_gaps_and_handles_empty_input(spark):
     assert got == [(10, 2), (15, 0), (20, 0), (25, 1)]
     empty = spark.createDataFrame([], "s long, n long")
     assert ts.dense_sequence_counts(spark, empty, "s", "n").count() == 0
+
+
+@pytest.mark.parametrize("length,slide", [(24, 8), (25, 10), (7, 7), (9, 2)])
+def test_panes_add_up_to_windows(spark, length, slide):
+    times = [0, 1, 1, 7, 8, 23, 24, 25, 60, 61]
+    words = spark.createDataFrame([(dt.datetime(1970, 1, 1) + dt.timedelta(seconds=t), "ab"[t % 2]) for t in times], "ts timestamp, word string")
+    rows = ts.windowed_counts(words, "ts", f"{length} seconds", f"{slide} seconds").collect()
+    found = {(int((r.window_start - dt.datetime(1970, 1, 1)).total_seconds()), r.word): r.word_count for r in rows}
+    want = Counter((start, "ab"[t % 2]) for t in times for start in range(-5 * slide * length, 70, slide) if start <= t < start + length)
+    assert found == dict(want)
+    assert all((r.window_end - r.window_start).total_seconds() == length for r in rows)

@@ -66,3 +66,11 @@ def test_batches_are_printed_under_a_header(spark, capsys):
     words.print_batch("Time batch", 1)(spark.createDataFrame([("x", 2)], "word string, word_count long"), 7)
     printed = capsys.readouterr().out
     assert "Time batch: 7" in printed and "|x   |2         |" in printed
+
+
+def test_only_requested_keys_are_summed(spark):
+    schema = "counter_table string, writer_id string, batch_id long, row_key string, amount long, written_ts timestamp"
+    rows = [("t", "w", 1, key, 2, dt.datetime(2024, 3, 1)) for key in ("a", "b")]
+    lookups = spark.createDataFrame([(1, "t", "a"), (2, "t", "a"), (3, "t", None)], "lookup_id int, counter_table string, row_key string")
+    wanted = counters.requested(spark.createDataFrame(rows, schema), lookups)
+    assert [r.row_key for r in wanted.collect()] == ["a"]
