@@ -37,9 +37,9 @@ def row_key_course_id(key: Column | str) -> Column:
 def row_key_host(key: Column | str) -> Column:
     """Text between the first and the last ``_`` (may contain ``_``).
 
-    Null when the key has no ``_``; empty when it has exactly one.
+    Empty when the key has fewer than two ``_``.
     """
     c = _col(key)
     first = F.instr(c, "_")
     last = F.length(c) - F.instr(F.reverse(c), "_") + 1
-    return F.when(first > 0, F.substring(c, first + 1, F.greatest(last - first - 1, F.lit(0))))
+    return F.when(first == 0, "").otherwise(F.substring(c, first + 1, F.greatest(last - first - 1, F.lit(0))))

@@ -24,6 +24,7 @@ from logtide.functions.logfields import (
     split_keep_leading,
     strict_int,
 )
+from logtide.functions.pseudonyms import pseudonym
 
 POSITION = ["topic", "kafka_partition", "record_offset"]
 
@@ -183,12 +184,27 @@ def parse_access_logs(
     names input columns to carry, such as ``record_ts``.  Only the position
     and these columns are shuffled by the dedupe, so callers that need two
     columns do not ship whole log lines.  Malformed records are never
-    returned; see :func:`access_log_rejects`.
+    returned; :func:`sorted_log` gives both from one parse.
     """
     keep = [*POSITION, *(columns or CLICK_COLUMNS), *(extra or [])]
     return dedupe_positions(click_rows(records).select(*keep))
 
 
+def sorted_log(records: DataFrame) -> DataFrame:
+    """Distinct clicks and rejects from one parse, told apart by ``outcome`` (``click`` or ``rejected``).
+
+    Clicks have the click columns, rejects have ``value`` and ``reject_reason``, and
+    the other columns are null.
+    """
+    parsed = with_parsed_fields(records).where("is_click or reject_reason is not null")
+    ct = compact_time(F.col("log_time"), F.col("event_time"))
+    staged = parsed.withColumn("compact_time", ct).withColumn("day", F.substring("compact_time", 1, 8))
+    clicks = [F.when(F.col("is_click"), F.col(c)).alias(c) for c in CLICK_COLUMNS]
+    line = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    outcome = F.when(F.col("is_click"), "click").otherwise("rejected").alias("outcome")
+    return dedupe_positions(staged.select(*POSITION, outcome, *clicks, line, "reject_reason"))
+
+
 def access_log_rejects(records: DataFrame) -> DataFrame:
     """Quarantine rows: distinct records failing a check, with the first reason."""
     parsed = with_parsed_fields(records).filter(F.col("reject_reason").isNotNull())
@@ -257,3 +273,32 @@ def referred_clicks(clicks: DataFrame) -> DataFrame:
         referrer_host(F.col("referrer")).alias("host"),
         "course_id",
     ).filter(F.col("host").isNotNull())
+
+
+def page_views(records: DataFrame) -> DataFrame:
+    """Accepted records of the three steps to a lesson: ip, day, event_time and step.
+
+    The course list, a course page (any click) and a lesson page count; copies of
+    a record are left in.
+    """
+    parsed = with_parsed_fields(records).where("reject_reason is null")
+    step = (
+        F.when(F.col("is_click"), "course")
+        .when(F.substring_index("url", "?", 1) == "/course/list", "list")
+        .when(F.col("url").startswith("/learn/"), "lesson")
+    )
+    ct = compact_time(F.col("log_time"), F.col("event_time"))
+    return parsed.select("ip", F.substring(ct, 1, 8).alias("day"), "event_time", step.alias("step")).where("step is not null")
+
+
+def pseudonymized_log(records: DataFrame, secret: str) -> DataFrame:
+    """Distinct records with pseudonyms for the client address in the key and the line.
+
+    The address is the line's text before its first tab; the rest stays as it is.
+    """
+    address = F.substring_index("value", "\t", 1)
+    rest = F.substr("value", F.length(address) + 1)
+    line = F.concat(pseudonym(address, secret), rest)
+    return dedupe_positions(
+        records.select(*POSITION, "record_ts", pseudonym(F.col("record_key"), secret).alias("record_key"), line.alias("value"))
+    )

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtide.functions.rowkeys import row_key_course_id, row_key_day, row_key_host
+from logtide.operators.counters import COURSE_TABLE, REFERRER_TABLE
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 
 
@@ -28,3 +31,28 @@ def upsert_cells(puts: DataFrame, existing: DataFrame | None = None) -> DataFram
     return source.groupBy(*CELL_KEY).agg(winner).select(
         *CELL_KEY, "w.value", "w.version", "w.put_id"
     )
+
+
+def counts_in_cells(cells: DataFrame) -> DataFrame:
+    """The click counts among ``cells`` as counter rows, each with an ``outcome``.
+
+    Cells of the column ``info:click_count`` are ``imported`` unless their key
+    (``bad_key``) or value (``bad_value``) is no counter's; the counter's columns are
+    null then.
+    """
+    key = F.col("row_key")
+    course_id, day, count = row_key_course_id(key), row_key_day(key), F.col("value").try_cast("bigint")
+    good_key = key.contains("_") & day.rlike(r"\A[0-9]{8}\z") & course_id.isNotNull()
+    good_value = F.col("value").rlike(r"\A[0-9]+\z") & count.isNotNull()
+    outcome = F.when(~good_key, "bad_key").when(F.coalesce(good_value, F.lit(False)), "imported").otherwise("bad_value")
+    by_referrer = key.rlike("_[^_]*_")
+    rows = cells.where("family = 'info' and qualifier = 'click_count'").withColumn("outcome", outcome)
+    found = lambda value: F.when(F.col("outcome") == "imported", value)
+    return rows.select(
+        "row_key", "value", "outcome",
+        found(F.when(by_referrer, REFERRER_TABLE).otherwise(COURSE_TABLE)).alias("counter_table"),
+        found(day).alias("day"),
+        found(F.when(by_referrer, row_key_host(key))).alias("host"),
+        found(course_id).alias("course_id"),
+        found(count).alias("click_count"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.rowkeys import row_key_course_id, row_key_host
+from logtide.functions.rowkeys import row_key_course_id, row_key_day, row_key_host
 from logtide.operators.counters import COURSE_TABLE, REFERRER_TABLE
 
 
@@ -106,3 +106,25 @@ def clicks_by_category(daily: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("click_count").alias("click_count"),
         F.count(F.lit(1)).alias("courses"),
     )
+
+
+def outdated_reports(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Course reports of the days on which some total differs from the published one.
+
+    ``totals`` has counter_table, row_key, compacted_count (what was published last)
+    and click_count (what is right now).  All keys of such a day have a row, with
+    their share of the day's clicks in percent.
+    """
+    keyed = totals.where((F.col("counter_table") == COURSE_TABLE) & F.col("row_key").contains("_")).select(
+        "row_key",
+        row_key_day("row_key").alias("day"),
+        row_key_course_id("row_key").alias("course_id"),
+        F.col("compacted_count").alias("published_value"),
+        F.col("click_count").alias("value"),
+    ).where("course_id is not null")
+    days = keyed.groupBy("day").agg(F.sum("value").alias("day_value"), F.max(F.col("value") != F.col("published_value")).alias("outdated"))
+    names = catalog.select("course_id", F.col("course_name").alias("name"))
+    share = F.when(F.col("day_value") != 0, 100.0 * F.col("value") / F.col("day_value"))
+    return keyed.join(days.where("outdated"), "day").join(names, "course_id", "left").select(
+        "row_key", "day", "course_id", "name", "published_value", "value", share.alias("share_pct")
+    )

@@ -12,7 +12,7 @@ task folds the hot words before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8, split_lines, split_tokens, trim_control
@@ -161,3 +161,30 @@ def filtered_token_tally(events: DataFrame, listed: DataFrame) -> DataFrame:
     """
     lines = distinct_events(events, ["batch_id", "body"]).select("batch_id", decode_utf8("body").alias("value"))
     return token_tally(flagged_word_counts(lines, listed))
+
+
+def trending_words(events: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words of each hour that rose most against the 24 hours before.
+
+    A message counts once for each of its words, in the hour in which it was sent.
+    The expected number of messages is the word's share in the 24 hours before,
+    applied to the hour's messages.  Ranks compare whole numbers, so rounding
+    plays no part.
+    """
+    hour = F.floor(F.unix_seconds("sent_ts") / 3600).alias("hour")
+    sent = distinct_events(events, ["sent_ts", "body"]).where("body is not null").select(hour, "body")
+    words = sent.select("hour", F.explode(F.array_distinct(split_tokens(decode_utf8("body")))).alias("word"))
+    day_before = lambda window: window.orderBy("hour").rangeBetween(-24, -1)
+    # one row per hour is few enough for one task
+    hours = sent.groupBy("hour").agg(F.count("*").alias("hour_messages"))
+    hours = hours.withColumn("day_messages", F.sum("hour_messages").over(day_before(Window.partitionBy())))
+    counts = words.groupBy("hour", "word").agg(F.count("*").alias("messages"))
+    known = counts.withColumn("earlier", F.coalesce(F.sum("messages").over(day_before(Window.partitionBy("word"))), F.lit(0)))
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    rise = whole("messages") * whole("day_messages") - whole("earlier") * whole("hour_messages")
+    rising = known.join(hours.where("day_messages > 0"), "hour").withColumn("rise", rise).where("rise > 0")
+    order = Window.partitionBy("hour").orderBy(F.desc("rise"), "word")
+    return rising.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "rank", "word", "messages",
+        (F.col("earlier") * F.col("hour_messages") / F.col("day_messages")).alias("expected"),
+    )

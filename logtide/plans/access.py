@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +56,15 @@ def dedupe_redelivered_records(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def parse_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed course clicks of the access log."""
-    return _clicks(spark, tables_dir)
+    """Typed course clicks of the access log; malformed lines are set aside beside them.
+
+    Both come from one parse and are stored by outcome, so that the quarantine is the
+    partition ``outcome=rejected``.
+    """
+    path = fresh_dir(spark, "parsed-log")
+    parsed = al.sorted_log(_records(spark, tables_dir))
+    parsed.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path).where("outcome = 'click'").select(*al.POSITION, *al.CLICK_COLUMNS)
 
 
 def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,3 +295,39 @@ def course_click_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = alerts.course_click_alerts(daily_course_clicks(spark, tables_dir))
     judged.write.partitionBy("alert").parquet(path)
     return spark.read.schema(judged.schema).parquet(path)
+
+
+def related_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listed course, the five whose same-day visitors overlap most with its own."""
+    return visitors.related_courses(_clicks(spark, tables_dir, ["ip", "day", "course_id"]), _catalog(spark, tables_dir))
+
+
+def course_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each day's visitors go from the course list to a course and on to a lesson."""
+    return visitors.course_funnel(al.page_views(_records(spark, tables_dir)))
+
+
+def crawler_free_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each course's daily clicks with and without those of crawlers.
+
+    The clicks are parsed once and stored, as are the crawlers' addresses, which
+    other reports can leave out as well.
+    """
+    base = fresh_dir(spark, "crawlers")
+    clicks = _clicks(spark, tables_dir, ["ip", "event_time", "day", "course_id"])
+    clicks.write.parquet(f"{base}/clicks")
+    clicks = spark.read.schema(clicks.schema).parquet(f"{base}/clicks")
+    visitors.crawler_addresses(clicks).write.parquet(f"{base}/addresses")
+    return visitors.crawler_free_clicks(clicks, spark.read.schema("ip string").parquet(f"{base}/addresses"))
+
+
+def pseudonymized_log(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """The access log with pseudonyms instead of client addresses, written as a table.
+
+    Without a ``secret`` each run makes up its own, so that its pseudonyms match
+    no other run's.
+    """
+    path = fresh_dir(spark, "pseudonymized-log")
+    masked = al.pseudonymized_log(_records(spark, tables_dir), secret or secrets.token_hex(32))
+    masked.write.parquet(path)
+    return spark.read.schema(masked.schema).parquet(path)

@@ -315,3 +315,58 @@ SELECT strftime(d, '%Y%m%d') AS day, course_id, click_count, expected,
 FROM sums
 """
 )
+
+# The five listed courses that share most visits (address and day) with each course.
+RELATED_COURSES = (
+    "WITH visits AS (SELECT DISTINCT ip, day, course_id FROM (" + CLICKS + ") JOIN course_catalog USING (course_id)), "
+    """
+sizes AS (SELECT course_id, count(*) AS n FROM visits GROUP BY course_id),
+pairs AS (
+  SELECT a.course_id, b.course_id AS related_course_id, count(*) AS shared_visits
+  FROM visits a JOIN visits b ON a.ip = b.ip AND a.day = b.day AND a.course_id <> b.course_id GROUP BY ALL
+), judged AS (
+  SELECT p.*, p.shared_visits / (s.n + r.n - p.shared_visits) AS similarity
+  FROM pairs p JOIN sizes s ON s.course_id = p.course_id JOIN sizes r ON r.course_id = p.related_course_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY course_id ORDER BY similarity DESC, related_course_id)::INTEGER AS rank FROM judged
+)
+SELECT r.course_id, rank, related_course_id, c.course_name AS related_name, shared_visits, similarity
+FROM ranked r JOIN course_catalog c ON c.course_id = related_course_id WHERE rank <= 5
+"""
+)
+
+# Visits that view the course list, then a course page, then a lesson.
+COURSE_FUNNEL = (
+    "WITH views AS (SELECT ip, day, event_time, is_click, url LIKE '/learn/%' AS is_lesson, "
+    "split_part(url, '?', 1) = '/course/list' AS is_list FROM (" + PARSED_ACCESS_LOG + ") WHERE reject_reason IS NULL), "
+    """
+lists AS (SELECT ip, day, min(event_time) AS listed FROM views WHERE is_list GROUP BY ALL),
+courses AS (
+  SELECT ip, day, min(event_time) AS opened FROM views JOIN lists USING (ip, day)
+  WHERE is_click AND event_time >= listed GROUP BY ALL
+), lessons AS (
+  SELECT DISTINCT ip, day, true AS learnt FROM views JOIN courses USING (ip, day) WHERE is_lesson AND event_time >= opened
+)
+SELECT day, count(*) AS list_visits, count(opened) AS course_visits, count(learnt) AS lesson_visits,
+       count(learnt) / count(*) AS completion
+FROM lists LEFT JOIN courses USING (ip, day) LEFT JOIN lessons USING (ip, day) GROUP BY day
+"""
+)
+
+# Clicks of addresses with a session on ten or more courses, and of all others.
+CRAWLER_FREE_CLICKS = (
+    "WITH clicks AS (" + CLICKS + "), "
+    """
+paused AS (
+  SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE, true) AS opens
+  FROM clicks WINDOW w AS (PARTITION BY ip ORDER BY event_time)
+), sessions AS (
+  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY ip ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM paused
+), crawlers AS (
+  SELECT DISTINCT ip FROM (SELECT ip FROM sessions GROUP BY ip, session HAVING count(DISTINCT course_id) >= 10)
+)
+SELECT day, course_id, count(*) AS click_count, count(*) FILTER (ip IN (FROM crawlers)) AS crawler_clicks,
+       count(*) FILTER (ip NOT IN (FROM crawlers)) AS human_clicks
+FROM clicks GROUP BY day, course_id
+"""
+)

@@ -15,6 +15,7 @@ from logtide.plans import access
 from logtide.session import fresh_dir
 from logtide.sinks.cells import apply_puts, read_cells
 from logtide.sinks.counters import read_counter_table, write_counter_table, write_increments
+from logtide.sinks.versioned import append_attempt
 from logtide.sources.tables import read_table
 
 # The dashboard's day and month.
@@ -98,19 +99,53 @@ def compacted_counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.totals_since_compaction(totals, amounts, increments.where(F.col("written_ts") >= cutoff))
 
 
-def reprocess_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reprocess_rejects(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Mends rejected log records, adds their clicks to the counters and keeps the rest.
 
-    The clicks are stored as one batch of their own writer, so a second run
-    replaces them and adds nothing.  Records that still fail stay in the quarantine,
-    the partition ``outcome=rejected`` of the stored results.
+    ``store`` is the folder of the click counters (``counters``), whose readers see
+    the clicks at once, and of the quarantine (``quarantine``); by default a new one.
+    The clicks are one batch of their own writer, so a second run replaces them and
+    adds nothing.
     """
-    base = fresh_dir(spark, "repaired-rejects")
+    store = store or fresh_dir(spark, "repaired-rejects")
     repaired = al.reprocess_rejects(al.access_log_rejects(read_table(spark, tables_dir, "access_log")))
-    repaired.write.partitionBy("outcome").parquet(f"{base}/records")
-    stored = spark.read.schema(repaired.schema).parquet(f"{base}/records")
-    write_increments(co.counter_rows(stored.where("outcome = 'click'")), f"{base}/counters", "reject-repair", 0)
-    return stored.select(*al.POSITION, "outcome", "day", "course_id", "reject_reason")
+    path = fresh_dir(spark, "repaired-records")
+    repaired.write.parquet(path)
+    repaired = spark.read.schema(repaired.schema).parquet(path)
+    write_increments(co.counter_rows(repaired.where("outcome = 'click'")), f"{store}/counters", "reject-repair", 0)
+    append_attempt(repaired.where("outcome = 'rejected'").select(*al.POSITION, "value", "reject_reason"), f"{store}/quarantine", {"run": "reject-repair"})
+    return repaired.select(*al.POSITION, "outcome", "day", "course_id", "reject_reason")
+
+
+def import_counter_cells(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Moves the click counts of the old cell table into the click counters.
+
+    ``store`` is as in :func:`reprocess_rejects`; cells without a valid count go to
+    its ``bad_cells``.  A second run replaces what the first one added.
+    """
+    store = store or fresh_dir(spark, "cell-import")
+    found = cl.counts_in_cells(cl.upsert_cells(read_table(spark, tables_dir, "cell_puts")))
+    path = fresh_dir(spark, "counts-in-cells")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    write_increments(found.where("outcome = 'imported'"), f"{store}/counters", "cell-import", 0)
+    append_attempt(found.where("outcome <> 'imported'").select("row_key", "value", "outcome"), f"{store}/bad_cells", {"run": "cell-import"})
+    return found
+
+
+def refresh_daily_reports(spark: SparkSession, tables_dir: str, reports_root: str | None = None) -> DataFrame:
+    """Reissues the course reports of days whose totals changed since the last compaction.
+
+    Reports are stored by day under ``reports_root`` (by default a new folder), where
+    those of outdated days are replaced and all others stay.  Returns the reissued ones.
+    """
+    root = reports_root or fresh_dir(spark, "daily-reports")
+    reports = rp.outdated_reports(compacted_counter_totals(spark, tables_dir), _catalog(spark, tables_dir))
+    path = fresh_dir(spark, "outdated-reports")
+    reports.write.parquet(path)
+    reports = spark.read.schema(reports.schema).parquet(path)
+    append_attempt(reports, root, ["day"])
+    return reports
 
 
 def replayed_counter_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

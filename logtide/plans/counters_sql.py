@@ -35,7 +35,7 @@ _COURSE_ID = (
 )
 
 _HOST = (
-    "CASE WHEN strpos(row_key, '_') = 0 THEN NULL "
+    "CASE WHEN strpos(row_key, '_') = 0 THEN '' "
     "ELSE substr(row_key, strpos(row_key, '_') + 1, "
     "greatest(length(row_key) - strpos(reverse(row_key), '_') + 1 - strpos(row_key, '_') - 1, 0)) END"
 )
@@ -138,3 +138,38 @@ old AS (
 SELECT now.counter_table, now.row_key, coalesce(old.n, 0)::BIGINT AS compacted_count, now.n::BIGINT AS click_count
 FROM now LEFT JOIN old USING (counter_table, row_key)
 """
+
+# Valid and invalid click counts among the winning cells.
+IMPORT_COUNTER_CELLS = (
+    "WITH cells AS (SELECT row_key, value, " + _COURSE_ID + " AS c, " + _HOST + " AS h, split_part(row_key, '_', 1) AS d, "
+    "len(row_key) - len(replace(row_key, '_', '')) AS marks FROM (" + UPSERT_CELLS + ") "
+    "WHERE family = 'info' AND qualifier = 'click_count'), "
+    """
+judged AS (
+  SELECT *, CASE WHEN marks = 0 OR NOT regexp_full_match(d, '[0-9]{8}') OR c IS NULL THEN 'bad_key'
+                 WHEN regexp_full_match(value, '[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'imported'
+                 ELSE 'bad_value' END AS outcome
+  FROM cells
+)
+SELECT row_key, value, outcome,
+       CASE WHEN outcome = 'imported' THEN CASE WHEN marks > 1 THEN 'course_search_clickcount' ELSE 'course_clickcount' END END AS counter_table,
+       CASE WHEN outcome = 'imported' THEN d END AS day,
+       CASE WHEN outcome = 'imported' AND marks > 1 THEN h END AS host,
+       CASE WHEN outcome = 'imported' THEN c END AS course_id,
+       CASE WHEN outcome = 'imported' THEN TRY_CAST(value AS BIGINT) END AS click_count
+FROM judged
+"""
+)
+
+# Reports of days with a total that changed since the compaction.
+REFRESH_DAILY_REPORTS = (
+    "WITH keyed AS (SELECT row_key, split_part(row_key, '_', 1) AS day, " + _COURSE_ID + " AS course_id, "
+    "compacted_count AS published_value, click_count AS value FROM (" + COMPACTED_COUNTER_TOTALS + ") "
+    "WHERE counter_table = 'course_clickcount' AND strpos(row_key, '_') > 0), "
+    """
+known AS (SELECT * FROM keyed WHERE course_id IS NOT NULL),
+days AS (SELECT day, sum(value) AS total FROM known GROUP BY day HAVING bool_or(value <> published_value))
+SELECT row_key, day, course_id, c.course_name AS name, published_value, value, 100 * value / nullif(total, 0) AS share_pct
+FROM known JOIN days USING (day) LEFT JOIN course_catalog c USING (course_id)
+"""
+)

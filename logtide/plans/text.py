@@ -175,3 +175,8 @@ def fold_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agent_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods of over 30 minutes in which a log-forwarding agent sent nothing."""
     return alerts.agent_outages(_events(spark, tables_dir))
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each hour that rose most against the 24 hours before."""
+    return wd.trending_words(_events(spark, tables_dir))

@@ -126,7 +126,7 @@ def test_row_key_parts(spark):
     keys = ["20240311_131", "20240311_my_host.example_131", "20240311_h_x", "nokey"]
     assert _one(spark, row_key_day("s"), keys) == ["20240311", "20240311", "20240311", "nokey"]
     assert _one(spark, row_key_course_id("s"), keys) == [131, 131, None, None]
-    assert _one(spark, row_key_host("s"), keys) == ["", "my_host.example", "h", None]
+    assert _one(spark, row_key_host("s"), keys) == ["", "my_host.example", "h", ""]
 
 
 BASE = '10.0.0.1\t2024-01-01 23:59:59\t"GET /class/131.html HTTP/1.1"\t200\t-'

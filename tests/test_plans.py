@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from logtide.operators import access_log as al
 from logtide.plans import access, counters, text, visits
 from logtide.sinks.counters import read_counter_table
+from logtide.sources.tables import read_table
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -70,3 +72,13 @@ def test_day_partitions_are_pruned(spark, scratch_dir):
     plan = plan_text(one_day)
     assert "PartitionFilters: [isnotnull(day" in plan and "20240311" in plan
     assert one_day.count() > 0
+
+
+def test_rejects_are_stored_beside_the_clicks(spark):
+    records = read_table(spark, data_dir("odd"), "access_log")
+    both = al.sorted_log(records).persist()
+    rejects = both.where("outcome = 'rejected'").select(*al.POSITION, "value", "reject_reason")
+    clicks = both.where("outcome = 'click'").select(*al.POSITION, *al.CLICK_COLUMNS)
+    for found, want in ((rejects, al.access_log_rejects(records)), (clicks, al.parse_access_logs(records))):
+        assert found.count() == want.count() > 0 and found.exceptAll(want).count() == 0
+    both.unpersist()

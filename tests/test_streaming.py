@@ -202,6 +202,21 @@ def test_a_blocklist_that_names_everybody_leaves_no_rows(spark, scratch_dir):
         assert words.read_batches(spark, root).select("visit_id", "line").count() == 0
 
 
+def test_words_of_files_that_arrive_in_a_directory(spark, scratch_dir):
+    from logtide.streaming import jobs
+
+    landed, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    os.makedirs(landed)
+    for name, text in (("one.txt", "a b a\n\nc"), ("two.txt", "a")):
+        with open(os.path.join(landed, name), "w") as file:
+            file.write(text)
+        query = jobs.file_word_count_job(spark, landed, ck, out, "0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    found = {(r.batch_id, r.word): r.word_count for r in words.read_batches(spark, out).collect()}
+    assert found == {(0, "a"): 2, (0, "b"): 1, (0, "c"): 1, (0, ""): 1, (1, "a"): 1}
+
+
 def test_filtered_word_counts_tally(spark, scratch_dir):
     landed, counts, tally, ck = (os.path.join(scratch_dir, p) for p in ("in", "counts", "tally", "ck"))
     _land(spark, landed, 0, [(1, "a x x")])
