@@ -25,10 +25,15 @@ WINDOW_BYTES = 256
 #: Filter widths in bytes, with FILTERS filters each.
 WIDTHS = (2, 3, 4)
 FILTERS = 8
+#: Characters that may be letters; numbers such as fractions are among them, so ``has_letter`` looks again.
 LETTER = re.compile(r"[^\W\d_]")
 BLANKS = bytes.maketrans(b"\t\n\r\x00", b"    ")
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def byte_windows(text: str) -> np.ndarray:
     """Rows of WINDOW_BYTES bytes that cover the whole text, the last one padded with spaces."""
     raw = b" " + text.encode("utf-8", "replace").lower().translate(BLANKS) + b" "
@@ -114,17 +119,19 @@ def train_network(
     return net
 
 
-def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windows_per_text: int = 2) -> ByteNetwork:
+def fit_language_model(
+    labelled: DataFrame, texts_per_language: int = 600, windows_per_text: int = 2, max_languages: int = 200
+) -> ByteNetwork:
     """A network trained on a bounded sample of ``text`` and ``lang``.
 
     ``labelled`` also has ``doc_id``, which only picks the sample: the
     ``texts_per_language`` texts of each language that come first in hash order,
-    and evenly spread windows of each.  A repeated ``doc_id`` gives one text.
+    and evenly spread windows of each.  A repeated ``doc_id`` gives one text.  At most
+    ``max_languages`` are learnt, those with most texts, so stray labels don't matter.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     named = labelled.where("lang is not null and text is not null")
-    # a model has few languages, so their sizes can go to every task
-    sizes = named.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size"))
+    sizes = named.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("size")).orderBy(F.desc("size"), "lang").limit(max_languages)
     early = named.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(in_reach("doc_id", texts_per_language, F.col("size")))
     early = early.select("doc_id", "lang").distinct()
     chosen = early.select("doc_id", "lang", F.row_number().over(order).alias("turn")).where(F.col("turn") <= texts_per_language)
@@ -135,7 +142,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 600, windo
         for batch in batches:
             langs, pieces = [], []
             for text, lang in zip(batch.column("text"), batch.column("lang")):
-                if LETTER.search(text.as_py()):
+                if has_letter(text.as_py()):
                     own = byte_windows(text.as_py())
                     for i in np.unique(np.linspace(0, len(own) - 1, windows_per_text).astype(int)):
                         langs.append(lang.as_py())
@@ -165,7 +172,7 @@ def judge_texts(
         owners.clear()
 
     for i, text in enumerate(texts):
-        if model.languages and text.is_valid and LETTER.search(text.as_py()):
+        if model.languages and text.is_valid and has_letter(text.as_py()):
             own = byte_windows(text.as_py())
             for start in range(0, len(own), batch_windows):
                 part = own[start : start + batch_windows]

@@ -35,8 +35,12 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
-#: Further licences by id and the names that short notices call them.
+#: Licences by id and the names that short notices call them.
 NAMES = (
+    ("Apache-2.0", "Apache License, Version 2.0"), ("Apache-2.0", "Apache License 2.0"), ("MIT", "MIT License"),
+    ("GPL-2.0", "GNU General Public License, version 2"), ("GPL-3.0", "GNU General Public License, version 3"),
+    ("GPL-2.0", "GPLv2"), ("GPL-3.0", "GPLv3"), ("LGPL-3.0", "LGPLv3"), ("AGPL-3.0", "AGPLv3"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3"), ("MPL-2.0", "Mozilla Public License, version 2.0"),
     ("Apache-1.1", "Apache License, Version 1.1"), ("GPL-1.0", "GNU General Public License, version 1"),
     ("LGPL-2.0", "GNU Library General Public License, version 2"), ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
     ("AGPL-3.0", "GNU Affero General Public License, version 3"), ("MPL-1.1", "Mozilla Public License, version 1.1"),
@@ -49,12 +53,39 @@ NAMES = (
             ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
             ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
         )
-        for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+        for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
     ),
 )
+CC_NAMES = tuple((name, words) for name, words in NAMES if name.startswith("CC-"))
+#: Ids in tagged source files, without the ones that NAMES spells out.
+TAGS = ("0BSD", "CC0-1.0", "Unlicense", "Zlib", "WTFPL")
+#: Headings of full licence texts.
+TITLES = (
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+)
+#: The header of programs under the GNU licences, by the licence's name and version.
+GNU_HEADER = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
 BSD_NAMES = " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
 TEMPLATES += (
+    *((name, f"under the {words}") for name, words in NAMES if not name.startswith("CC-")),
+    *((name, f"under a {words}") for name, words in CC_NAMES),
+    *((name, words.rsplit(" ", 2)[0]) for name, words in CC_NAMES),
+    *((name, words.removeprefix("Creative Commons ").rsplit(" ", 2)[0]) for name, words in CC_NAMES),
+    *((name, f"under {name.replace('-', ' ')}") for name, _ in CC_NAMES),
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys([*TAGS, *(name for name, _ in NAMES)])),
+    *TITLES,
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
     *((name, f"This work is licensed under {'a' if name.startswith('CC') else 'the'} {words}.") for name, words in NAMES),
     *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code in ("BY-ND", "BY-NC-SA", "BY-NC-ND")),
     ("BSD-2-Clause", BSD_START),
@@ -65,15 +96,22 @@ TEMPLATES += (
 #: Words that, like version numbers, make another licence of a similar notice: names and restrictions.
 DECIDING = frozenset(
     b"apache mit isc gnu bsd mozilla eclipse boost creative cc lesser library affero"
-    b" noncommercial commercial sharealike alike noderivatives noderivs derivatives derivs nc sa nd neither endorse".split()
+    b" gpl lgpl agpl gplv2 gplv3 lgplv3 agplv3 mpl epl noncommercial commercial sharealike alike noderivatives noderivs derivatives derivs nc sa nd neither endorse".split()
 )
 #: ASCII letters and digits, lower-cased; other ASCII characters part words.
+#: Words that some notices write apart.
+JOINED = ((b" non commercial ", b" noncommercial "), (b" share alike ", b" sharealike "), (b" no derivatives ", b" noderivatives "), (b" no derivs ", b" noderivatives "))
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def word_pairs(text: str | None) -> list[tuple[bytes, bytes]]:
     """Neighbouring words of the normalised text."""
-    words = (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
+    raw = (text or "").encode("utf-8", "replace").translate(WORD_BYTES)
+    if any(first in raw for first in (b"non ", b"no ", b"share ")):
+        raw = b" " + b" ".join(raw.split()) + b" "
+        for apart, joined in JOINED:
+            raw = raw.replace(apart, joined)
+    words = raw.split()
     return list(zip(words, words[1:]))
 
 
@@ -140,11 +178,13 @@ class TemplateMatcher:
 
 def _overlapping(found: list[tuple[int, int, str, float]]) -> Iterator[list[tuple[int, int, str, float]]]:
     group: list[tuple[int, int, str, float]] = []
+    end = 0
     for span in found:
-        if group and span[0] >= max(s[1] for s in group[-64:]):
+        if group and span[0] >= end:
             yield group
             group = []
         group.append(span)
+        end = max(end, span[1])
     if group:
         yield group
 

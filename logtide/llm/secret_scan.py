@@ -88,12 +88,15 @@ def with_features(findings: DataFrame) -> DataFrame:
     return findings.withColumns({f"f_{name}": value.cast("double") for name, value in values.items()})
 
 
-def fit_secret_model(labelled: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel:
+def fit_secret_model(labelled: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel | None:
     """A random forest trained on ``candidate, before, after, is_secret`` (boolean).
 
-    Rows without a candidate or a label are left out.
+    Rows without a candidate or a label are left out.  Gives None if none are left.
     """
-    rows = with_features(labelled.where("candidate is not null and is_secret is not null"))
+    known = labelled.where("candidate is not null and is_secret is not null")
+    if known.isEmpty():
+        return None
+    rows = with_features(known)
     inputs = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="f_vector")
     forest = RandomForestClassifier(
         featuresCol="f_vector", labelCol="f_label", probabilityCol="f_probability", rawPredictionCol="f_raw",
@@ -102,13 +105,16 @@ def fit_secret_model(labelled: DataFrame, trees: int = 40, depth: int = 8) -> Pi
     return Pipeline(stages=[inputs, forest]).fit(rows.withColumn("f_label", F.col("is_secret").cast("double")))
 
 
-def scan_secrets(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: PipelineModel | None, threshold: float = 0.5) -> DataFrame:
     """``doc_id, secret, before, probability`` for each secret that the model confirms.
 
     A secret that occurs more than once gives a row for each place.  Null and
     empty texts have none.  Columns of ``docs`` other than ``doc_id`` and
-    ``text`` are ignored.
+    ``text`` are ignored.  Without a model nothing is confirmed.
     """
+    if model is None:
+        candidates = find_candidates(docs.limit(0))
+        return candidates.select("doc_id", F.col("candidate").alias("secret"), "before", F.lit(0.0).alias("probability"))
     judged = model.transform(with_features(find_candidates(docs)))
     probability = vector_to_array("f_probability")[1]
     return judged.select("doc_id", F.col("candidate").alias("secret"), "before", probability.alias("probability")).where(

@@ -2,8 +2,8 @@
 
 A rule names a host and a path, and fits that host and its subdomains wherever
 the URL's path starts with the rule's.  A URL is expanded into the expressions
-that a fitting rule could have: every suffix of its host at a dot, with every
-prefix of its path that ends in a slash.  Short hash prefixes of these are
+that a fitting rule could have: suffixes of its host at a dot, with prefixes of
+its path that end in a slash, each up to the number of parts of the longest rule.  Short hash prefixes of these are
 joined with those of the rules, and the full digest and path then confirm a
 match.  All work is done by Spark's own functions.
 """
@@ -64,9 +64,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .withColumn("digest", _expression_digest(F.col("rule_host"), F.regexp_extract("rule_path", r"(?s)^(.*/)?", 0)))
         .withColumn("start", F.substring("digest", 1, PREFIX_DIGITS))
     )
-    suffixes = F.expr("transform(sequence(1, size(split(host, '[.]', -1))), i -> substring_index(host, '.', -i))")
+    # no rule fits an expression with more parts than the longest rule has
+    parts = [F.max(F.size(F.split(c, mark, -1))) for c, mark in (("rule_host", "[.]"), ("rule_path", "/"))]
+    host_parts, path_parts = (n or 1 for n in known.agg(*parts).first())
+    suffixes = F.expr(
+        f"transform(sequence(1, size(split(substring_index(host, '.', -{host_parts}), '[.]', -1))), i -> substring_index(host, '.', -i))"
+    )
     folders = F.expr(
-        "transform(sequence(1, size(split(path, '/', -1))),"
+        f"transform(sequence(1, size(split(substring_index(path, '/', {path_parts}), '/', -1))),"
         " n -> if(n = 1, '', concat(substring_index(path, '/', n - 1), '/')))"
     )
     asked = (

@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
 
 from logtide.llm import embedding_dedup, simhash_dedup
@@ -80,3 +82,15 @@ def test_rows_on_two_sides_of_a_task_edge_are_compared(spark):
     vectors = spark.createDataFrame(list(enumerate(rows)), "node long, vector array<float>")
     links = embedding_dedup.neighbour_links(vectors, 8, 0.95, passes=1, window=2).collect()
     assert not local_roots(40, np.array([r.a for r in links]), np.array([r.b for r in links])).any()
+
+
+def test_a_single_link_in_a_dense_topic_is_found(spark, scratch_dir):
+    random, unit = np.random.default_rng(7), lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    rows = unit(2 * unit(random.standard_normal(64)) + unit(random.standard_normal((20_000, 64))))
+    aside = random.standard_normal(64)
+    aside = unit(aside - aside @ rows[5] * rows[5])
+    rows[17_000] = 0.951 * rows[5] + np.sqrt(1 - 0.951**2) * aside
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": pa.array(list(rows.astype(np.float32)))})
+    pq.write_table(table, f"{scratch_dir}/rows.parquet")
+    linked = embedding_dedup.embedding_groups(spark.read.parquet(f"{scratch_dir}/rows.parquet")).where("n_links > 0")
+    assert {tuple(r)[:3] for r in linked.collect()} == {(5, 1, 5), (17_000, 1, 5)}

@@ -1,3 +1,8 @@
+import re
+import time
+
+import numpy as np
+
 from logtide.llm.secret_scan import find_candidates, fit_secret_model, scan_secrets
 from logtide.llm.url_filter import judge_urls, rule_table
 
@@ -18,6 +23,33 @@ def test_longest_rule_decides(spark):
     assert {r.verdict for r in judge_urls(pages, rules.where("false")).collect()} == {"allow"}
 
 
+def test_verdicts_equal_brute_force(spark):
+    random = np.random.default_rng(3)
+    pick = lambda parts, most: [str(random.choice(parts)) for _ in range(random.integers(0, most))]
+    urls = ["x://" + ".".join(pick(["a", "B", "c"], 4)) + "/".join(["", *pick(["d", "e", ""], 5)]) + str(random.choice(["", "?a/d", "#"])) for _ in range(500)]
+    rules = [(str(random.choice(["allow", "block"])), ".".join(pick(["a", "b", "c"], 3) + ["a"]) + "/" + "/".join(pick(["d", "e"], 3))) for _ in range(25)]
+    rules = list({rule: (verdict, rule) for verdict, rule in rules}.values())
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rule_table(spark, rules)).collect()}
+    for i, url in enumerate(urls):
+        host, path = re.match(r"x://([^/?#]*)([^?#]*)", url).groups()
+        fits = [(len(r), r, v) for v, r in rules if f".{host.lower()}".endswith("." + r.split("/", 1)[0]) and path.startswith("/" + r.split("/", 1)[1])]
+        longest = {(r, v) for size, r, v in fits if size == max(fits)[0]} or {(None, "allow")}
+        assert found[i] in longest, url
+
+
+def test_deep_urls_cost_little_more(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "net/" + "b/" * 100_000)], "page_id int, url string")
+    started = time.time()
+    assert judge_urls(pages, rule_table(spark, [("block", "net/b/")])).first().verdict == "block"
+    assert time.time() - started < 10
+
+
+def test_nothing_to_learn_gives_no_secrets(spark, no_docs, odd_docs):
+    labelled = no_docs.selectExpr("text candidate", "text before", "text after", "true is_secret")
+    assert scan_secrets(odd_docs, fit_secret_model(labelled)).count() == 0
+
+
 def test_forest_tells_secrets_from_digests(spark, odd_docs):
     # made-up findings: no string here was ever a credential
     rows = [(f"{i * 7919 % 10**9:09d}ab{i:07d}", cue, " ", cue != "commit ") for i in range(60) for cue in ("password=", "token: ", "commit ")]

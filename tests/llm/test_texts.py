@@ -20,6 +20,8 @@ def test_languages_of_held_out_texts(documents, odd_docs, no_docs):
     assert odd[1].lang_pred == odd[2].lang_pred == odd[6].lang_pred == "und" and odd[6].score == 0
     assert {r.doc_id for r in language_id.keep_identified(odd_docs, model, 0).collect()} == {3, 4, 5, None}
     assert language_id.predict_languages(no_docs, model).count() == 0
+    numbers = odd_docs.where("doc_id = 6").withColumn("text", F.lit("\u00bd \u00b2 \u2167"))
+    assert language_id.predict_languages(numbers, model).first().lang_pred == "und"
     empty = language_id.fit_language_model(no_docs)
     assert {r.lang_pred for r in language_id.predict_languages(odd_docs, empty).collect()} == {"und"}
 
@@ -53,6 +55,16 @@ def test_similar_licences_are_told_apart():
         "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
         "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
         "This work is licensed under the GNU General Public License, version 9.": [],
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.": ["GPL-2.0"],
+        "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "Distributed under the Boost Software License, Version 1.0. (See the file)": ["BSL-1.0"],
+        "Content is available under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "Attribution-Non-Commercial 4.0": ["CC-BY-NC-4.0"],
+        "Creative Commons Attribution Share Alike 2.5": ["CC-BY-SA-2.5"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0"],
+        "The work was done under the supervision of the state, version 3.": [],
         license_scan.BSD_START: ["BSD-2-Clause"],
         license_scan.BSD_START + license_scan.BSD_NAMES: ["BSD-3-Clause"],
     }
