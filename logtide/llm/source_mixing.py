@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from logtide.llm.components import cut_lineage
 from logtide.llm.samples import in_reach
 
+#: Domains that a classifier knows at most; those with most labels count.
+MAX_DOMAINS = 100
 #: Bytes whose share in a text shows its form: capitals, digits, line breaks and other ASCII marks.
 FORMS = (
     bytes(range(65, 91)),
@@ -108,8 +110,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, texts_per_domain: i
     sent to every task, so no other text is moved.  The weights restore the
     shares that the domains have in ``labels``.
     """
-    sizes = labels.groupBy("domain").agg(F.count("*").alias("size"))
-    reach = labels.join(sizes, "domain").where(in_reach("doc_id", texts_per_domain, F.col("size")))
+    sizes = labels.groupBy("domain").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "domain").limit(MAX_DOMAINS)
+    reach = labels.join(F.broadcast(sizes), "domain").where(in_reach("doc_id", texts_per_domain, F.col("size")))
     place = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
     first = reach.withColumn("place", place).where(F.col("place") <= texts_per_domain)
     chosen = cut_lineage(first.select(F.col("doc_id").alias("picked"), "domain", "size"))
@@ -127,7 +129,7 @@ def fit_domains(
     """A classifier of texts by domain, trained on a bounded sample of labelled documents.
 
     ``documents`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and
-    ``domain``; there should be few domains.  Null labels and texts are left out.
+    ``domain``, of which the MAX_DOMAINS most frequent are learnt.  Null labels and texts are left out.
     Of several labels of one document, the last in alphabetical order counts.
     Words and weights are learnt from at most ``texts_per_domain`` texts of each
     domain; the words are those that tell the domains apart best.
