@@ -45,12 +45,12 @@ SHARD_SCHEMA = (
     "part int, first long, symbols int, width int, doc_ids array<long>, sizes array<long>,"
     " rules binary, lengths binary, sequence binary"
 )
-#: Most frequent symbols whose pairs are counted in a round.
-PAIR_SYMBOLS = 1024
+#: Counters that pairs are first sifted with; a power of 2.
+PAIR_SLOTS = 2**20
 #: Rules made in a round, so that later rounds can build on them.
 ROUND_RULES = 4096
-#: Distinct text pieces whose ids a Python worker remembers, about 100 MB.
-KNOWN_PIECES = 500_000
+#: Distinct text pieces whose ids a Python worker remembers, about 80 MB.
+KNOWN_PIECES = 400_000
 #: Bytes of text that are encoded together, apart from longer single texts.
 GROUP_BYTES = 4_000_000
 BLANK, WORD, STOP = 1, 2, 3
@@ -171,47 +171,53 @@ class SharedTokenizer:
         return TextEncoder(self.tokenizer_json)
 
 
+def frequent_pairs(pairs: np.ndarray, min_count: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``most`` frequent pairs that occur ``min_count`` times, and these pairs in order."""
+    # pairs in a slot that is rarely hit cannot be frequent and need no sorting
+    slots = (pairs * 0x9E3779B97F4A7C1 >> 40 & (PAIR_SLOTS - 1)).astype(np.int32)
+    places = np.flatnonzero((np.bincount(slots, minlength=PAIR_SLOTS) >= min_count)[slots])
+    known, counts = np.unique(pairs[places], return_counts=True)
+    known, counts = known[counts >= min_count], counts[counts >= min_count]
+    if len(known) > most:
+        known = np.sort(known[np.argsort(-counts, kind="stable")[:most]])
+    if not len(known):
+        return np.empty(0, np.int64), known
+    own = pairs[places]
+    return places[known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own], known
+
+
 def compress(ids: np.ndarray, symbols: int, limit: int, min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``sequence, rules, lengths`` of ids below ``symbols``.
 
-    A round replaces the ROUND_RULES most frequent pairs that occur
-    ``min_count`` times or more, while symbols stay below ``limit``.  Rounds end
-    when one shortens the sequence by less than a fiftieth.
+    A round replaces the ROUND_RULES most frequent pairs, counted over all
+    neighbours.  Rounds go on until no pair occurs ``min_count`` times or symbols
+    reach ``limit``.
     """
-    sequence, rules, lengths = ids.astype(np.int32), [], np.empty(0, np.int64)
-    while len(sequence) > 1:
-        counts = np.bincount(sequence)
-        common = np.flatnonzero(counts >= min_count)
-        common = common[np.argsort(-counts[common], kind="stable")][:PAIR_SYMBOLS]
-        rank = np.full(len(counts), PAIR_SYMBOLS, dtype=np.int32)
-        rank[common] = np.arange(len(common))
-        ranks = rank[sequence]
-        pairs = ranks[:-1] * (PAIR_SYMBOLS + 1) + ranks[1:]
-        seen = np.bincount(pairs, minlength=(PAIR_SYMBOLS + 1) ** 2)
-        seen[PAIR_SYMBOLS :: PAIR_SYMBOLS + 1] = 0
-        seen[PAIR_SYMBOLS * (PAIR_SYMBOLS + 1) :] = 0
-        frequent = np.flatnonzero(seen >= min_count)
-        frequent = frequent[np.argsort(-seen[frequent], kind="stable")][: min(ROUND_RULES, limit - symbols - len(lengths))]
+    sequence, rules, lengths = ids.astype(np.int64), [], np.empty(0, np.int64)
+    newest = 0
+    while len(sequence) > 1 and symbols + len(lengths) < limit:
+        # once all frequent pairs have been replaced, only pairs with new symbols can be frequent
+        fresh = sequence >= newest
+        asked = np.flatnonzero(fresh[:-1] | fresh[1:])
+        most = min(ROUND_RULES, limit - symbols - len(lengths))
+        found, frequent = frequent_pairs(sequence[asked] << 32 | sequence[asked + 1], min_count, most)
         if not len(frequent):
             break
-        fresh = np.full(len(seen), -1, dtype=np.int32)
-        fresh[frequent] = symbols + len(lengths) + np.arange(len(frequent))
-        named = fresh[pairs]
-        places = np.flatnonzero(named >= 0)
+        places = asked[found]
         # of overlapping pairs in a row, every second one is replaced
         opens = np.r_[True, np.diff(places) > 1]
         order = np.arange(len(places))
         places = places[(order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0]
-        both = np.stack([common[frequent // (PAIR_SYMBOLS + 1)], common[frequent % (PAIR_SYMBOLS + 1)]], axis=1)
+        both = np.stack([frequent >> 32, frequent & 0xFFFFFFFF], axis=1)
         sizes = np.r_[np.ones(symbols, np.int64), lengths]
+        named = symbols + len(lengths) + np.searchsorted(frequent, sequence[places] << 32 | sequence[places + 1])
+        newest = symbols + len(lengths) if len(frequent) < most else 0
         rules.append(both)
         lengths = np.r_[lengths, sizes[both].sum(axis=1)]
-        sequence[places] = named[places]
+        sequence[places] = named
         keep = np.ones(len(sequence), dtype=bool)
         keep[places + 1] = False
         sequence = sequence[keep]
-        if len(places) < len(keep) / 50:
-            break
     return sequence, np.concatenate(rules) if rules else np.empty((0, 2), np.int64), lengths
 
 

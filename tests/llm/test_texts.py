@@ -128,6 +128,17 @@ def test_tokens_survive_the_round_trip(spark, odd_docs, no_docs):
     assert token_output.token_output(no_docs, tokenizer_file()).count() == 0
 
 
+def test_repeated_passages_of_rare_ids_get_rules():
+    random = np.random.default_rng(1)
+    passage = np.arange(5000, 5064)
+    parts = [part for _ in range(100) for part in (random.integers(0, 3000, 200), passage)]
+    ids = np.concatenate(parts).astype(np.uint32)
+    sequence, rules, lengths = token_output.compress(ids, 6000, 2**16)
+    assert lengths.max() == 64 and len(sequence) == len(ids) - 100 * 63
+    reader = token_output.ShardReader(6000, 2, *(a.astype(k).tobytes() for a, k in ((rules, "<u4"), (lengths, "<u4"), (sequence, "<u2"))))
+    assert reader.decode(0, len(ids)).tolist() == ids.tolist()
+
+
 def test_any_range_of_a_shard_can_be_decoded():
     ids = np.tile([5, 6, 7, 5, 6, 9], 500).astype(np.uint32)
     sequence, rules, lengths = token_output.compress(ids, 10, 2000)
