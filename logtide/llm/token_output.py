@@ -171,19 +171,32 @@ class SharedTokenizer:
         return TextEncoder(self.tokenizer_json)
 
 
-def frequent_pairs(pairs: np.ndarray, min_count: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the ``most`` frequent pairs that occur ``min_count`` times, and these pairs in order."""
+def pair_slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * 0x9E3779B97F4A7C1 >> 40 & (PAIR_SLOTS - 1)).astype(np.int32)
+
+
+def frequent_pairs(pairs: np.ndarray, min_count: int, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """The most frequent pairs that occur ``min_count`` times or more.
+
+    Returns the places where they occur, which one occurs there, the pairs, at most
+    ``most``, and whether these are all such pairs.
+    """
     # pairs in a slot that is rarely hit cannot be frequent and need no sorting
-    slots = (pairs * 0x9E3779B97F4A7C1 >> 40 & (PAIR_SLOTS - 1)).astype(np.int32)
+    slots = pair_slots(pairs)
     places = np.flatnonzero((np.bincount(slots, minlength=PAIR_SLOTS) >= min_count)[slots])
-    known, counts = np.unique(pairs[places], return_counts=True)
-    known, counts = known[counts >= min_count], counts[counts >= min_count]
-    if len(known) > most:
-        known = np.sort(known[np.argsort(-counts, kind="stable")[:most]])
-    if not len(known):
-        return np.empty(0, np.int64), known
-    own = pairs[places]
-    return places[known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own], known
+    ordered = np.sort(pairs[places])
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
+    counts = np.diff(np.r_[starts, len(ordered)])
+    frequent, counts = ordered[starts[counts >= min_count]], counts[counts >= min_count]
+    best = frequent[np.argsort(-counts, kind="stable")[:most]]
+    # one pair per slot; the few others wait for the next round
+    best = best[np.unique(pair_slots(best), return_index=True)[1]]
+    index = np.full(PAIR_SLOTS, -1, np.int32)
+    index[pair_slots(best)] = np.arange(len(best))
+    found = index[slots[places]]
+    places, found = places[found >= 0], found[found >= 0]
+    same = best[found] == pairs[places]
+    return places[same], found[same], best, len(best) == len(frequent)
 
 
 def compress(ids: np.ndarray, symbols: int, limit: int, min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,18 +213,19 @@ def compress(ids: np.ndarray, symbols: int, limit: int, min_count: int = 16) ->
         fresh = sequence >= newest
         asked = np.flatnonzero(fresh[:-1] | fresh[1:])
         most = min(ROUND_RULES, limit - symbols - len(lengths))
-        found, frequent = frequent_pairs(sequence[asked] << 32 | sequence[asked + 1], min_count, most)
+        found, which, frequent, complete = frequent_pairs(sequence[asked] << 32 | sequence[asked + 1], min_count, most)
         if not len(frequent):
             break
         places = asked[found]
         # of overlapping pairs in a row, every second one is replaced
         opens = np.r_[True, np.diff(places) > 1]
         order = np.arange(len(places))
-        places = places[(order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0]
+        replaced = (order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 0
+        places = places[replaced]
         both = np.stack([frequent >> 32, frequent & 0xFFFFFFFF], axis=1)
         sizes = np.r_[np.ones(symbols, np.int64), lengths]
-        named = symbols + len(lengths) + np.searchsorted(frequent, sequence[places] << 32 | sequence[places + 1])
-        newest = symbols + len(lengths) if len(frequent) < most else 0
+        named = symbols + len(lengths) + which[replaced]
+        newest = symbols + len(lengths) if complete else 0
         rules.append(both)
         lengths = np.r_[lengths, sizes[both].sum(axis=1)]
         sequence[places] = named
