@@ -3,14 +3,15 @@
 Benchmark items are cut into windows of consecutive words.  The search looks at
 a block of two words at a time.  A shift table says how far the search may jump
 after a block, because no window holds it nearer to its end; most of a text is
-jumped over this way.  Where the shift is zero, the windows that end in that
-block are compared word by word.
+jumped over this way.  Where the shift is zero, a window may end in that block: the
+hash of the words up to there selects the windows to compare with the text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,45 +32,91 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowSearch:
-    """Shift table and suffix buckets for windows that all have ``size`` words."""
+    """All windows of ``size`` words in some items, as a shift table and sorted hashes.
 
-    def __init__(self, size: int, windows: dict[tuple[bytes, ...], list]):
+    ``items`` has pairs of item id and words.  The words are kept once, as one long
+    text.  A window is a hash and its place in that text, so the index takes a few
+    bytes for each character of the benchmark.
+    """
+
+    def __init__(self, size: int, items: Iterable[tuple[str, list[bytes]]]):
         self.size, self.block = size, min(2, size)
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], list[tuple[tuple[bytes, ...], list]]] = defaultdict(list)
-        for window, items in windows.items():
-            for end in range(self.block, size + 1):
-                part = window[end - self.block : end]
-                self.shifts[part] = min(size - end, self.shifts.get(part, size))
-            self.buckets[window[size - self.block :]].append((window, items))
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, list]]:
+        self.items: list[str] = []
+        lines, hashes, starts, owners, blocks, place = [], [], [], [], [], 0
+        for number, (item, words) in enumerate(items):
+            self.items.append(item)
+            lines.append(b" ".join(words) + b" ")
+            count = len(words) - size + 1
+            begins = np.cumsum([place, *map(len, words[: count - 1])]) + np.arange(count)
+            own = _hashes(words, size)
+            # a window that an item repeats is kept once
+            own, first = np.unique(own, return_index=True)
+            hashes.append(own)
+            starts.append(begins[first].astype(np.uint32 if place < 2**31 else np.uint64))
+            owners.append(np.full(len(own), number, np.uint32))
+            blocks.append(_hashes(words, self.block).astype(np.uint32))
+            place += len(lines[-1])
+        self.text = b"".join(lines)
+        slots = 4 * sum(map(len, blocks))
+        self.mask = (1 << slots.bit_length()) - 1
+        self.far = min(size - self.block + 1, 255)
+        shifts = np.full(self.mask + 1, self.far, np.uint8)
+        for own in blocks:
+            # only the first blocks of an item never end a window
+            ahead = np.clip(size - self.block - np.arange(len(own)), 0, self.far).astype(np.uint8)
+            np.minimum.at(shifts, own & self.mask, ahead)
+        self.shifts = shifts.tobytes()
+        del blocks, shifts, lines
+        self.hashes, self.starts, self.owners = np.concatenate(hashes), np.concatenate(starts), np.concatenate(owners)
+        del hashes, starts, owners
+        order = np.argsort(self.hashes)
+        for name in ("hashes", "starts", "owners"):
+            setattr(self, name, getattr(self, name)[order])
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, list[str]]]:
         """Start and items of every place where a window occurs, in order."""
-        size, block, shifts, buckets = self.size, self.block, self.shifts, self.buckets
-        pairs = list(zip(words, words[1:])) if block == 2 else [(w,) for w in words]
-        far, at, last = size - block + 1, size - block, len(pairs)
+        size, shifts, mask = self.size, self.shifts, self.mask
+        blocks = list(zip(words, words[1:])) if self.block == 2 else [(w,) for w in words]
+        at, last, possible = size - self.block, len(blocks), []
         while at < last:
-            part = pairs[at]
-            shift = shifts.get(part, far)
-            if not shift:
-                start, shift = at + block - size, 1
-                for window, items in buckets[part]:
-                    if words[start] == window[0] and tuple(words[start : start + size]) == window:
-                        yield start, items
-            at += shift
-
-
-def build_searches(items: list[tuple[str, str]], window_words: int) -> list[WindowSearch]:
-    """One search per window length, from pairs of item id and text."""
-    by_size: dict[int, dict] = defaultdict(lambda: defaultdict(list))
-    for item, text in items:
-        words = words_of(text)
-        size = min(window_words, len(words))
-        for start in range(len(words) - size + 1 if size else 0):
-            owners = by_size[size][tuple(words[start : start + size])]
-            if item not in owners[-1:]:
-                owners.append(item)
-    return [WindowSearch(size, windows) for size, windows in by_size.items()]
+            shift = shifts[hash(blocks[at]) & mask]
+            if shift:
+                at += shift
+            else:
+                at += 1
+                possible.append(at + self.block - 1 - size)
+        if not possible:
+            return
+        keys = np.array([hash(tuple(words[s : s + size])) for s in possible], np.int64)
+        low, high = np.searchsorted(self.hashes, keys), np.searchsorted(self.hashes, keys, "right")
+        for i in np.flatnonzero(low < high).tolist():
+            window = b" ".join(words[possible[i] : possible[i] + size]) + b" "
+            same = slice(low[i], high[i])
+            owners = [self.items[n] for n, s in zip(self.owners[same].tolist(), self.starts[same].tolist()) if self.text.startswith(window, s)]
+            if owners:
+                yield possible[i], owners
+
+
+def _hashes(words: list[bytes], size: int) -> np.ndarray:
+    """The hash of every run of ``size`` words."""
+    runs = zip(*(islice(words, i, None) for i in range(size)))
+    return np.fromiter(map(hash, runs), np.int64, len(words) - size + 1)
+
+
+class BenchmarkIndex:
+    """Benchmark items as pairs of id and text, with searches that each worker builds once."""
+
+    def __init__(self, items: list[tuple[str, str]], window_words: int):
+        self.items, self.window_words = items, window_words
+
+    @cached_property
+    def searches(self) -> list[WindowSearch]:
+        """One search per window length."""
+        sizes = [min(self.window_words, len(words_of(text))) for _, text in self.items]
+        return [
+            WindowSearch(size, ((item, words_of(text)) for own, (item, text) in zip(sizes, self.items) if own == size))
+            for size in sorted(set(sizes) - {0})
+        ]
 
 
 def search_text(words: list[bytes], searches: list[WindowSearch]) -> tuple[list[list[int]], set[str]]:
@@ -159,10 +206,10 @@ def _benchmark_parts(benchmark: DataFrame, pass_chars: int) -> tuple[Iterator[li
 
 
 def _drop_hit(docs: DataFrame, pairs: list[tuple[str, str]], window_words: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+    shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(pairs, window_words))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = build_searches(shared.value, window_words)
+        searches = shared.value.searches
         for batch in batches:
             words = (words_of(text.as_py()) for text in batch.column("text"))
             clean = [not any(True for s in searches for _ in s.occurrences(own)) for own in words]
@@ -172,11 +219,11 @@ def _drop_hit(docs: DataFrame, pairs: list[tuple[str, str]], window_words: int)
 
 
 def _search_rows(rows: DataFrame, pairs: list[tuple[str, str]], window_words: int) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(pairs)
+    shared = rows.sparkSession.sparkContext.broadcast(BenchmarkIndex(pairs, window_words))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searches = build_searches(shared.value, window_words)
+        searches = shared.value.searches
         for batch in batches:
             counts, spans, items = [], [], []
             for text in batch.column("text"):
