@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.components import connected_components, cut_lineage, local_roots
@@ -57,17 +57,23 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(hashes)).tobytes(), "big")
 
 
+def text_key(docs: DataFrame) -> Column:
+    """A hash that tells apart different texts with one doc_id."""
+    return F.xxhash64(docs["text"].cast("string"))
+
+
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed long, for each row."""
+    """``doc_id``, ``text_key`` and ``fp``, the fingerprint as a signed long, for each row."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
             signed = np.array(prints, dtype=np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(signed)], ["doc_id", "fp"])
+            columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(signed)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "fp"])
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return narrow.mapInArrow(hashed, "doc_id long, fp long")
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_key(docs).alias("text_key"))
+    return narrow.mapInArrow(hashed, "doc_id long, text_key long, fp long")
 
 
 def split(prints: np.ndarray, vantage: int, radius: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +162,9 @@ def fingerprint_links(
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
-    Returns ``doc_id``, ``fp`` (signed long) and ``component_id``, the smallest
-    doc_id that can be reached over links, one row per input row.  Null and
+    Returns ``doc_id``, ``fp`` (signed long), ``component_id``, the smallest
+    doc_id that can be reached over links, ``root``, a fingerprint that names the
+    group, and ``text_key``, one row per input row.  Null and
     empty texts have fingerprint 0 and link with each other.  A null doc_id is
     passed on and never names a group that has another id.  Other columns are
     ignored, and an empty table gives an empty result.
@@ -171,18 +178,20 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
         )
     )
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id")).hint("rebalance")
-    groups = named.join(smallest, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    groups = named.join(smallest, "root").select("fp", "component_id", "root")
+    return prints.join(groups, "fp").select("doc_id", "fp", "component_id", "root", "text_key")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group.
 
     The document with the group's smallest doc_id stays, once even if its row
-    is repeated.  Rows without a doc_id stay, as nothing can name them.  All
-    columns are passed on unchanged.
+    is repeated.  Different texts with one doc_id are judged each for itself.  Rows
+    without a doc_id stay, as nothing can name them.  All columns are passed on unchanged.
     """
     groups = simhash_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["__kept"], "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(docs["doc_id"].isNull()))
+    first = groups.where("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("text_key").alias("__text"))
+    kept = first.select(F.col("doc_id").alias("__kept"), "__text")
+    own = docs.withColumn("__key", text_key(docs))
+    named = own.join(kept, (own["doc_id"] == kept["__kept"]) & (own["__key"] == kept["__text"]), "left_semi")
+    return named.dropDuplicates(["doc_id", "__key"]).drop("__key").unionByName(docs.where(docs["doc_id"].isNull()))

@@ -46,6 +46,14 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert simhash_dedup.drop_near_copies(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_each_for_itself(spark):
+    copied, clean, other = "one two three four five", "nobody else wrote these words", "a third text that stands alone"
+    more = "and a fourth one of its own"
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, clean), (3, clean), (4, other), (4, copied), (4, more)], "doc_id long, text string")
+    kept = simhash_dedup.drop_near_copies(docs).collect()
+    assert {tuple(r) for r in kept} == {(1, copied), (2, clean), (4, other), (4, more)} and len(kept) == 4
+
+
 def test_vector_links_equal_brute_force(spark):
     random = np.random.default_rng(9)
     centres = random.standard_normal((60, 16))
