@@ -114,18 +114,24 @@ def votes(text: str, span: tuple[int, str, int], strict: bool, near: bool) -> st
 
 
 def estimate_truth(patterns: list[str], counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability that a span with each vote pattern is personal data, by expectation-maximisation."""
+    """Probability that a span with each vote pattern is personal data, by expectation-maximisation.
+
+    Spans of the strict patterns are known to be, and show how labelers vote on true ones.
+    The others start even, however many strict ones there are.
+    """
     says = np.array([[{"1": 1, "0": 0}.get(v, -1) for v in p] for p in patterns])
+    certain = says[:, 0] == 1
     truth = 0.1 + 0.8 * np.array([(p.count("1") + 1) / (p.count("1") + p.count("0") + 2) for p in patterns])
+    truth[certain] = 1
     for _ in range(rounds):
-        log = np.stack([np.log((counts * (1 - truth)).sum() + 1), np.log((counts * truth).sum() + 1)])[:, None]
-        log = np.repeat(log, len(patterns), axis=1)
+        log = np.zeros((2, len(patterns)))
         for labeler in says.T:
             for side, weight in enumerate((counts * (1 - truth), counts * truth)):
                 right = weight[labeler == side].sum() + 4
-                rate = right / (right + weight[labeler == 1 - side].sum() + 1)
+                # no labeler is worse than chance
+                rate = max(0.5, right / (right + weight[labeler == 1 - side].sum() + 1))
                 log[side] += np.where(labeler < 0, 0, np.log(np.where(labeler == side, rate, 1 - rate)))
-        truth = 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50)))
+        truth = np.where(certain, 1, 1 / (1 + np.exp(np.clip(log[0] - log[1], -50, 50))))
     return truth
 
 
@@ -184,7 +190,11 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.7) -> DataFrame:
     seen = found.select(F.inline("found")).groupBy("kind", "votes", "digits").count().orderBy("kind", "votes", "digits").collect()
     keys = [(r["kind"], r["votes"], r["digits"]) for r in seen]
     counts = np.array([r["count"] for r in seen], dtype=float)
-    truth = estimate_truth([k[1] for k in keys], counts) if keys else counts
+    truth = np.zeros(len(keys))
+    for kind in {k[0] for k in keys}:
+        # a labeler can be right about one kind and wrong about another
+        own = np.array([k[0] == kind for k in keys])
+        truth[own] = estimate_truth([k[1] for k in keys if k[0] == kind], counts[own])
     accepted = {k for k, p in zip(keys, train_classifier(keys, truth, counts)) if p >= threshold} if keys else set()
 
     def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@ import time
 
 import numpy as np
 
-from logtide.llm.secret_scan import find_candidates, fit_secret_model, scan_secrets
+from logtide.llm.secret_scan import CONTEXT_CHARS, find_candidates, fit_secret_model, scan_secrets, with_features
 from logtide.llm.url_filter import judge_urls, rule_table
 
 
@@ -70,3 +70,23 @@ def test_any_value_after_a_secret_cue_is_a_candidate(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.candidate) for r in find_candidates(docs).collect()}
     assert found == {(i, value) for i, value in enumerate(texts.values()) if value}
+
+
+def test_candidates_and_their_measures_equal_a_plain_scan(spark):
+    random = np.random.default_rng(14)
+    pieces = ["abcdef", "Q", "7", "41", "/", "-", "_", " ", ". ", "\n", "\u00e9", "XyZ", "+", "x" * 30]
+    texts = ["".join(random.choice(pieces, random.integers(0, 40))) for _ in range(400)]
+    wanted = []
+    for i, text in enumerate(texts):
+        runs = [m for m in re.finditer(r"[A-Za-z0-9+/_-]+", text) if len(m[0]) >= 12 and any(c.isdigit() for c in m[0][:64])]
+        edges = [0, *(e for m in runs for e in m.span()), len(text)]
+        for k, m in enumerate(runs):
+            before, after = text[edges[2 * k] : m.start()][-CONTEXT_CHARS:], text[m.end() : edges[2 * k + 3]][:CONTEXT_CHARS]
+            kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "" for c in m[0]]
+            changes = sum(a != b and a != "" for a, b in zip(kinds, kinds[1:]))
+            measures = (len(m[0]), changes / len(m[0]), kinds.count("0") / len(m[0]), kinds.count("A") / len(m[0]), m[0].count("/"))
+            wanted.append((i, m[0], before, after, *(round(float(v), 9) for v in measures)))
+    found = with_features(find_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))).collect()
+    names = ("f_length", "f_transitions", "f_digits", "f_capitals", "f_slashes")
+    assert len(wanted) > 200
+    assert sorted((r.doc_id, r.candidate, r.before, r.after, *(round(r[n], 9) for n in names)) for r in found) == sorted(wanted)

@@ -40,6 +40,25 @@ def test_benchmark_windows_equal_brute_force(spark, odd_docs, pass_chars):
     assert {r.doc_id for r in clean.collect()} == {12, 1, 2, 3, None, 6}
 
 
+def test_window_search_equals_a_look_at_every_place():
+    random = np.random.default_rng(8)
+    for _ in range(2000):
+        size = int(random.integers(1, 6))
+        items = [(str(i), " ".join(random.choice(list("abc"), random.integers(0, 9)))) for i in range(random.integers(1, 6))]
+        words = decontamination.words_of(" ".join(random.choice(list("abcd"), random.integers(0, 30))))
+        hit, owners = set(), set()
+        for item, text in items:
+            own = decontamination.words_of(text)
+            length = min(size, len(own))
+            for i in range(len(own) - length + 1 if length else 0):
+                for at in range(len(words) - length + 1):
+                    if words[at : at + length] == own[i : i + length]:
+                        hit.update(range(at, at + length))
+                        owners.add(item)
+        spans, found = decontamination.search_text(words, decontamination.BenchmarkIndex(items, size).searches)
+        assert ({i for a, b in spans for i in range(a, b)}, found) == (hit, owners), (words, items)
+
+
 def test_licenses_are_found_in_changed_form(spark, odd_docs):
     text = "Intro.\nRELEASED under the\nMIT licence!! Released under the MIT License. licensed under nothing"
     docs = spark.createDataFrame([(1, text), (2, "under the license of the state")], "doc_id long, text string")
@@ -94,6 +113,20 @@ def test_base_spans_equal_the_plain_patterns():
         assert personal_data.spelled(personal_data.base_spans(text)) == personal_data.spelled(found), text
 
 
+def test_doubtful_spans_are_judged_by_their_surroundings(spark):
+    # made-up numbers and addresses
+    forms = {
+        "phone +1 (614) 555-80{:02d}": "phone", "see +1 614 555 80{:02d}": "phone", "call 614-555-80{:02d} now": "phone",
+        "invoice 614-555-80{:02d} paid": None, "mail joe{:02d}(at)example.com": "email", "write to jim{:02d}@example.com": "email",
+        "serial 40030366266497{:02d}": None,
+    }
+    rows = [(i, form.format(i % 40), wanted) for i, (form, wanted) in enumerate(f for f in forms.items() for _ in range(40))]
+    rows = [r for r in rows if r[2] or not personal_data.base_spans(r[1])]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, wanted string")).collect()
+    kinds = {r.doc_id: r.spans.split(":")[0] or None for r in found}
+    assert {text: kinds[i] for i, text, _ in rows} == {text: wanted for _, text, wanted in rows}
+
+
 def test_personal_data_of_odd_texts(odd_docs, no_docs):
     found = personal_data.find_personal_data(odd_docs).collect()
     assert len(found) == 8 and {r.spans for r in found} == {""}
@@ -164,6 +197,19 @@ def test_mixing_reaches_its_targets(spark, odd_docs, no_docs):
     assert source_mixing.mix_documents(odd_docs, unlabelled, {}).count() == 8
 
 
+def test_rates_equal_plain_projected_gradient_descent(spark):
+    random = np.random.default_rng(12)
+    posteriors, tokens = random.dirichlet([2, 1, 0.5], 500), random.integers(0, 300, 500)
+    soft = spark.createDataFrame(list(zip(tokens.tolist(), posteriors.tolist())), "n_tokens long, posteriors array<double>")
+    for targets in ([0.5, 0.3, 0.2], [0.3, 0.2, 0.5]):
+        rates = source_mixing.rates_after(posteriors, source_mixing.fit_rates(soft, np.array(targets), tolerance=1e-6))
+        plain = np.ones(500)
+        for _ in range(20_000):
+            plain = np.maximum(0, plain - 0.5 * posteriors @ ((tokens * plain) @ posteriors / tokens.sum() - targets))
+        assert rates.min() >= 0 and np.abs((tokens * rates) @ posteriors / tokens.sum() - targets).max() <= 1e-6
+        assert np.abs(rates - plain).max() < 0.05
+
+
 def test_one_label_per_document_and_shares_as_labelled(spark):
     texts = spark.createDataFrame([(i, f"text {i}") for i in range(400)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, "good") for i in range(400)] + [(i, "toxic") for i in range(40)], "doc_id long, domain string")
