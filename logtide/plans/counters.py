@@ -14,6 +14,7 @@ from logtide.operators import reports as rp
 from logtide.plans import access
 from logtide.session import fresh_dir
 from logtide.sinks.cells import apply_puts, read_cells
+from logtide.sinks.compacted import CompactedCounters
 from logtide.sinks.counters import read_counter_table, write_counter_table, write_increments
 from logtide.sinks.versioned import append_attempt
 from logtide.sources.tables import read_table
@@ -79,24 +80,39 @@ def compact_counter_increments(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def compacted_counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals from a compacted table plus the increments written since.
-
-    Increments of the first half of the time are compacted: into totals, and into
-    the amounts they were made of, which later replays replace.
-    """
+def _compacted(spark: SparkSession, tables_dir: str) -> CompactedCounters:
+    """Counters whose increments of the first half of the time are compacted."""
     increments = _increments(spark, tables_dir)
     written = F.unix_micros("written_ts")
     first, last = increments.agg(F.min(written), F.max(written)).first()
-    cutoff = F.timestamp_seconds(F.lit(((first or 0) + (last or 0)) // 2_000_000))
-    base = fresh_dir(spark, "compacted-totals")
-    amounts = co.counted_increments(increments.where(F.col("written_ts") < cutoff))
-    amounts.write.parquet(f"{base}/amounts")
-    amounts = spark.read.schema(amounts.schema).parquet(f"{base}/amounts")
-    totals = co.counter_totals(amounts)
-    totals.write.parquet(f"{base}/totals")
-    totals = spark.read.schema(totals.schema).parquet(f"{base}/totals")
-    return co.totals_since_compaction(totals, amounts, increments.where(F.col("written_ts") >= cutoff))
+    store = CompactedCounters(spark, fresh_dir(spark, "compacted-totals"))
+    store.compact(increments, ((first or 0) + (last or 0)) // 2_000_000 * 1_000_000)
+    return store
+
+
+def compacted_counter_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals from a compacted table plus the increments written since."""
+    return _compacted(spark, tables_dir).totals(_increments(spark, tables_dir))
+
+
+def compacted_counter_scan(
+    spark: SparkSession, tables_dir: str, counter_table: str = co.COURSE_TABLE, prefix: str = REPORT_DAY
+) -> DataFrame:
+    """Like :func:`scan_counters`, from compacted totals and newer increments."""
+    return co.scan_totals(compacted_counter_totals(spark, tables_dir), counter_table, prefix)
+
+
+def compacted_counter_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like :func:`lookup_counters`, from compacted totals and newer increments."""
+    lookups = read_table(spark, tables_dir, "counter_lookups")
+    return co.lookup_counters(lookups, _compacted(spark, tables_dir).totals(_increments(spark, tables_dir), lookups))
+
+
+def compacted_course_report(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    """Like :func:`course_click_report`, from compacted totals and newer increments."""
+    totals = compacted_counter_totals(spark, tables_dir)
+    own = totals.where((F.col("counter_table") == co.COURSE_TABLE) & F.col("row_key").startswith(day + "_"))
+    return rp.course_click_report(own, _catalog(spark, tables_dir), day)
 
 
 def reprocess_rejects(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
