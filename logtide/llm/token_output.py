@@ -52,7 +52,7 @@ ROUND_RULES = 4096
 #: Distinct text pieces whose ids a Python worker remembers, about 80 MB.
 KNOWN_PIECES = 400_000
 #: Bytes of text that are encoded together, apart from longer single texts.
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 2_000_000
 BLANK, WORD, STOP = 1, 2, 3
 #: Kind of each byte: ASCII white space, ASCII letters and digits, marks that end words, and the rest.
 BYTE_KINDS = bytes(
@@ -268,7 +268,7 @@ class ShardReader:
 
 
 def write_token_shards(
-    docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0, shard_ids: int = 1_000_000
+    docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0, shard_ids: int = 500_000
 ) -> None:
     """Writes the ids of all texts to new shards at ``path``, which must not exist.
 
