@@ -136,20 +136,20 @@ class TextEncoder:
     def _encode_pieces(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         # most pieces can share a text, one per line
         lines, rest = [], []
-        for text in (p.decode("utf-8") for p in pieces):
-            (rest if self.clings.match(text) else lines).append(text)
+        for piece in pieces:
+            (rest if self.clings.match(piece.decode("utf-8")) else lines).append(piece)
         groups = [lines[i : i + 50] for i in range(0, len(lines), 50)]
         breaks = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        texts = ["\n".join(g) for g in groups] + rest
+        texts = [b"\n".join(g).decode("utf-8") for g in groups] + [p.decode("utf-8") for p in rest]
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         found = {}
         for group, e in zip(groups, encoded):
             ids = np.array(e.ids, dtype=np.uint32)
             ends = np.flatnonzero(ids == breaks[0])
             raw, starts = ids.tobytes(), [0, *(4 * ends + 4).tolist()]
-            found.update((p.encode("utf-8"), raw[a:b]) for p, a, b in zip(group, starts, [*(4 * ends).tolist(), len(raw)]))
+            found.update(zip(group, [raw[a:b] for a, b in zip(starts, [*(4 * ends).tolist(), len(raw)])]))
         for piece, e in zip(rest, encoded[len(groups) :]):
-            found[piece.encode("utf-8")] = np.array(e.ids, dtype=np.uint32).tobytes()
+            found[piece] = np.array(e.ids, dtype=np.uint32).tobytes()
         return found
 
 
@@ -244,13 +244,15 @@ class ShardReader:
         pairs = np.frombuffer(rules, "<u4").reshape(-1, 2).astype(np.int64)
         self.sizes = np.r_[np.ones(symbols, np.int64), np.frombuffer(lengths, "<u4").astype(np.int64)]
         self.starts = np.cumsum(np.r_[0, self.sizes])
-        # what each symbol stands for, one after the other; a rule only names earlier symbols
-        self.spelled = np.empty(self.starts[-1], np.uint32)
-        self.spelled[:symbols] = np.arange(symbols)
-        for i, (a, b) in enumerate(pairs.tolist(), symbols):
-            at, cut = self.starts[i], self.starts[i] + self.sizes[a]
-            self.spelled[at:cut] = self.spelled[self.starts[a] : self.starts[a + 1]]
-            self.spelled[cut : self.starts[i + 1]] = self.spelled[self.starts[b] : self.starts[b + 1]]
+        # what each symbol stands for, one after the other: rules are opened until only ids are left
+        spelled = np.arange(symbols + len(pairs))
+        while (rules_left := spelled >= symbols).any():
+            parts = 1 + rules_left
+            places = (np.cumsum(parts) - parts)[rules_left]
+            opened = pairs[spelled[rules_left] - symbols]
+            spelled = np.repeat(spelled, parts)
+            spelled[places], spelled[places + 1] = opened.T
+        self.spelled = spelled.astype(np.uint32)
         self.ends = np.cumsum(self.sizes[self.sequence])
 
     def decode(self, start: int, stop: int) -> np.ndarray:
