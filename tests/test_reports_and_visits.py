@@ -50,6 +50,15 @@ def test_pseudonyms_hide_addresses_and_keep_everything_else(spark):
         al.pseudonymized_log(records, "")
 
 
+def test_pseudonymized_records_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(al, "TASK_RECORDS", 10, raising=False)
+    rows = [("t", 0, k // 2, dt.datetime(2024, 3, 1), "1.1.1.1", "1.1.1.1\tx") for k in range(200)]
+    records = spark.createDataFrame(rows, "topic string, kafka_partition int, record_offset long, record_ts timestamp, record_key string, value string")
+    masked = al.pseudonymized_log(records, "made-up secret")
+    assert masked.rdd.getNumPartitions() == 20
+    assert masked.count() == 100
+
+
 def test_clicks_stay_the_same_under_pseudonyms(spark):
     masked = al.parse_access_logs(access.pseudonymized_log(spark, data_dir("odd"), "made-up secret"), ["day", "course_id"])
     clear = al.parse_access_logs(spark.read.parquet(data_dir("odd") + "/access_log.parquet"), ["day", "course_id"])
