@@ -26,9 +26,15 @@ def pane_counts(words: DataFrame, ts_col: str, pane: str) -> DataFrame:
 
 
 def added_panes(panes: DataFrame, length: str, slide: str | None = None) -> DataFrame:
-    """Counts per window from those of its panes; windows are [start, end)."""
+    """Counts per window from those of its panes; windows are [start, end).
+
+    A word seldom stands in several panes of a window, so adding up before rows are
+    dealt out would only fill the tasks' memory.
+    """
     win = F.window("pane_start", length, slide) if slide else F.window("pane_start", length)
-    sums = panes.groupBy(win.alias("w"), "word").agg(F.sum("word_count").alias("word_count"))
+    tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = panes.select(win.alias("w"), "word", "word_count").repartition(tasks, "w", "word")
+    sums = dealt.groupBy("w", "word").agg(F.sum("word_count").alias("word_count"))
     return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "word_count")
 
 

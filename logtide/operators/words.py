@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8, split_lines, split_tokens, trim_control
+from logtide.operators.spread import spread_rows
 
 # How the text of each channel is turned into lines before tokenising.
 LINE_MODES = ("whole", "lines", "trimmed")
+# Events that a task dedupes and whose words it counts.
+TASK_EVENTS = 200_000
 
 
 def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
     """One row per event_id, keeping ``columns``.
 
     Copies of an event are identical rows, so ``distinct`` over the narrow
-    projection is the dedupe: a hash aggregate with a map-side phase that
-    shuffles only the columns the query needs.
+    projection is the dedupe.  Few events have copies, so rows are dealt by id
+    before it, to tasks of at most about TASK_EVENTS.
     """
     cols = ["event_id", *[c for c in columns if c != "event_id"]]
-    return events.select(*cols).distinct()
+    return spread_rows(events.select(*cols), ["event_id"], TASK_EVENTS).distinct()
 
 
 def decode_payloads(events: DataFrame) -> DataFrame:

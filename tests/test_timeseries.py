@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from logtide.operators import timeseries as ts
+from logtide.operators import words as wd
 
 
 def test_running_total_across_many_blocks(spark):
@@ -37,3 +38,13 @@ def test_panes_add_up_to_windows(spark, length, slide):
     want = Counter((start, "ab"[t % 2]) for t in times for start in range(-5 * slide * length, 70, slide) if start <= t < start + length)
     assert found == dict(want)
     assert all((r.window_end - r.window_start).total_seconds() == length for r in rows)
+
+
+def test_events_and_window_sums_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(wd, "TASK_EVENTS", 10, raising=False)
+    events = spark.range(200).selectExpr("id div 2 event_id", "timestamp_seconds(8 * (id div 2)) sent_ts", "binary('a b') body")
+    assert wd.distinct_events(events, ["sent_ts", "body"]).rdd.getNumPartitions() == 20
+    words = wd.tokens(wd.message_lines(events, keep=["sent_ts"]), ["sent_ts"])
+    counts = ts.windowed_counts(words, "sent_ts", "24 seconds", "8 seconds")
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert Counter(r.word_count for r in counts.collect()) == {1: 4, 2: 4, 3: 196}
