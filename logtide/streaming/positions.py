@@ -39,17 +39,16 @@ def joined_ranges(ranges: DataFrame) -> DataFrame:
     return grouped.groupBy(*source, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
-def unseen(records: DataFrame, seen: DataFrame | None, source: list[str], offset: str) -> DataFrame:
-    """One row per position of ``records`` that lies in no range of ``seen``."""
-    distinct = records.dropDuplicates([*source, offset])
-    if seen is None:
-        return distinct
-    block = F.floor(F.col(offset) / BLOCK)
-    placed = distinct.withColumn("block", block)
-    # only ranges in the blocks that the records touch are compared with them
-    touched = records.select(*source, block.alias("block")).distinct()
+def facing_ranges(distinct: DataFrame, seen: DataFrame, source: list[str], offset: str) -> DataFrame:
+    """The ranges of ``seen`` that reach into blocks of ``distinct``, once for each such block."""
+    touched = distinct.select(*source, F.floor(F.col(offset) / BLOCK).alias("block")).distinct()
     near = (F.col("last") >= F.col("block") * BLOCK) & (F.col("first") < (F.col("block") + 1) * BLOCK)
-    facing = seen.join(touched, source).where(near)
+    return seen.join(touched, source).where(near)
+
+
+def unseen(distinct: DataFrame, facing: DataFrame, source: list[str], offset: str) -> DataFrame:
+    """Rows of ``distinct`` that lie in no range of ``facing``."""
+    placed = distinct.withColumn("block", F.floor(F.col(offset) / BLOCK))
     same = [placed[c] == facing[c] for c in [*source, "block"]]
     return placed.join(facing, [*same, placed[offset].between(facing["first"], facing["last"])], "left_anti").drop("block")
 
@@ -66,11 +65,21 @@ def once_per_position(write: Callable[[DataFrame, int], None], root: str, positi
 
     def handle(batch: DataFrame, number: int) -> None:
         ranges = LevelledTable(batch.sparkSession, root, joined_ranges)
-        fresh = unseen(batch, ranges.read(number), source, offset).persist()
+        seen = ranges.read(number)
+        distinct = batch.dropDuplicates(position).persist()
+        facing = None if seen is None else facing_ranges(distinct, seen, source, offset).persist()
         try:
-            write(fresh, number)
-            ranges.append(joined_ranges(offset_ranges(fresh, source, offset)), number)
+            if facing is None:
+                write(distinct, number)
+            else:
+                # caching shows Spark their true size, so that a few ranges go to the records and not the other way round
+                facing.count()
+                write(unseen(distinct, facing, source, offset), number)
+            # ranges may overlap those of earlier steps, as they are joined when read
+            ranges.append(joined_ranges(offset_ranges(distinct, source, offset)), number)
         finally:
-            fresh.unpersist()
+            distinct.unpersist()
+            if facing is not None:
+                facing.unpersist()
 
     return handle

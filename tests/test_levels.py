@@ -94,3 +94,34 @@ def test_ranges_grow_with_gaps_only(spark, scratch_dir, records):
         write(own.select(F.lit("t").alias("topic"), F.lit(0).alias("part"), F.col("id").alias("place")), number)
     assert LevelledTable(spark, scratch_dir, joined_ranges).read().count() == 2
     assert os.listdir(scratch_dir) == ["0"]
+
+
+def test_a_batch_is_read_once_and_its_records_stay_where_they_are(spark, scratch_dir):
+    plans, read = [], spark.sparkContext.accumulator(0)
+
+    def write_fresh(fresh, number):
+        fresh.collect()
+        plans.append(fresh._jdf.queryExecution().executedPlan().toString())
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    write = once_per_position(write_fresh, scratch_dir, ["topic", "part", "place"])
+    for number in range(2):
+        rows = spark.sparkContext.parallelize([("t", 0, number * 90 + i) for i in range(100)], 2).map(counted)
+        write(spark.createDataFrame(rows, "topic string, part int, place long"), number)
+        assert read.value == 100 * (number + 1)
+    assert "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
+
+
+def test_records_without_a_whole_position_are_handed_on_once_per_batch(spark, scratch_dir):
+    out = []
+    write = once_per_position(
+        lambda fresh, number: out.append(sorted((tuple(r) for r in fresh.collect()), key=str)), scratch_dir, ["topic", "part", "place"]
+    )
+    rows = [("t", 0, None, "a"), ("t", 0, None, "a"), (None, 0, 1, None), ("t", None, 2, "b"), ("t", 0, 1, None), ("t", 0, 1, None)]
+    for number in range(3):
+        write(spark.createDataFrame(rows, "topic string, part int, place long, value string"), number)
+    partial = [("t", 0, None, "a"), ("t", None, 2, "b"), (None, 0, 1, None)]
+    assert out == [sorted([*partial, ("t", 0, 1, None)], key=str), partial, partial]
