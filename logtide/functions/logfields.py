search_keyword_clicks: find a referrer's search words in one step

Symptom: Counting clicks by search keyword took most of its CPU time in finding the keyword, and CPU time grew faster than the log.
Evidence: The keyword was built from steps that refer to each other. Spark wrote each step out again wherever it was used, so a referrer was split and filtered many times, both in the early filter and after copies are dropped, in a lambda without generated code.
Fix: The keyword is one regular expression with the same rules.
Effect: at 1 GB of input CPU 686 -> 321 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 39 -> 18 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3197 -> 1209 s, shuffle 1.20 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 697 -> 367 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -103,17 +103,10 @@ def search_keyword(referrer: Column | str) -> Column:
     Takes the text after the first ``?``, splits it on ``&`` and picks the
     first piece whose name (text before ``=``) is one of
     ``SEARCH_PARAMETERS``; its value is the text after the first ``=``,
-    unchanged (no percent-decoding).  An empty value gives null.
+    unchanged (no percent-decoding).  An empty value gives null.  It is one
+    regular expression, because Spark would repeat separate steps wherever a
+    later step refers to them.
     """
-    c = _col(referrer)
-    qpos = F.instr(c, "?")
-    query = F.when(qpos > 0, F.substring(c, qpos + 1, 1 << 30))
-    pieces = F.split(query, "&", -1)
-    named = F.filter(
-        pieces,
-        lambda p: F.split_part(p, F.lit("="), F.lit(1)).isin(SEARCH_PARAMETERS),
-    )
-    first = F.get(named, 0)
-    eq = F.instr(first, "=")
-    value = F.when(eq > 0, F.substring(first, eq + 1, 1 << 30))
+    names = "|".join(SEARCH_PARAMETERS)
+    value = F.regexp_extract(_col(referrer), rf"(?s)\A[^?]*\?(?:.*?&)??(?:{names})(?:=([^&]*))?(?=&|\z)", 1)
     return F.when(value != "", value)

@@ -84,12 +84,28 @@ def test_log_time_ignores_session_zone(spark):
         ("http://x/s?qq=1", None),
         ("-", None),
         ("http://x/s?q=a=b", "a=b"),
+        ("http://x/s?q&wd=a", None),
+        ("http://x/s?q=&wd=a", None),
+        ("http://x/s?Q=b&p=a", "a"),
+        ("http://x/s?a?q=b&query=c?d", "c?d"),
+        ("http://x/s?a=\n&wd= b\r\n ", " b\r\n "),
+        ("q=a", None),
+        (None, None),
+        ("", None),
+        ("http://x/s?" + "&" * 50_000 + "q=a", "a"),
     ],
 )
 def test_search_keyword(spark, referrer, keyword):
     assert _one(spark, search_keyword("s"), [referrer]) == [keyword]
 
 
+def test_search_keyword_does_not_repeat_its_steps(spark):
+    found = spark.createDataFrame([("http://x/s?q=a",)], "s string").select(search_keyword("s").alias("keyword"))
+    plan = found.where("keyword is not null")._jdf.queryExecution().optimizedPlan().toString()
+    # once to test for an empty value and once to return it, in the filter and in the result
+    assert plan.count("s#") < 10 and "lambda" not in plan
+
+
 @pytest.mark.parametrize(
     "line,tokens",
     [("a  b", ["a", "", "b"]), (" a", ["", "a"]), ("a b  ", ["a", "b", "", ""]),
