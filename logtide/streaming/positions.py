@@ -19,14 +19,24 @@ from logtide.sinks.levels import LevelledTable
 BLOCK = 2**16
 
 
-def offset_ranges(positions: DataFrame, source: list[str], offset: str) -> DataFrame:
-    """Ranges ``first``-``last`` of neighbouring offsets within blocks; ``positions`` has each offset once."""
+def touched_blocks(distinct: DataFrame, source: list[str], offset: str) -> DataFrame:
+    """The blocks of ``distinct``, which has each position once, with their first and last offset and number of ``records``."""
     block = F.floor(F.col(offset) / BLOCK).alias("block")
+    return distinct.groupBy(*source, block).agg(F.min(offset).alias("start"), F.max(offset).alias("end"), F.count("*").alias("records"))
+
+
+def offset_ranges(distinct: DataFrame, blocks: DataFrame, source: list[str], offset: str) -> DataFrame:
+    """Ranges ``first``-``last`` of neighbouring offsets within the blocks of ``distinct``.
+
+    A block without gaps is one range.  Only the offsets of other blocks are put in order.
+    """
+    gaps = F.col("end") - F.col("start") + 1 - F.col("records")
+    whole = blocks.where(gaps == 0).select(*source, F.col("start").alias("first"), F.col("end").alias("last"))
+    placed = distinct.select(*source, F.col(offset).alias("first"), F.floor(F.col(offset) / BLOCK).alias("block"))
+    broken = placed.join(blocks.where(gaps > 0), [*source, "block"], "left_semi")
     order = Window.partitionBy(*source, "block").orderBy("first")
-    numbered = positions.select(*source, F.col(offset).alias("first"), block).withColumn("run", F.col("first") - F.row_number().over(order))
-    return numbered.groupBy(*source, "block", "run").agg(F.min("first").alias("start"), F.max("first").alias("last")).select(
-        *source, F.col("start").alias("first"), "last"
-    )
+    runs = broken.withColumn("run", F.col("first") - F.row_number().over(order)).groupBy(*source, "block", "run")
+    return whole.unionByName(runs.agg(F.min("first").alias("start"), F.max("first").alias("last")).select(*source, F.col("start").alias("first"), "last"))
 
 
 def joined_ranges(ranges: DataFrame) -> DataFrame:
@@ -39,11 +49,10 @@ def joined_ranges(ranges: DataFrame) -> DataFrame:
     return grouped.groupBy(*source, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
-def facing_ranges(distinct: DataFrame, seen: DataFrame, source: list[str], offset: str) -> DataFrame:
-    """The ranges of ``seen`` that reach into blocks of ``distinct``, once for each such block."""
-    touched = distinct.select(*source, F.floor(F.col(offset) / BLOCK).alias("block")).distinct()
-    near = (F.col("last") >= F.col("block") * BLOCK) & (F.col("first") < (F.col("block") + 1) * BLOCK)
-    return seen.join(touched, source).where(near)
+def facing_ranges(blocks: DataFrame, seen: DataFrame, source: list[str]) -> DataFrame:
+    """The ranges of ``seen`` that overlap the offsets of ``blocks``, once for each such block."""
+    overlap = (F.col("last") >= F.col("start")) & (F.col("first") <= F.col("end"))
+    return seen.join(blocks, source).where(overlap).select(*source, "block", "first", "last")
 
 
 def unseen(distinct: DataFrame, facing: DataFrame, source: list[str], offset: str) -> DataFrame:
@@ -67,19 +76,18 @@ def once_per_position(write: Callable[[DataFrame, int], None], root: str, positi
         ranges = LevelledTable(batch.sparkSession, root, joined_ranges)
         seen = ranges.read(number)
         distinct = batch.dropDuplicates(position).persist()
-        facing = None if seen is None else facing_ranges(distinct, seen, source, offset).persist()
+        blocks = touched_blocks(distinct, source, offset).persist()
+        facing = None if seen is None else facing_ranges(blocks, seen, source).persist()
+        # counting fills the caches, which show Spark how few blocks and ranges there are, so that they go to the records
+        # and not the other way round
         try:
-            if facing is None:
-                write(distinct, number)
-            else:
-                # caching shows Spark their true size, so that a few ranges go to the records and not the other way round
-                facing.count()
-                write(unseen(distinct, facing, source, offset), number)
+            (blocks if facing is None else facing).count()
+            write(distinct if facing is None else unseen(distinct, facing, source, offset), number)
             # ranges may overlap those of earlier steps, as they are joined when read
-            ranges.append(joined_ranges(offset_ranges(distinct, source, offset)), number)
+            ranges.append(joined_ranges(offset_ranges(distinct, blocks, source, offset)), number)
         finally:
-            distinct.unpersist()
-            if facing is not None:
-                facing.unpersist()
+            for cached in (facing, blocks, distinct):
+                if cached is not None:
+                    cached.unpersist()
 
     return handle

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtide.sinks.levels import LevelledTable, finished_folders
 from logtide.sinks.versioned import append_attempt, attempt_log, read_latest
-from logtide.streaming.positions import joined_ranges, once_per_position
+from logtide.streaming.positions import BLOCK, joined_ranges, offset_ranges, once_per_position, touched_blocks
 
 
 def summed(rows):
@@ -125,3 +125,23 @@ def test_records_without_a_whole_position_are_handed_on_once_per_batch(spark, sc
         write(spark.createDataFrame(rows, "topic string, part int, place long, value string"), number)
     partial = [("t", 0, None, "a"), ("t", None, 2, "b"), (None, 0, 1, None)]
     assert out == [sorted([*partial, ("t", 0, 1, None)], key=str), partial, partial]
+
+
+@pytest.mark.parametrize(
+    "missing,expected",
+    [
+        ([], {(2, BLOCK - 1), (BLOCK, 2 * BLOCK - 1), (2 * BLOCK, 2 * BLOCK + 4)}),
+        ([3, 4, 2 * BLOCK], {(2, 2), (5, BLOCK - 1), (BLOCK, 2 * BLOCK - 1), (2 * BLOCK + 1, 2 * BLOCK + 4)}),
+    ],
+)
+def test_only_blocks_with_gaps_are_put_in_order(spark, missing, expected):
+    kept = spark.range(2, 2 * BLOCK + 5).where(~F.col("id").isin(missing))
+    rows = kept.select(F.lit("t").alias("topic"), F.col("id").alias("place")).persist()
+    blocks = touched_blocks(rows, ["topic"], "place").persist()
+    assert blocks.count() == 3
+    ranges = offset_ranges(rows, blocks, ["topic"], "place").select("first", "last")
+    assert {tuple(r) for r in ranges.collect()} == expected
+    final_plan = ranges._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    assert ("Window" in final_plan) == bool(missing)
+    blocks.unpersist()
+    rows.unpersist()
